@@ -11,3 +11,11 @@ path wherever Spark allows it.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run inside tasks (pandas UDFs, stateful stream steps)
+# are shipped by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -32,12 +32,20 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return conform_feed(spark.read.parquet(path))
 
 
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts: a folder as is, a single file as a one-file glob."""
+    head, _, name = path.rstrip("/").rpartition("/")
+    if name.endswith(".parquet") and name:
+        return f"{head}/[{name[0]}]{name[1:]}"
+    return path
+
+
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of landed feed files as a stream, oldest files first."""
+    """Read landed feed files (a folder, or one file) as a stream, oldest files first."""
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform_feed(reader.parquet(path))
+    return conform_feed(reader.parquet(stream_path(path)))
 
 
 def read_routes(spark: SparkSession, path: str) -> DataFrame:
