@@ -11,17 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.events import (parse_event_time, strict_double, strict_text,
+from pyspark.sql import types as T
+
+from frostline.functions.events import (is_json_object, parse_event_time, strict_double, strict_text,
                                         strict_text_id)
 from frostline.functions.schemas import FACTORY_MESSAGE, ORDER_MESSAGE, SENSOR_MESSAGE
 
 _RAW = "_raw"
 _MSG = "_msg"
+_BAD = "_corrupt"
 
 
 def _parsed(feed: DataFrame, schema) -> DataFrame:
+    """Parse ``value`` as one JSON object; anything else gives a null message.
+
+    Spark keeps the fields read before a syntax error (partial results) and
+    flags the record in the corrupt-record column, which it also sets for a
+    mere field type mismatch. Only for flagged records is the text checked
+    again to tell a broken or non-object message, whose fields are all
+    discarded, from a valid object with a mistyped field.
+    """
+    with_bad = T.StructType(schema.fields + [T.StructField(_BAD, T.StringType())])
+    parsed = F.from_json(F.col(_RAW), with_bad, {"columnNameOfCorruptRecord": _BAD})
+    readable = parsed[_BAD].isNull() | is_json_object(F.col(_RAW))
     return (feed.withColumn(_RAW, F.col("value").cast("string"))
-            .withColumn(_MSG, F.from_json(F.col(_RAW), schema)))
+            .withColumn(_MSG, F.when(readable, parsed)))
 
 
 def _keep(feed: DataFrame, keep_value: bool) -> list:
