@@ -32,10 +32,11 @@ def _parsed(feed: DataFrame, schema) -> DataFrame:
     discarded, from a valid object with a mistyped field.
     """
     with_bad = T.StructType(schema.fields + [T.StructField(_BAD, T.StringType())])
-    parsed = F.from_json(F.col(_RAW), with_bad, {"columnNameOfCorruptRecord": _BAD})
+    parsed = F.col("_parsed")
     readable = parsed[_BAD].isNull() | is_json_object(F.col(_RAW))
     return (feed.withColumn(_RAW, F.col("value").cast("string"))
-            .withColumn(_MSG, F.when(readable, parsed)))
+            .withColumn("_parsed", F.from_json(F.col(_RAW), with_bad, {"columnNameOfCorruptRecord": _BAD}))
+            .withColumn(_MSG, F.when(readable, parsed)).drop("_parsed"))
 
 
 def _keep(feed: DataFrame, keep_value: bool) -> list:

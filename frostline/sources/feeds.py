@@ -27,9 +27,22 @@ def conform_feed(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    A landed file of one Parquet row group is read by one task; decoding JSON
+    is CPU-bound, so a round-robin repartition pays for itself there. Large
+    inputs already have many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed feed table with the fixed feed schema."""
-    return conform_feed(spark.read.parquet(path))
+    return conform_feed(spread(spark.read.parquet(path)))
 
 
 def stream_path(path: str) -> str:
