@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Event time text as producers send it: a space or a T between date and time.
@@ -59,6 +60,14 @@ def strict_text(value: Column, raw: Column, field: str) -> Column:
     return F.when(value.rlike(_EVENT_TIME_TEXT) | _quoted(raw, field), value)
 
 
+_PROBE = T.StructType([T.StructField("_corrupt", T.StringType())])
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text parses as one JSON object (NaN literals allowed, as the decoder allows them).
+
+    Parsing against a schema with no fields but the corrupt-record column
+    flags only syntax errors and non-object values, never a field type.
+    """
+    probe = F.from_json(text, _PROBE, {"columnNameOfCorruptRecord": "_corrupt"})
+    return probe.isNotNull() & probe["_corrupt"].isNull()

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from frostline.functions.events import (is_json_object, parse_event_time, strict_double, strict_text,
@@ -33,7 +32,7 @@ def _parsed(feed: DataFrame, schema) -> DataFrame:
     """
     with_bad = T.StructType(schema.fields + [T.StructField(_BAD, T.StringType())])
     parsed = F.col("_parsed")
-    readable = parsed[_BAD].isNull() | is_json_object(F.col(_RAW))
+    readable = (parsed.isNotNull() & parsed[_BAD].isNull()) | is_json_object(F.col(_RAW))
     return (feed.withColumn(_RAW, F.col("value").cast("string"))
             .withColumn("_parsed", F.from_json(F.col(_RAW), with_bad, {"columnNameOfCorruptRecord": _BAD}))
             .withColumn(_MSG, F.when(readable, parsed)).drop("_parsed"))

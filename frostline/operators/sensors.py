@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.events import utc_day
+from frostline.operators.scan import running_scan
 
 
 @dataclass(frozen=True)
@@ -101,22 +102,21 @@ def _finite(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def vehicle_excursions(flagged: DataFrame) -> DataFrame:
+def vehicle_excursions(flagged: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     """Maximal runs of consecutive violating readings per vehicle.
 
-    Runs are found with the gaps-and-islands pattern: the difference of two
-    row numbers is constant within a run. The window is partitioned by
-    vehicle, so one vehicle's readings sort in one task; Spark's window
-    buffer spills to disk, and the aggregation after it is by run.
+    Runs are islands in the per-vehicle reading order: the row number minus
+    the running count of violating rows is constant within a run. Both come
+    from the distributed scan, so a hot vehicle is cut into time chunks
+    instead of being sorted in one task; runs are then one aggregate.
     """
     order = ["ts", "msg_partition", "msg_offset"]
-    per_vehicle = Window.partitionBy("vehicle_id").orderBy(*order)
-    per_flag = Window.partitionBy("vehicle_id", "violation_flag").orderBy(*order)
-    runs = (_identified(flagged)
-            .withColumn("run", F.row_number().over(per_vehicle) - F.row_number().over(per_flag))
-            .filter(F.col("violation_flag")))
+    flag = F.coalesce(F.col("violation_flag"), F.lit(False))
+    scanned = running_scan(_identified(flagged), ["vehicle_id"], order,
+                           sums={"_hot": flag.cast("long")}, target_rows=target_rows)
     first = F.struct(*[F.col(c) for c in order])
-    return (runs.groupBy("vehicle_id", "run")
+    return (scanned.filter(flag).withColumn("_run", F.col("seq") - F.col("_hot"))
+            .groupBy("vehicle_id", "_run")
             .agg(F.min(first).alias("first"), F.max("ts").alias("end_ts"),
                  F.count(F.lit(1)).alias("readings"),
                  F.min(_finite("temperature")).alias("min_temperature"),
