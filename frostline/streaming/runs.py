@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from frostline.operators import encode, models, orders, quarantine, sensors
 from frostline.operators.decode import FACTORY_COLUMNS, ORDER_COLUMNS, SENSOR_COLUMNS, decode_factory, \
@@ -39,6 +40,16 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _read_landed(spark: SparkSession, path: str) -> DataFrame | None:
+    """A landed table, or None when no batch has written a data file there yet."""
+    if not _path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def await_all(queries: list) -> None:
     """Wait for every query; if one fails, stop the others and raise its error."""
     try:
@@ -320,9 +331,10 @@ def feed_landing(spark: SparkSession, data_dir: str, out: str | None = None, sou
     counts = None
     for feed_name in specs:
         for status, folder in (("landed", f"landed_{feed_name}"), ("quarantined", f"quarantine_{feed_name}")):
-            if not _path_exists(spark, f"{out}/{folder}"):
+            landed = _read_landed(spark, f"{out}/{folder}")
+            if landed is None:
                 continue
-            c = (spark.read.parquet(f"{out}/{folder}").groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+            c = (landed.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
                  .select(F.lit(feed_name).alias("feed"), "event_date", F.lit(status).alias("status"), "rows"))
             counts = c if counts is None else counts.unionByName(c)
     return counts
