@@ -19,8 +19,9 @@ in one task. The batch ledger is computed in parallel instead:
   partitioned by (warehouse, level), a key with many values.
 * The real skips are the pointer chain from row 0. Only rows that some
   pointer targets can lie on it, which prunes the graph to a small set in
-  practice. Reachability along the chain uses pointer doubling: the number
-  of distributed rounds grows with the logarithm of the chain length.
+  practice; a pruned table below a checked size is walked per warehouse in
+  one task. Beyond that, reachability uses pointer doubling: the number of
+  distributed rounds grows with the logarithm of the chain length.
 * Each row's balance is ``P[i]`` minus ``P`` at the last skip at or before
   it, a running maximum from the same distributed scan.
 
@@ -31,6 +32,7 @@ Every step is a Spark join, aggregate or window; lineage is cut with
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,16 +73,33 @@ def _skip_pointers(scanned: DataFrame) -> DataFrame:
             .select("warehouse_id", F.col("seq").alias("src"), "dst"))
 
 
-def _chain_from_start(pointers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _follow(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk one warehouse's pointer chain from row 0 (used on a size-checked pointer table)."""
+    nxt = dict(zip(pdf["src"].to_numpy().tolist(), pdf["dst"].to_numpy().tolist()))
+    chain, node = [], nxt.get(0)
+    while node is not None:
+        chain.append(node)
+        node = nxt.get(node)
+    return pd.DataFrame({"warehouse_id": np.full(len(chain), pdf["warehouse_id"].iloc[0], dtype=np.int32),
+                         "seq": np.array(chain, dtype=np.int64)})
+
+
+def _chain_from_start(pointers: DataFrame, max_rounds: int = 64, small_chain: int = 200_000) -> DataFrame:
     """Rows reachable from row 0 along the pointers: the skipped orders.
 
-    Pointer doubling: ``jump`` holds pointers of length 2**k and ``reached``
-    all chain rows at distance below 2**k, so each round extends both with
-    one join. The loop ends when no pointer of the current length remains.
+    Only rows some pointer targets can be on the chain, so the pointer table
+    is first pruned to those. When the pruned table is small (a size checked
+    here, ``small_chain`` rows), each warehouse's chain is walked in one task.
+    Otherwise pointer doubling runs: ``jump`` holds pointers of length 2**k
+    and ``reached`` all chain rows at distance below 2**k, so each round
+    extends both with one join, and the loop ends when no pointer of the
+    current length remains.
     """
     targets = pointers.select("warehouse_id", F.col("dst").alias("src")).distinct()
     starts = pointers.filter(F.col("src") == 0).select("warehouse_id", "src")
     jump = _checkpoint(pointers.join(targets.unionByName(starts), ["warehouse_id", "src"], "left_semi"))
+    if jump.count() <= small_chain:
+        return jump.groupBy("warehouse_id").applyInPandas(_follow, "warehouse_id int, seq long")
     reached = _checkpoint(starts.select("warehouse_id", F.col("src").alias("node")))
     for _ in range(max_rounds):
         if jump.isEmpty():
@@ -97,7 +116,7 @@ def _chain_from_start(pointers: DataFrame, max_rounds: int = 64) -> DataFrame:
     return reached.filter(F.col("node") > 0).withColumnRenamed("node", "seq")
 
 
-def ledger(movements: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
+def ledger(movements: DataFrame, target_rows: int = 1_000_000, small_chain: int = 200_000) -> DataFrame:
     """Balance after every movement, with ``skipped`` marking orders met at zero stock.
 
     ``movements`` needs warehouse_id, kind, slot, delta, ts, msg_partition and
@@ -107,7 +126,7 @@ def ledger(movements: DataFrame, target_rows: int = 1_000_000) -> DataFrame:
     base = _checkpoint(movements)
     scanned = _checkpoint(running_scan(base, ["warehouse_id"], LEDGER_ORDER,
                                        sums={"P": F.col("delta")}, target_rows=target_rows))
-    skipped = _chain_from_start(_skip_pointers(scanned)).withColumn("skipped", F.lit(True))
+    skipped = _chain_from_start(_skip_pointers(scanned), small_chain=small_chain).withColumn("skipped", F.lit(True))
     marked = (scanned.join(skipped, ["warehouse_id", "seq"], "left")
               .withColumn("skipped", F.coalesce(F.col("skipped"), F.lit(False))))
     level = F.when(F.col("skipped"), F.struct(F.col("seq"), F.col("P")))

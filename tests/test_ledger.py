@@ -61,10 +61,12 @@ def test_matches_fold_across_many_chunks(spark):
     expected = brute_ledger(rows)
     assert sum(v[1] for v in expected.values()) > 10
     # A tiny chunk target forces every warehouse into many chunks.
-    got = ledger(_frame(spark, rows), target_rows=7).collect()
-    assert len(got) == len(rows)
-    for r in got:
-        assert (r.quantity, r.skipped) == expected[(r.kind, r.msg_partition, r.msg_offset, r.slot)]
+    for small_chain in (0, 200_000):
+        # small_chain=0 forces the pointer-doubling rounds.
+        got = ledger(_frame(spark, rows), target_rows=7, small_chain=small_chain).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            assert (r.quantity, r.skipped) == expected[(r.kind, r.msg_partition, r.msg_offset, r.slot)]
 
 
 def test_result_ignores_input_partitioning(spark):
