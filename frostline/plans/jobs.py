@@ -34,14 +34,8 @@ def sensor_violation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_confirmation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirm every order with its estimate and anomaly score; publish orders and stock movements."""
-    out = scratch_path(spark, "order_confirmation_job")
-    rows = queries.order_confirmation_rows(spark, data_dir)
-    _land(rows, f"{out}/confirmed_orders")
-    _publish(encode.encode_rows(rows, queries.CONFIRMED_COLUMNS), f"{out}/confirmed_orders_topic")
-    movements = queries.order_movements(spark, data_dir)
-    _land(movements, f"{out}/order_movements")
-    return read_table(spark, f"{out}/confirmed_orders").select(*queries.CONFIRMED_COLUMNS)
+    """Confirm every order as a stream: confirmed orders, their messages and stock movements, fanned out."""
+    return runs.stream_order_confirmation(spark, data_dir)
 
 
 def stock_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def movement_stream(factory_feed: DataFrame, order_feed: DataFrame, horizon: str
     return stock.stock_movements(receipts, deductions)
 
 
+def receipt_stream(factory_feed: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
+    """Factory feed to receipt movements, as they arrive."""
+    receipts = stock.factory_movements(decode.decode_factory(drop_replays(factory_feed, horizon)))
+    return receipts.filter(F.col("warehouse_id").isNotNull() & F.col("delta").isNotNull()
+                           & F.col("ts").isNotNull())
+
+
 def _apply_ledger(key, batches, state):
     """Fold one warehouse's movements of one micro-batch onto its saved balance."""
     pdf = pd.concat(list(batches), ignore_index=True)

@@ -64,6 +64,17 @@ def await_all(queries: list) -> None:
             raise failed[0].exception()
 
 
+def fan_out(branches: dict, checkpoint_root: str) -> None:
+    """Start one streaming query per output branch, each with its own checkpoint, and wait.
+
+    ``branches`` maps a branch name to a function that starts that branch's
+    query given its checkpoint folder. All branches read the same source
+    independently and resume from their own offsets; if one fails, the
+    others are stopped and the error is raised.
+    """
+    await_all([start(f"{checkpoint_root}/{name}") for name, start in branches.items()])
+
+
 def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
            partition_by: list | None = None, mode: str = "append"):
     w = (df.writeStream.format(fmt).option("path", sink).option("checkpointLocation", checkpoint)
@@ -116,11 +127,14 @@ def stream_order_confirmation(spark: SparkSession, data_dir: str, out: str | Non
                                  F.lit(1).alias("kind"), F.lit(1).alias("slot"),
                                  (-F.col("quantity").cast("bigint")).alias("delta"), "ts", "msg_partition",
                                  "msg_offset", "timestamp")
-    q1 = write_table_stream(with_event_date(confirmed.select(*CONFIRMED_COLUMNS)), f"{out}/confirmed_orders",
-                            f"{out}/_checkpoints/confirmed_orders", trigger)
-    q2 = write_table_stream(with_event_date(movements), f"{out}/order_movements",
-                            f"{out}/_checkpoints/order_movements", trigger)
-    await_all([q1, q2])
+    fan_out({
+        "confirmed_orders": lambda ck: write_table_stream(
+            with_event_date(confirmed.select(*CONFIRMED_COLUMNS)), f"{out}/confirmed_orders", ck, trigger),
+        "confirmed_orders_topic": lambda ck: _start(
+            encode.encode_rows(confirmed, CONFIRMED_COLUMNS), f"{out}/confirmed_orders_topic", ck, trigger),
+        "order_movements": lambda ck: write_table_stream(
+            with_event_date(movements), f"{out}/order_movements", ck, trigger),
+    }, f"{out}/_checkpoints")
     return spark.read.parquet(f"{out}/confirmed_orders").select(*CONFIRMED_COLUMNS)
 
 
@@ -193,6 +207,23 @@ def stream_stock_ledger(spark: SparkSession, data_dir: str, out: str | None = No
         "quantity", "skipped")
 
 
+def stream_running_receipts(spark: SparkSession, data_dir: str, out: str | None = None,
+                            factory_source: str | None = None, max_files: int | None = None,
+                            trigger: dict = AVAILABLE_NOW) -> DataFrame:
+    """Running units received per warehouse from the factory stream, kept in state across restarts.
+
+    Receipts never meet the zero-stock rule, so this is the ledger fold over
+    receipts alone.
+    """
+    out = out or scratch_path(spark, "running_receipts_stream")
+    factory = read_feed_stream(spark, factory_source or table_path(data_dir, "factory_feed"), max_files)
+    receipts = flows.receipt_stream(factory)
+    q = _start(flows.ledger_stream(receipts), f"{out}/running_receipts", f"{out}/_checkpoints/receipts", trigger)
+    await_all([q])
+    return spark.read.parquet(f"{out}/running_receipts").select(
+        "warehouse_id", "vaccine_id", "slot", "msg_partition", "msg_offset", "msg_time", "ts", "delta", "quantity")
+
+
 def current_stock_upsert(spark: SparkSession, data_dir: str, out: str | None = None,
                          factory_source: str | None = None, order_source: str | None = None,
                          max_files: int | None = None, trigger: dict = AVAILABLE_NOW) -> DataFrame:

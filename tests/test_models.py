@@ -117,3 +117,16 @@ def test_fitted_forecaster_matches_numpy_ridge(spark, data_root):
     ref = models._ridge(x, y, 1.0)
     assert np.allclose(model.coef, ref.coef, atol=1e-6) and math.isclose(model.intercept, ref.intercept,
                                                                           rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_score_with_applies_a_callers_model(spark):
+    def make_predict_fn():
+        weights = np.array([1.0, 2.0, 0.0, -1.0])
+
+        def predict(batch):
+            return batch @ weights
+        return predict
+
+    df = spark.createDataFrame([([1.0, 1.0, 1.0, 1.0],), ([0.0, 2.0, 5.0, 1.0],)], "features array<double>")
+    got = sorted(r.prediction for r in models.score_with(df, make_predict_fn, "features", [4]).collect())
+    assert got == [2.0, 3.0]

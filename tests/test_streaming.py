@@ -182,3 +182,15 @@ def test_order_stream_matches_batch(spark, data_root, scratch):
     b = {(r.msg_partition, r.msg_offset): r.delivery_anomaly for r in want.collect()}
     assert a.keys() == b.keys()
     assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_stream_running_receipts_match_batch(spark, data_root, scratch):
+    data = f"{data_root}/sf0.01"
+    got = runs.stream_running_receipts(spark, data, out=f"{scratch}/out")
+    want = queries.running_receipts(spark, data)
+    # Within one batch the stream orders by arrival; totals per warehouse agree.
+    def last(df):
+        return {r.warehouse_id: r.q for r in df.groupBy("warehouse_id").agg(F.max("quantity").alias("q")).collect()}
+
+    assert last(got) == last(want)
+    assert got.count() == want.count()
