@@ -228,38 +228,61 @@ def _fallback(window: np.ndarray, steps: int) -> np.ndarray:
     return window.reshape(len(window), steps, -1)[:, :, 0].mean(axis=1)
 
 
+def _stat_terms(size: int) -> list[Column]:
+    """Per-window terms whose sums are the ridge sufficient statistics.
+
+    Order: count, sum y, sum x_i, sum x_i y, then x_i x_j for i <= j.
+    """
+    x = [F.col("window")[i] for i in range(size)]
+    y = F.col("target")
+    return ([F.lit(1.0), y] + x + [xi * y for xi in x]
+            + [x[i] * x[j] for i in range(size) for j in range(i, size)])
+
+
+def _ridge_from_terms(terms: np.ndarray, size: int, alpha: float) -> RidgeModel | None:
+    n = float(terms[0])
+    if n <= 0:
+        return None
+    sx, sxy = terms[2:2 + size], terms[2 + size:2 + 2 * size]
+    sxx = np.zeros((size, size))
+    sxx[np.triu_indices(size)] = terms[2 + 2 * size:]
+    sxx = sxx + np.triu(sxx, 1).T
+    return _ridge_from_stats(n, sx, sxx, float(terms[1]), sxy, alpha)
+
+
 def forecast_demand(windows: DataFrame, alpha: float = 1.0, steps: int = WINDOW_DAYS) -> DataFrame:
     """Next-day demand per window from a ridge model fitted on strictly earlier windows.
 
     For each scored day the training set is every window of an earlier day
-    with a known target, so no forecast sees its own future. The windows table
-    has one row per warehouse and day, so each day's group (its training rows
-    plus its scored rows) stays small; each group is fitted in one
-    ``applyInPandas`` call.
+    with a known target, so no forecast sees its own future. Training needs
+    only sums and cross products of the windows: they are aggregated per day,
+    accumulated over earlier days with a running window on the per-day table
+    (one row per day), and each day's model is solved once in the
+    ``applyInPandas`` group of that day's windows (one per warehouse).
     """
-    train = windows.filter(F.col("target").isNotNull()).select(
-        F.col("day").alias("_train_day"), F.col("window").alias("_tw"), F.col("target").alias("_ty"))
-    days = windows.select(F.col("day").alias("_group")).distinct()
-    pairs = (days.join(train, F.col("_train_day") < F.col("_group"))
-             .select("_group", F.lit(True).alias("_is_train"), F.lit(None).cast("int").alias("warehouse_id"),
-                     F.col("_tw").alias("window"), F.col("_ty").alias("target")))
-    scored = windows.select(F.col("day").alias("_group"), F.lit(False).alias("_is_train"),
-                            "warehouse_id", "window", "target")
+    size = steps * len(DAY_FEATURES)
+    terms = _stat_terms(size)
+    per_day = (windows.filter(F.col("target").isNotNull()).groupBy("day")
+               .agg(*[F.sum(t).alias(f"_t{k}") for k, t in enumerate(terms)]))
+    days = windows.select("day").distinct().join(per_day, "day", "left")
+    # The per-day table has one row per calendar day, so this window is small.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    cumulative = days.select("day", F.array(*[F.coalesce(F.sum(f"_t{k}").over(earlier), F.lit(0.0))
+                                              for k in range(len(terms))]).alias("_stats"))
     schema = "warehouse_id int, day date, predicted_demand double"
 
     def fit_and_score(pdf: pd.DataFrame) -> pd.DataFrame:
-        tr, sc = pdf[pdf["_is_train"]], pdf[~pdf["_is_train"]]
-        xs = np.stack(sc["window"].to_numpy()).astype(float)
+        xs = np.stack(pdf["window"].to_numpy()).astype(float)
         pred = _fallback(xs, steps)
-        if len(tr):
-            model = _ridge(np.stack(tr["window"].to_numpy()).astype(float),
-                           tr["target"].to_numpy(dtype=float), alpha)
+        model = _ridge_from_terms(np.asarray(pdf["_stats"].iloc[0], dtype=float), size, alpha)
+        if model is not None:
             fitted = model.intercept + xs @ np.array(model.coef)
             pred = np.where(np.isfinite(fitted), fitted, pred)
-        return pd.DataFrame({"warehouse_id": sc["warehouse_id"].astype("int32").to_numpy(),
-                             "day": sc["_group"].to_numpy(), "predicted_demand": pred})
+        return pd.DataFrame({"warehouse_id": pdf["warehouse_id"].astype("int32").to_numpy(),
+                             "day": pdf["day"].to_numpy(), "predicted_demand": pred})
 
-    preds = pairs.unionByName(scored).groupBy("_group").applyInPandas(fit_and_score, schema)
+    scored = windows.select("warehouse_id", "day", "window").join(cumulative, "day")
+    preds = scored.groupBy("day").applyInPandas(fit_and_score, schema)
     return windows.join(preds, ["warehouse_id", "day"]).select(
         "warehouse_id", "vaccine_id", "day", "target", "predicted_demand")
 
@@ -267,27 +290,14 @@ def forecast_demand(windows: DataFrame, alpha: float = 1.0, steps: int = WINDOW_
 def fit_forecaster(windows: DataFrame, alpha: float = 1.0, size: int = WINDOW_DAYS * 4) -> RidgeModel | None:
     """Fit one ridge forecaster on every window with a known target.
 
-    One Spark aggregate gathers the sufficient statistics (sums, cross
+    One Spark aggregate gathers the sufficient statistics (sums and cross
     products); only those few hundred numbers reach the driver for the solve.
     """
-    rows = windows.filter(F.col("target").isNotNull())
-    x = [F.col("window")[i] for i in range(size)]
-    y = F.col("target")
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")]
-    aggs += [F.sum(x[i]).alias(f"s{i}") for i in range(size)]
-    aggs += [F.sum(x[i] * y).alias(f"y{i}") for i in range(size)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"c{i}_{j}") for i in range(size) for j in range(i, size)]
-    r = rows.agg(*aggs).first()
-    n = int(r["n"])
-    if n == 0:
-        return None
-    sxx = np.zeros((size, size))
-    for i in range(size):
-        for j in range(i, size):
-            sxx[i, j] = sxx[j, i] = r[f"c{i}_{j}"]
-    sx = np.array([r[f"s{i}"] for i in range(size)], dtype=float)
-    sxy = np.array([r[f"y{i}"] for i in range(size)], dtype=float)
-    return _ridge_from_stats(float(n), sx, sxx, float(r["sy"]), sxy, alpha)
+    terms = _stat_terms(size)
+    row = windows.filter(F.col("target").isNotNull()).agg(*[F.sum(t).alias(f"_t{k}") for k, t in enumerate(terms)]) \
+        .first()
+    values = np.array([0.0 if row[f"_t{k}"] is None else row[f"_t{k}"] for k in range(len(terms))], dtype=float)
+    return _ridge_from_terms(values, size, alpha)
 
 
 def linear_forecast(model: RidgeModel | None, window: Column, size: int = WINDOW_DAYS * 4) -> Column:
