@@ -181,21 +181,21 @@ def day_features(daily: DataFrame) -> Column:
                    F.col("closing").cast("double") / F.lit(15.0), F.lit(0.0))
 
 
-def demand_windows(daily: DataFrame, steps: int = WINDOW_DAYS) -> DataFrame:
-    """Per warehouse and day: the last ``steps`` days of features and the next day's demand.
+def demand_windows(daily: DataFrame, steps: int = WINDOW_DAYS, time_col: str = "day") -> DataFrame:
+    """Per warehouse and period: the last ``steps`` periods of features and the next period's demand.
 
-    ``daily`` has one row per warehouse and day with no gaps (see
-    ``daily_stock_position``), so a row frame of ``steps`` rows is ``steps``
-    days. The window function runs over that per-day table, one row per
-    warehouse and day.
+    ``daily`` has one row per warehouse and period with no gaps (see
+    ``daily_stock_position``, or ``stock_position`` for other periods, with
+    ``time_col="period_start"``), so a row frame of ``steps`` rows is
+    ``steps`` periods. The window function runs over that per-period table.
     """
-    by_day = Window.partitionBy("warehouse_id").orderBy("day")
+    by_day = Window.partitionBy("warehouse_id").orderBy(time_col)
     frame = by_day.rowsBetween(-(steps - 1), 0)
     return (daily.withColumn("_f", day_features(daily))
             .withColumn("_w", F.collect_list("_f").over(frame))
             .withColumn("target", F.lead(F.col("requested").cast("double"), 1).over(by_day))
             .filter(F.size("_w") == steps)
-            .select("warehouse_id", F.col("warehouse_id").alias("vaccine_id"), "day",
+            .select("warehouse_id", F.col("warehouse_id").alias("vaccine_id"), time_col,
                     F.flatten("_w").alias("window"), "target"))
 
 

@@ -144,6 +144,32 @@ def daily_stock_position(ledger_rows: DataFrame) -> DataFrame:
                     F.last("_close", ignorenulls=True).over(upto).cast("bigint").alias("closing")))
 
 
+def stock_position(ledger_rows: DataFrame, period: str = "1 hour") -> DataFrame:
+    """Per warehouse and time bucket of ``period``: received, requested, shipped and closing balance.
+
+    The bucketed form of :func:`daily_stock_position` for periods other than
+    a UTC day (``period_start`` is the bucket's start). Buckets without rows
+    carry the previous closing balance; the bucket table is one row per
+    warehouse and bucket.
+    """
+    is_order = F.col("kind") == ORDER
+    per = (ledger_rows.withColumn("period_start", F.window("ts", period).start)
+           .groupBy("warehouse_id", "period_start")
+           .agg(F.sum(F.when(F.col("kind") == RECEIPT, F.col("delta"))).alias("received"),
+                (-F.sum(F.when(is_order, F.col("delta")))).alias("requested"),
+                (-F.sum(F.when(is_order & ~F.col("skipped"), F.col("delta")))).alias("shipped"),
+                F.max_by("quantity", F.struct(*LEDGER_ORDER)).alias("_close")))
+    buckets = (per.groupBy("warehouse_id").agg(F.min("period_start").alias("_p0"), F.max("period_start").alias("_p1"))
+               .select("warehouse_id", F.explode(F.sequence("_p0", "_p1", F.expr(f"INTERVAL {period}")))
+                       .alias("period_start")))
+    upto = Window.partitionBy("warehouse_id").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
+    return (buckets.join(per, ["warehouse_id", "period_start"], "left")
+            .select("warehouse_id", "period_start",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("received", "requested", "shipped")],
+                    F.last("_close", ignorenulls=True).over(upto).cast("bigint").alias("closing")))
+
+
 def factory_output_daily(updates: DataFrame) -> DataFrame:
     """Lines, units and distinct batches per factory, vaccine and UTC day."""
     def line(n: int):

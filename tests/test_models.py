@@ -130,3 +130,18 @@ def test_score_with_applies_a_callers_model(spark):
     df = spark.createDataFrame([([1.0, 1.0, 1.0, 1.0],), ([0.0, 2.0, 5.0, 1.0],)], "features array<double>")
     got = sorted(r.prediction for r in models.score_with(df, make_predict_fn, "features", [4]).collect())
     assert got == [2.0, 3.0]
+
+
+def test_hourly_positions_feed_hourly_windows(spark, data_root):
+    from frostline.operators import stock
+    from frostline.plans import inputs
+    ledger_rows = inputs.ledger_rows(spark, f"{data_root}/sf0.001")
+    hourly = stock.stock_position(ledger_rows, "1 hour")
+    rows = hourly.orderBy("warehouse_id", "period_start").collect()
+    final = {r.warehouse_id: r.balance for r in stock.final_stock_balances(ledger_rows).collect()}
+    last = {}
+    for r in rows:
+        last[r.warehouse_id] = r.closing
+    assert last == final
+    windows = models.demand_windows(hourly, time_col="period_start")
+    assert windows.count() > 0 and all(len(r.window) == 28 for r in windows.collect())
