@@ -37,7 +37,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return float(v) + 0.0
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
@@ -82,7 +82,19 @@ def pandas_records(pdf: pd.DataFrame) -> list[dict]:
 
 
 def _key(t):
-    return tuple((x is None, str(type(x)), str(x)) for x in t)
+    def k(x):
+        if isinstance(x, float):
+            return (False, "float", f"{round(x, 4):.4f}")
+        return (x is None, str(type(x)), str(x))
+    return tuple(k(x) for x in t)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, expected, ordered: bool = False, columns=None) -> None:
@@ -93,5 +105,5 @@ def assert_same_rows(spark_df, expected, ordered: bool = False, columns=None) ->
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
