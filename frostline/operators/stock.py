@@ -66,6 +66,14 @@ def skipped_orders(ledger_rows: DataFrame, orders: DataFrame) -> DataFrame:
                         ["msg_partition", "msg_offset"])
 
 
+def skipped_orders_by_hospital(skipped: DataFrame) -> DataFrame:
+    """Hospitals hit by stockouts: skipped orders and units per hospital and vaccine."""
+    return (skipped.groupBy("hospital_id", "vaccine_id")
+            .agg(F.count(F.lit(1)).alias("skipped_orders"),
+                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
 def final_stock_balances(ledger_rows: DataFrame) -> DataFrame:
     """Closing balance per warehouse with receipt and order totals."""
     last = F.struct(*LEDGER_ORDER)

@@ -280,6 +280,12 @@ def skipped_orders_at_zero(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("warehouse_id", "vaccine_id", "hospital_id", "msg_partition", "msg_offset", "ts", "quantity")
 
 
+def skipped_orders_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hospitals lost orders to zero stock, per vaccine."""
+    skipped = stock.skipped_orders(inputs.ledger_rows(spark, data_dir), inputs.hospital_orders(spark, data_dir))
+    return stock.skipped_orders_by_hospital(skipped)
+
+
 def final_stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.final_stock_balances(inputs.ledger_rows(spark, data_dir))
 
