@@ -71,14 +71,12 @@ def read_routes(spark: SparkSession, path: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per broker record: replayed copies of (msg_partition, msg_offset) count once.
 
-    The landing guarantees that rows sharing (msg_partition, msg_offset) are
-    identical copies, and decoding is deterministic, so de-duplicating whole
-    rows keeps exactly one row per record. Grouping on whole rows is a hash
-    aggregate with an empty buffer (map-side partial de-duplication, no
-    sort), and the shuffle key includes the offset, so it spreads evenly
-    whatever the skew of vehicles or hospitals.
+    Copies are identical, so any one serves. De-duplicating on the record
+    key (not on whole rows) lets Catalyst prune every column a query does
+    not use before the shuffle; the shuffle key includes the offset, so it
+    spreads evenly whatever the skew of vehicles or hospitals.
     """
-    return df.distinct()
+    return df.dropDuplicates(RECORD_KEY)
 
 
 def kafka_options(bootstrap_servers: str, security: dict | None = None) -> dict:

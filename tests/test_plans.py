@@ -63,6 +63,12 @@ def test_factory_lines_double_rows_and_keep_units(spark, data_root):
     assert sum(1 for line in plan.splitlines() if line.startswith("(") and "Scan parquet" in line) == 1
 
 
-def test_replay_dedupe_is_a_hash_aggregate(spark, data_root):
-    plan = plan_text(queries.decode_sensor_messages(spark, f"{data_root}/sf0.01"))
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
+def test_replay_dedupe_keeps_only_used_fields(spark, data_root):
+    plan = plan_text(queries.violations_by_vehicle_day(spark, f"{data_root}/sf0.01"))
+    blocks = [b for b in plan.split("\n\n") if b.lstrip().startswith("(") and "Exchange" in b.split("\n")[0]
+              and "hashpartitioning(msg_partition" in b]
+    assert blocks
+    # Speed, coordinates and the raw message never reach the de-duplication shuffle.
+    for b in blocks:
+        inputs_line = next(line for line in b.splitlines() if line.startswith("Input"))
+        assert "speed" not in inputs_line and "latitude" not in inputs_line and "value" not in inputs_line
