@@ -71,4 +71,4 @@ def test_replay_dedupe_keeps_only_used_fields(spark, data_root):
     # Speed, coordinates and the raw message never reach the de-duplication shuffle.
     for b in blocks:
         inputs_line = next(line for line in b.splitlines() if line.startswith("Input"))
-        assert "speed" not in inputs_line and "latitude" not in inputs_line and "value" not in inputs_line
+        assert "speed" not in inputs_line and "latitude" not in inputs_line and "_raw" not in inputs_line
