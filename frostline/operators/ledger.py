@@ -38,14 +38,13 @@ from pyspark.sql import functions as F
 
 from frostline.functions.schemas import ORDER, RECEIPT
 from frostline.operators.scan import running_scan
-from frostline.session import checkpoint_root
+from frostline.session import materialize
 
 LEDGER_ORDER = ["ts", "kind", "msg_partition", "msg_offset", "slot"]
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _skip_pointers(scanned: DataFrame) -> DataFrame:

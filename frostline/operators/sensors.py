@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.events import utc_day
 from frostline.operators.scan import running_scan
+from frostline.session import materialize
 
 
 @dataclass(frozen=True)
@@ -108,12 +109,14 @@ def vehicle_excursions(flagged: DataFrame, target_rows: int = 1_000_000) -> Data
     Runs are islands in the per-vehicle reading order: the row number minus
     the running count of violating rows is constant within a run. Both come
     from the distributed scan, so a hot vehicle is cut into time chunks
-    instead of being sorted in one task; runs are then one aggregate.
+    instead of being sorted in one task; runs are then one aggregate. The
+    narrow scan input is checkpointed so the messages are decoded once.
     """
     order = ["ts", "msg_partition", "msg_offset"]
     flag = F.coalesce(F.col("violation_flag"), F.lit(False))
-    scanned = running_scan(_identified(flagged), ["vehicle_id"], order,
-                           sums={"_hot": flag.cast("long")}, target_rows=target_rows)
+    # The scan reads its input twice (chunk sizing, then the scan): decode once.
+    base = materialize(_identified(flagged).select("vehicle_id", *order, "temperature", "violation_flag"))
+    scanned = running_scan(base, ["vehicle_id"], order, sums={"_hot": flag.cast("long")}, target_rows=target_rows)
     first = F.struct(*[F.col(c) for c in order])
     return (scanned.filter(flag).withColumn("_run", F.col("seq") - F.col("_hot"))
             .groupBy("vehicle_id", "_run")

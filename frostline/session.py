@@ -49,3 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/frostline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint a DataFrame into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan is read more than once (statistics, then the work),
+    so expensive upstream steps such as JSON decoding run once, and a lost
+    executor recomputes from the checkpoint instead of the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
