@@ -91,17 +91,35 @@ def _batches(spark: SparkSession, path: str) -> DataFrame:
 
 # ------------------------------------------------------------------ sensor job
 
+def _publish(messages: DataFrame, name: str, out: str, trigger: dict, kafka: dict | None):
+    """Publish (key, value) messages: to a Kafka topic when ``kafka`` names one, else to ``out/name``."""
+    checkpoint = f"{out}/_checkpoints/{name}"
+    if kafka and name in kafka.get("topics", {}):
+        return (messages.writeStream.format("kafka").options(**kafka["options"])
+                .option("topic", kafka["topics"][name]).option("checkpointLocation", checkpoint)
+                .outputMode("append").trigger(**trigger).start())
+    return _start(messages, f"{out}/{name}", checkpoint, trigger)
+
+
 def stream_sensor_flags(spark: SparkSession, data_dir: str, out: str | None = None,
                         source: str | None = None, max_files: int | None = None,
-                        trigger: dict = AVAILABLE_NOW, limits: sensors.Limits = sensors.Limits()) -> DataFrame:
-    """Decode and flag the sensor stream; land flagged readings and publish them as messages."""
+                        trigger: dict = AVAILABLE_NOW, limits: sensors.Limits = sensors.Limits(),
+                        feed: DataFrame | None = None, kafka: dict | None = None) -> DataFrame:
+    """Decode and flag the sensor stream; land flagged readings and publish them as messages.
+
+    ``feed`` may be a live stream (for example from ``read_topic``); by
+    default the landed sensor files are streamed. ``kafka`` ({"options":
+    ..., "topics": {"flagged_sensor_topic": name}}) publishes to Kafka
+    instead of the message folder.
+    """
     out = out or scratch_path(spark, "sensor_flags")
-    feed = read_feed_stream(spark, source or table_path(data_dir, "sensor_feed"), max_files)
+    if feed is None:
+        feed = read_feed_stream(spark, source or table_path(data_dir, "sensor_feed"), max_files)
     flagged = flows.flagged_stream(feed, limits)
     landed = write_table_stream(with_event_date(flagged.select(*JOB_COLUMNS)), f"{out}/flagged_readings",
                                 f"{out}/_checkpoints/flagged_readings", trigger)
-    topic = _start(encode.encode_flagged(flagged).select("key", "value"), f"{out}/flagged_sensor_topic",
-                   f"{out}/_checkpoints/flagged_sensor_topic", trigger)
+    topic = _publish(encode.encode_flagged(flagged).select("key", "value"), "flagged_sensor_topic", out,
+                     trigger, kafka)
     await_all([landed, topic])
     return spark.read.parquet(f"{out}/flagged_readings").select(*JOB_COLUMNS)
 
@@ -110,7 +128,8 @@ def stream_sensor_flags(spark: SparkSession, data_dir: str, out: str | None = No
 
 def stream_order_confirmation(spark: SparkSession, data_dir: str, out: str | None = None,
                               source: str | None = None, max_files: int | None = None,
-                              trigger: dict = AVAILABLE_NOW) -> DataFrame:
+                              trigger: dict = AVAILABLE_NOW, feed: DataFrame | None = None,
+                              kafka: dict | None = None) -> DataFrame:
     """Confirm orders continuously, fanning out to confirmed orders and to stock movements.
 
     The default delivery model is fitted once on the landed order table,
@@ -121,7 +140,8 @@ def stream_order_confirmation(spark: SparkSession, data_dir: str, out: str | Non
     history = orders.delivery_features(inputs.routed_orders(spark, data_dir))
     scaler = models.fit_minmax(history)
     model = models.fit_reconstruction(models.minmax_scale(history, scaler))
-    feed = read_feed_stream(spark, source or table_path(data_dir, "order_feed"), max_files)
+    if feed is None:
+        feed = read_feed_stream(spark, source or table_path(data_dir, "order_feed"), max_files)
     confirmed = flows.confirmed_stream(feed, routes, scaler, model)
     movements = confirmed.select(F.col("vaccine_id").alias("warehouse_id"), "vaccine_id",
                                  F.lit(1).alias("kind"), F.lit(1).alias("slot"),
@@ -130,8 +150,8 @@ def stream_order_confirmation(spark: SparkSession, data_dir: str, out: str | Non
     fan_out({
         "confirmed_orders": lambda ck: write_table_stream(
             with_event_date(confirmed.select(*CONFIRMED_COLUMNS)), f"{out}/confirmed_orders", ck, trigger),
-        "confirmed_orders_topic": lambda ck: _start(
-            encode.encode_rows(confirmed, CONFIRMED_COLUMNS), f"{out}/confirmed_orders_topic", ck, trigger),
+        "confirmed_orders_topic": lambda ck: _publish(
+            encode.encode_rows(confirmed, CONFIRMED_COLUMNS), "confirmed_orders_topic", out, trigger, kafka),
         "order_movements": lambda ck: write_table_stream(
             with_event_date(movements), f"{out}/order_movements", ck, trigger),
     }, f"{out}/_checkpoints")
@@ -178,16 +198,22 @@ def _latest_version(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _run_ledger(spark: SparkSession, data_dir: str, out: str, factory_source: str | None,
-                order_source: str | None, max_files: int | None, trigger: dict) -> None:
-    factory = read_feed_stream(spark, factory_source or table_path(data_dir, "factory_feed"), max_files)
-    orders_feed = read_feed_stream(spark, order_source or table_path(data_dir, "order_feed"), max_files)
-    balances = flows.ledger_stream(flows.movement_stream(factory, orders_feed))
+                order_source: str | None, max_files: int | None, trigger: dict,
+                feeds: tuple | None = None, kafka: dict | None = None) -> None:
+    if feeds is None:
+        feeds = (read_feed_stream(spark, factory_source or table_path(data_dir, "factory_feed"), max_files),
+                 read_feed_stream(spark, order_source or table_path(data_dir, "order_feed"), max_files))
+    balances = flows.ledger_stream(flows.movement_stream(*feeds))
+    topic = (kafka or {}).get("topics", {}).get("inventory_updates_topic")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.write.mode("overwrite").parquet(f"{out}/ledger/batch_id={batch_id}")
-        encode.encode_inventory_updates(batch).select("key", "value").write.mode("overwrite") \
-            .parquet(f"{out}/inventory_updates_topic/batch_id={batch_id}")
+        messages = encode.encode_inventory_updates(batch).select("key", "value")
+        if topic:
+            messages.write.format("kafka").options(**kafka["options"]).option("topic", topic).save()
+        else:
+            messages.write.mode("overwrite").parquet(f"{out}/inventory_updates_topic/batch_id={batch_id}")
         _upsert_current_stock(spark, batch, f"{out}/current_stock", batch_id)
         batch.unpersist()
 
@@ -198,10 +224,16 @@ def _run_ledger(spark: SparkSession, data_dir: str, out: str, factory_source: st
 
 def stream_stock_ledger(spark: SparkSession, data_dir: str, out: str | None = None,
                         factory_source: str | None = None, order_source: str | None = None,
-                        max_files: int | None = None, trigger: dict = AVAILABLE_NOW) -> DataFrame:
-    """Warehouse balances kept continuously from both feeds, in arrival order, with saved state."""
+                        max_files: int | None = None, trigger: dict = AVAILABLE_NOW,
+                        feeds: tuple | None = None, kafka: dict | None = None) -> DataFrame:
+    """Warehouse balances kept continuously from both feeds, in arrival order, with saved state.
+
+    ``feeds`` may give live (factory, order) streams; ``kafka`` with an
+    ``inventory_updates_topic`` publishes each balance change to Kafka
+    (at least once, as Kafka writes are).
+    """
     out = out or scratch_path(spark, "stock_ledger_stream")
-    _run_ledger(spark, data_dir, out, factory_source, order_source, max_files, trigger)
+    _run_ledger(spark, data_dir, out, factory_source, order_source, max_files, trigger, feeds, kafka)
     return _batches(spark, f"{out}/ledger").select(
         "warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "msg_time", "ts", "delta",
         "quantity", "skipped")
