@@ -19,6 +19,16 @@ def sensor_readings(spark: SparkSession, data_dir: str, keep_value: bool = False
                                                  keep_value))
 
 
+def latest_sensor_time(spark: SparkSession, data_dir: str):
+    """Largest event time among sensor readings.
+
+    A maximum ignores replayed copies, so this skips de-duplication: one
+    scan, JSON pruned to the time field, partial aggregation, no shuffle of rows.
+    """
+    decoded = decode.decode_sensor(read_feed(spark, table_path(data_dir, "sensor_feed")))
+    return sensors.latest_time(decoded)
+
+
 def flagged_readings(spark: SparkSession, data_dir: str, limits: sensors.Limits = sensors.Limits()) -> DataFrame:
     """Decoded readings with their violation flag."""
     return sensors.flag_violations(sensor_readings(spark, data_dir), limits)

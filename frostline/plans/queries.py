@@ -99,13 +99,14 @@ def violation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_status_feed(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                         lookback: dt.timedelta = dt.timedelta(seconds=7)) -> DataFrame:
     flagged = inputs.flagged_readings(spark, data_dir)
-    return sensors.vehicle_status(flagged, _or_latest(flagged, as_of), lookback)
+    as_of = as_of if as_of is not None else inputs.latest_sensor_time(spark, data_dir)
+    return sensors.vehicle_status(flagged, as_of, lookback)
 
 
 def readings_in_time_range(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
                            end: dt.datetime | None = None) -> DataFrame:
     flagged = inputs.flagged_readings(spark, data_dir)
-    end = _or_latest(flagged, end)
+    end = end if end is not None else inputs.latest_sensor_time(spark, data_dir)
     start = start if start is not None else end - dt.timedelta(hours=6)
     return sensors.time_range(flagged, start, end).select(
         "msg_partition", "msg_offset", "vehicle_id", "ts", "temperature", "violation_flag")
