@@ -33,39 +33,48 @@ def _or_latest(df: DataFrame, as_of: dt.datetime | None) -> dt.datetime | None:
 # ------------------------------------------------------------------ decoding and hygiene
 
 def decode_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor records decoded into typed readings, one row per distinct record."""
     return inputs.sensor_readings(spark, data_dir).select(*SENSOR_COLUMNS)
 
 
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order records decoded into typed orders (warehouse = vaccine), one row per distinct record."""
     return inputs.hospital_orders(spark, data_dir).select(*ORDER_COLUMNS)
 
 
 def decode_factory_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factory records decoded into two-line shipments, one row per distinct record."""
     return inputs.factory_updates(spark, data_dir).select(*FACTORY_COLUMNS)
 
 
 def sensor_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor records that cannot serve as a reading, with the first failing reason and raw value."""
     return quarantine.sensor_quarantine(inputs.sensor_readings(spark, data_dir, keep_value=True))
 
 
 def order_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order records that cannot be confirmed or moved in stock, with the first failing reason."""
     return quarantine.order_quarantine(inputs.routed_orders(spark, data_dir, keep_value=True))
 
 
 def factory_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factory records with a line that cannot enter the ledger, with the first failing reason."""
     return quarantine.factory_quarantine(inputs.factory_updates(spark, data_dir, keep_value=True))
 
 
 def sensor_replay_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed sensor feed with replayed copies removed: each broker record once."""
     return distinct_records(read_feed(spark, table_path(data_dir, "sensor_feed"))).select(
         *[f.name for f in FEED_SCHEMA.fields])
 
 
 def order_retry_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital orders with producer retries collapsed to their first arrival, with the copy count."""
     return dedupe.first_arrivals(distinct_records(read_feed(spark, table_path(data_dir, "order_feed"))))
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and arrival day: records, missing times, late and early arrivals, largest lag."""
     parts = []
     for feed, decoder in (("sensor", decode_sensor), ("order", decode_orders), ("factory", decode_factory)):
         decoded = distinct_records(decoder(read_feed(spark, table_path(data_dir, f"{feed}_feed")))
@@ -86,18 +95,21 @@ def sensor_violation_rows(spark: SparkSession, data_dir: str,
 
 
 def flag_violations(spark: SparkSession, data_dir: str, limits: sensors.Limits = sensors.Limits()) -> DataFrame:
+    """Decoded readings with the cold-chain violation flag."""
     return inputs.flagged_readings(spark, data_dir, limits).select(
         "msg_partition", "msg_offset", "vehicle_id", "temperature", "humidity", "radiation", "ts",
         "violation_flag")
 
 
 def violation_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RED/GREEN status and WARNING/NORMAL display text per reading."""
     return sensors.violation_status(inputs.flagged_readings(spark, data_dir)).select(
         "msg_partition", "msg_offset", "vehicle_id", "violation_status", "display")
 
 
 def vehicle_status_feed(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                         lookback: dt.timedelta = dt.timedelta(seconds=7)) -> DataFrame:
+    """The vehicle status panel: every reading of the last seconds, oldest first."""
     flagged = inputs.flagged_readings(spark, data_dir)
     as_of = as_of if as_of is not None else inputs.latest_sensor_time(spark, data_dir)
     return sensors.vehicle_status(flagged, as_of, lookback)
@@ -105,6 +117,7 @@ def vehicle_status_feed(spark: SparkSession, data_dir: str, as_of: dt.datetime |
 
 def readings_in_time_range(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
                            end: dt.datetime | None = None) -> DataFrame:
+    """Flagged readings inside a dashboard time range (default: the six hours before the latest)."""
     flagged = inputs.flagged_readings(spark, data_dir)
     end = end if end is not None else inputs.latest_sensor_time(spark, data_dir)
     start = start if start is not None else end - dt.timedelta(hours=6)
@@ -113,34 +126,42 @@ def readings_in_time_range(spark: SparkSession, data_dir: str, start: dt.datetim
 
 
 def violations_by_vehicle_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, violations and violation share per vehicle and UTC day."""
     return sensors.violations_by_vehicle_day(inputs.flagged_readings(spark, data_dir))
 
 
 def violation_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and violations per vehicle in one-minute event-time windows."""
     return sensors.violation_counts_per_minute(inputs.flagged_readings(spark, data_dir))
 
 
 def vehicle_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's runs of consecutive violating readings, with start, end and temperature extremes."""
     return sensors.vehicle_excursions(inputs.flagged_readings(spark, data_dir))
 
 
 def latest_vehicle_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's latest reading, position and flag."""
     return sensors.latest_vehicle_reading(inputs.flagged_readings(spark, data_dir))
 
 
 def sensor_stats_by_vehicle_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature, humidity and radiation summary per vehicle."""
     return sensors.sensor_stats_by_vehicle_day(inputs.sensor_readings(spark, data_dir))
 
 
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based median, 95th and 99th percentile temperature per vehicle."""
     return sensors.approx_temperature_percentiles(inputs.sensor_readings(spark, data_dir))
 
 
 def approx_active_vehicles_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and an estimated count of distinct reporting vehicles per hour."""
     return sensors.approx_active_vehicles_per_hour(inputs.sensor_readings(spark, data_dir))
 
 
 def encode_flagged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flagged reading as a keyed JSON message for the flagged-sensor topic."""
     return encode.encode_flagged(inputs.flagged_readings(spark, data_dir)).select(
         "msg_partition", "msg_offset", "key", "value")
 
@@ -148,57 +169,69 @@ def encode_flagged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ orders
 
 def attach_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded orders with the transit hours of their warehouse-to-hospital route."""
     return inputs.routed_orders(spark, data_dir).select(
         "msg_partition", "msg_offset", "hospital_id", "vaccine_id", "quantity", "ts", "transit_hours")
 
 
 def estimate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with estimated delivery time and slack against the promise."""
     return inputs.estimated_orders(spark, data_dir).select(
         "msg_partition", "msg_offset", "hospital_id", "vaccine_id", "ts", "transit_hours", "estimated_ts",
         "estimated_delivery", "expected_ts", "slack_s")
 
 
 def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four delivery-model features of each order."""
     return orders.delivery_features(inputs.routed_orders(spark, data_dir)).select(
         "msg_partition", "msg_offset", "features")
 
 
 def orders_without_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that get no estimate because their route is missing, per hospital and vaccine."""
     return orders.orders_without_route(inputs.routed_orders(spark, data_dir))
 
 
 def total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total-orders panel: distinct order records."""
     return orders.total_orders(distinct_records(
         read_feed(spark, table_path(data_dir, "order_feed")).select("msg_partition", "msg_offset")))
 
 
 def delayed_orders_slack(spark: SparkSession, data_dir: str,
                          threshold_s: int = orders.SLACK_THRESHOLD_S) -> DataFrame:
+    """The delayed-orders panel: orders promised more than 44 hours after their estimate."""
     return orders.delayed_orders(inputs.estimated_orders(spark, data_dir), threshold_s)
 
 
 def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders estimated to arrive after their promised time."""
     return orders.late_orders(inputs.estimated_orders(spark, data_dir))
 
 
 def ongoing_orders(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The ongoing-orders panel: orders still on their way at a moment (default: the latest order)."""
     est = inputs.estimated_orders(spark, data_dir)
     return orders.ongoing_orders(est, _or_latest(est, as_of))
 
 
 def units_by_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units-ordered chart: units and orders per vaccine."""
     return orders.units_by_vaccine(inputs.hospital_orders(spark, data_dir))
 
 
 def orders_by_hospital_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, vaccines and largest order per hospital and UTC day."""
     return orders.orders_by_hospital_day(inputs.hospital_orders(spark, data_dir))
 
 
 def hospital_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital: orders, routed orders, transit times, slack-rule and late counts."""
     return orders.hospital_delivery_performance(inputs.estimated_orders(spark, data_dir))
 
 
 def order_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order as a stock deduction at the warehouse holding its vaccine."""
     return stock.order_movements(inputs.hospital_orders(spark, data_dir)).select(
         "warehouse_id", "vaccine_id", "kind", "slot", "delta", "ts", "msg_partition", "msg_offset")
 
@@ -210,10 +243,12 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min-max statistics of the four delivery features over all orders."""
     return models.fit_minmax(_features(spark, data_dir)).to_frame(spark)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's delivery features and their min-max scaled values."""
     feats = _features(spark, data_dir)
     return models.minmax_scale(feats, models.fit_minmax(feats)).select(
         "msg_partition", "msg_offset", "features", "scaled")
@@ -225,6 +260,7 @@ def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_anomaly_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default delivery anomaly model: feature means and first principal direction."""
     return models.fit_reconstruction(_scaled(spark, data_dir)).to_frame(spark)
 
 
@@ -236,6 +272,7 @@ def delivery_anomaly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's delivery anomaly score (mean absolute reconstruction error)."""
     return delivery_anomaly_rows(spark, data_dir).select("msg_partition", "msg_offset", "delivery_anomaly")
 
 
@@ -258,25 +295,30 @@ def top_delivery_anomalies(spark: SparkSession, data_dir: str, k: int = 100) ->
 # ------------------------------------------------------------------ stock
 
 def factory_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each factory update as two receipt movements."""
     return stock.factory_movements(inputs.factory_updates(spark, data_dir)).select(
         "warehouse_id", "vaccine_id", "kind", "slot", "delta", "ts", "msg_partition", "msg_offset")
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts and order deductions merged into one movement feed for the ledger."""
     return inputs.movements(spark, data_dir).select(
         "warehouse_id", "vaccine_id", "kind", "slot", "delta", "ts", "msg_partition", "msg_offset")
 
 
 def running_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running units received per warehouse after each receipt."""
     return stock.running_receipts(inputs.movements(spark, data_dir)).select(
         "warehouse_id", "vaccine_id", "slot", "msg_partition", "msg_offset", "ts", "delta", "quantity")
 
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock ledger: balance after every movement, with orders skipped at zero stock."""
     return inputs.ledger_rows(spark, data_dir).select(*LEDGER_COLUMNS)
 
 
 def skipped_orders_at_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders the ledger skipped because their warehouse held exactly zero stock."""
     return stock.skipped_orders(inputs.ledger_rows(spark, data_dir), inputs.hospital_orders(spark, data_dir)) \
         .select("warehouse_id", "vaccine_id", "hospital_id", "msg_partition", "msg_offset", "ts", "quantity")
 
@@ -288,33 +330,40 @@ def skipped_orders_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing balance, receipt and order totals per warehouse."""
     return stock.final_stock_balances(inputs.ledger_rows(spark, data_dir))
 
 
 def inventory_levels(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                      lookback: dt.timedelta = dt.timedelta(seconds=20)) -> DataFrame:
+    """The inventory panel: highest recent balance per warehouse."""
     rows = inputs.ledger_rows(spark, data_dir)
     return stock.inventory_levels(rows, _or_latest(rows, as_of), lookback)
 
 
 def inventory_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                       lookback: dt.timedelta = dt.timedelta(seconds=20)) -> DataFrame:
+    """The inventory legend: count, min, max and mean of the inventory levels."""
     return stock.inventory_summary(inventory_levels(spark, data_dir, as_of, lookback))
 
 
 def stockout_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's stockout periods, with duration and skipped orders."""
     return stock.stockout_intervals(inputs.ledger_rows(spark, data_dir))
 
 
 def daily_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse and day: received, requested, shipped and closing balance."""
     return stock.daily_stock_position(inputs.ledger_rows(spark, data_dir))
 
 
 def factory_output_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and distinct batches per factory, vaccine and day."""
     return stock.factory_output_daily(inputs.factory_updates(spark, data_dir))
 
 
 def encode_inventory_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger row as the JSON message of the inventory-updates topic."""
     return encode.encode_inventory_updates(inputs.ledger_rows(spark, data_dir)).select(
         "kind", "msg_partition", "msg_offset", "slot", "key", "value")
 
@@ -322,24 +371,29 @@ def encode_inventory_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ inventory models
 
 def inventory_anomaly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows scored with the default inventory anomaly model, fitted once on the whole ledger."""
     rows = inputs.ledger_rows(spark, data_dir)
     return models.score_inventory(rows, models.fit_balance_model(rows))
 
 
 def inventory_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger row's inventory anomaly score from the default model."""
     return inventory_anomaly_rows(spark, data_dir).select(
         "warehouse_id", "kind", "slot", "msg_partition", "msg_offset", "ts", "quantity", "anomaly_score")
 
 
 def anomaly_count(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """The inventory-anomalies panel: ledger rows whose score reaches the threshold."""
     return models.anomaly_count(inventory_anomaly_rows(spark, data_dir), threshold)
 
 
 def demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day feature windows per warehouse and day, with the next day's demand."""
     return models.demand_windows(stock.daily_stock_position(inputs.ledger_rows(spark, data_dir)))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day demand forecast per window, from a model fitted on earlier windows only."""
     return models.forecast_demand(demand_windows(spark, data_dir))
 
 
@@ -365,6 +419,7 @@ def inventory_predictions(ledger_rows: DataFrame) -> DataFrame:
 
 
 def inventory_prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows with anomaly score and next-day demand forecast."""
     return inventory_predictions(inputs.ledger_rows(spark, data_dir)).select(
         "warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "ts", "quantity",
         "anomaly_score", "predicted_demand")
@@ -372,6 +427,7 @@ def inventory_prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_predicted_demand(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                           lookback: dt.timedelta = dt.timedelta(seconds=5)) -> DataFrame:
+    """The predicted-demand panel: highest recent forecast per vaccine."""
     preds = inventory_prediction_rows(spark, data_dir)
     recent = sensors.trailing(preds, lookback, _or_latest(preds, as_of))
     return recent.groupBy("vaccine_id").agg(F.max("predicted_demand").alias("peak_demand"))
