@@ -2,25 +2,55 @@
 
 Each job writes under an output folder (by default a fresh folder in the
 shared checkpoint location) and returns the rows it produced, read back from
-what it landed. Writes use dynamic partition overwrite, so re-running a job
-replaces the dates it wrote instead of repeating rows.
+what it landed. Tables are append-only; each append is recorded under the
+identity of its input files, so re-running a job over the same inputs adds
+nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.operators import encode
 from frostline.plans import inputs, queries
 from frostline.session import scratch_path
+from frostline.sources.feeds import table_path
 from frostline.sources.tables import read_table, with_event_date
 from frostline.streaming import runs
 
 
-def _land(df: DataFrame, path: str) -> None:
-    (with_event_date(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
+def _input_key(spark: SparkSession, data_dir: str, tables) -> str:
+    """Identify a run by the source files it reads: their paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = sorted(f for t in tables for f in spark.read.parquet(table_path(data_dir, t)).inputFiles())
+    parts = []
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+
+
+def _land(df: DataFrame, path: str, key: str) -> None:
+    """Append rows to an event-date table exactly once per set of input files.
+
+    Spark commits an append atomically (a failed write leaves no files), and
+    a marker named for the inputs is written after the commit; a rerun over
+    the same inputs finds the marker and appends nothing, so the table is
+    append-only and a restart neither loses nor repeats rows.
+    """
+    marker = f"{path}/_landed/{key}"
+    if runs._path_exists(df.sparkSession, marker):
+        return
+    with_event_date(df).write.mode("append").partitionBy("event_date").parquet(path)
+    df.sparkSession.createDataFrame([(marker,)], "marker string").write.mode("overwrite").parquet(marker)
+
+
+LEDGER_SOURCES = ("factory_feed", "order_feed")
 
 
 def _publish(messages: DataFrame, path: str) -> None:
@@ -42,7 +72,7 @@ def stock_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock ledger over both feeds: published as inventory updates and landed by event date."""
     out = scratch_path(spark, "stock_ledger_job")
     rows = inputs.ledger_rows(spark, data_dir).select(*queries.LEDGER_COLUMNS)
-    _land(rows, f"{out}/inventory_updates")
+    _land(rows, f"{out}/inventory_updates", _input_key(spark, data_dir, LEDGER_SOURCES))
     _publish(encode.encode_inventory_updates(read_table(spark, f"{out}/inventory_updates")),
              f"{out}/inventory_updates_topic")
     return read_table(spark, f"{out}/inventory_updates").select(*queries.LEDGER_COLUMNS)
@@ -51,12 +81,13 @@ def stock_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the landed ledger for anomalies and attach demand forecasts; publish and land them."""
     out = scratch_path(spark, "inventory_prediction_job")
-    _land(inputs.ledger_rows(spark, data_dir).select(*queries.LEDGER_COLUMNS), f"{out}/inventory_updates")
+    key = _input_key(spark, data_dir, LEDGER_SOURCES)
+    _land(inputs.ledger_rows(spark, data_dir).select(*queries.LEDGER_COLUMNS), f"{out}/inventory_updates", key)
     ledger_table = read_table(spark, f"{out}/inventory_updates").drop("event_date")
     preds = queries.inventory_predictions(ledger_table)
     cols = ["warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "ts", "quantity",
             "anomaly_score", "predicted_demand"]
-    _land(preds.select(*cols, "timestamp"), f"{out}/inventory_predictions")
+    _land(preds.select(*cols, "timestamp"), f"{out}/inventory_predictions", key)
     landed = read_table(spark, f"{out}/inventory_predictions")
     _publish(encode.encode_rows(landed.withColumnRenamed("anomaly_score", "Anomaly_Score")
                                 .withColumnRenamed("predicted_demand", "Predicted_Demand"),
@@ -65,9 +96,14 @@ def inventory_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select(*cols)
 
 
-def dashboard_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the four derived streams as event-date tables and count rows per table and date."""
-    out = scratch_path(spark, "dashboard_tables")
+def dashboard_tables_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Land the four derived streams as event-date tables and count rows per table and date.
+
+    Counts are read back from the landed tables; a date range passed to
+    ``read_table`` prunes partitions for dashboard reads.
+    """
+    out = out or scratch_path(spark, "dashboard_tables")
+    key = _input_key(spark, data_dir, ("sensor_feed", "order_feed", "factory_feed", "routes"))
     ledger_rows = inputs.ledger_rows(spark, data_dir).select(*queries.LEDGER_COLUMNS)
     tables = {
         "flagged_readings": queries.sensor_violation_rows(spark, data_dir),
@@ -77,7 +113,7 @@ def dashboard_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = None
     for name, rows in tables.items():
-        _land(rows, f"{out}/{name}")
+        _land(rows, f"{out}/{name}", key)
         landed = read_table(spark, f"{out}/{name}")
         c = landed.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(name).alias("table_name"), "event_date", "rows")

@@ -194,3 +194,13 @@ def test_stream_running_receipts_match_batch(spark, data_root, scratch):
 
     assert last(got) == last(want)
     assert got.count() == want.count()
+
+
+def test_dashboard_tables_rerun_adds_nothing(spark, data_root, scratch):
+    from frostline.plans import jobs
+    data = f"{data_root}/sf0.001"
+    first = {(r.table_name, r.event_date): r.rows for r in jobs.dashboard_tables_job(spark, data, out=scratch).collect()}
+    again = {(r.table_name, r.event_date): r.rows for r in jobs.dashboard_tables_job(spark, data, out=scratch).collect()}
+    assert first == again
+    assert sum(v for (t, _), v in first.items() if t == "inventory_updates") == \
+        queries.stock_ledger(spark, data).count()
