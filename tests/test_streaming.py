@@ -178,6 +178,11 @@ def test_order_stream_matches_batch(spark, data_root, scratch):
     want = queries.order_confirmation_rows(spark, data)
     cols = ["msg_partition", "msg_offset", "transit_hours", "estimated_delivery"]
     assert rows_of(got, cols) == rows_of(want, cols)
+    moves = spark.read.parquet(f"{scratch}/out/order_movements")
+    mcols = ["msg_partition", "msg_offset", "warehouse_id", "kind", "slot", "delta", "ts"]
+    assert rows_of(moves, mcols) == rows_of(queries.order_movements(spark, data), mcols)
+    messages = spark.read.parquet(f"{scratch}/out/confirmed_orders_topic")
+    assert messages.count() == want.count()
     a = {(r.msg_partition, r.msg_offset): r.delivery_anomaly for r in got.collect()}
     b = {(r.msg_partition, r.msg_offset): r.delivery_anomaly for r in want.collect()}
     assert a.keys() == b.keys()
