@@ -7,6 +7,7 @@ decoded, de-duplicated rows the operators take. Nothing here collects data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frostline.operators import decode, orders as ops_orders, sensors, stock
 from frostline.operators.ledger import ledger
@@ -34,6 +35,20 @@ def flagged_readings(spark: SparkSession, data_dir: str, limits: sensors.Limits
     return sensors.flag_violations(sensor_readings(spark, data_dir), limits)
 
 
+def flagged_readings_between(spark: SparkSession, data_dir: str, start, end=None,
+                             limits: sensors.Limits = sensors.Limits()) -> DataFrame:
+    """Flagged readings with ``start <= ts`` (and ``ts < end`` when given).
+
+    Replayed copies share their event time, so the time filter runs before
+    de-duplication and only the rows in the range reach the shuffle.
+    """
+    decoded = decode.decode_sensor(read_feed(spark, table_path(data_dir, "sensor_feed")))
+    kept = decoded.filter(F.col("ts") >= F.lit(start))
+    if end is not None:
+        kept = kept.filter(F.col("ts") < F.lit(end))
+    return sensors.flag_violations(distinct_records(kept), limits)
+
+
 def hospital_orders(spark: SparkSession, data_dir: str, keep_value: bool = False) -> DataFrame:
     """Decoded orders, one per distinct record."""
     return distinct_records(decode.decode_orders(read_feed(spark, table_path(data_dir, "order_feed")),

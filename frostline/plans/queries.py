@@ -110,17 +110,17 @@ def violation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_status_feed(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                         lookback: dt.timedelta = dt.timedelta(seconds=7)) -> DataFrame:
     """The vehicle status panel: every reading of the last seconds, oldest first."""
-    flagged = inputs.flagged_readings(spark, data_dir)
     as_of = as_of if as_of is not None else inputs.latest_sensor_time(spark, data_dir)
-    return sensors.vehicle_status(flagged, as_of, lookback)
+    recent = inputs.flagged_readings_between(spark, data_dir, as_of - lookback)
+    return sensors.vehicle_status(recent, as_of, lookback)
 
 
 def readings_in_time_range(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
                            end: dt.datetime | None = None) -> DataFrame:
     """Flagged readings inside a dashboard time range (default: the six hours before the latest)."""
-    flagged = inputs.flagged_readings(spark, data_dir)
     end = end if end is not None else inputs.latest_sensor_time(spark, data_dir)
     start = start if start is not None else end - dt.timedelta(hours=6)
+    flagged = inputs.flagged_readings_between(spark, data_dir, start, end)
     return sensors.time_range(flagged, start, end).select(
         "msg_partition", "msg_offset", "vehicle_id", "ts", "temperature", "violation_flag")
 
