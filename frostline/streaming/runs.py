@@ -349,8 +349,8 @@ def stream_sensor_dedupe(spark: SparkSession, data_dir: str, out: str | None = N
          .outputMode("update").trigger(**trigger).start())
     await_all([q])
     log = _batches(spark, f"{out}/changes")
-    return (log.groupBy("msg_key", "digest").agg(F.max_by(F.struct("msg_offset", "msg_partition", "value",
-                                                                   "msg_time"), "batch_id").alias("r"))
+    first = F.struct("msg_time", "msg_partition", "msg_offset", "value")
+    return (log.groupBy("msg_key", "digest").agg(F.min(first).alias("r"))
             .select("r.msg_offset", "r.msg_partition", "msg_key", "r.value", "r.msg_time"))
 
 
