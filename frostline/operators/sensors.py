@@ -58,14 +58,25 @@ def latest_time(df: DataFrame, ts_col: str = "ts") -> dt.datetime | None:
     return df.agg(F.max(ts_col)).first()[0]
 
 
+def _date_bound(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    # On an event-date partitioned table, the same bound on event_date prunes partitions.
+    if "event_date" not in df.columns:
+        return df
+    if start is not None:
+        df = df.filter(F.col("event_date") >= F.lit(start.date()))
+    if end is not None:
+        df = df.filter(F.col("event_date") <= F.lit(end.date()))
+    return df
+
+
 def trailing(df: DataFrame, lookback: dt.timedelta, as_of: dt.datetime, ts_col: str = "ts") -> DataFrame:
     """Rows with ``ts >= as_of - lookback``: inclusive, no upper bound, null times out."""
-    return df.filter(F.col(ts_col) >= F.lit(as_of - lookback))
+    return _date_bound(df, as_of - lookback, None).filter(F.col(ts_col) >= F.lit(as_of - lookback))
 
 
 def time_range(df: DataFrame, start: dt.datetime, end: dt.datetime, ts_col: str = "ts") -> DataFrame:
     """Rows with ``start <= ts < end``; null times are out."""
-    return df.filter((F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end)))
+    return _date_bound(df, start, end).filter((F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end)))
 
 
 def vehicle_status(flagged: DataFrame, as_of: dt.datetime,

@@ -41,6 +41,17 @@ def test_event_date_filter_prunes_partitions(spark, data_root, scratch):
                                                                                        dt.date(2026, 3, 6)}
 
 
+def test_time_range_prunes_event_dates(spark, data_root, scratch):
+    from frostline.operators import sensors
+    path = f"{scratch}/flagged"
+    write_table(with_event_date(queries.flag_violations(spark, f"{data_root}/sf0.001")), path, mode="overwrite")
+    start, end = dt.datetime(2026, 3, 5, 22), dt.datetime(2026, 3, 6, 2)
+    df = sensors.time_range(spark.read.parquet(path), start, end)
+    plan = plan_text(df)
+    assert "PartitionFilters" in plan and "event_date" in plan.split("PartitionFilters")[1].split("\n")[0]
+    assert all(start <= r.ts < end for r in df.collect())
+
+
 def test_no_row_at_a_time_python_udf(spark, data_root):
     d = f"{data_root}/sf0.001"
     for name, fn in inspect.getmembers(queries, inspect.isfunction):
