@@ -357,6 +357,11 @@ def daily_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.daily_stock_position(inputs.ledger_rows(spark, data_dir))
 
 
+def hourly_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse and UTC hour: received, requested, shipped and closing balance (empty hours carried)."""
+    return stock.stock_position(inputs.ledger_rows(spark, data_dir), "1 hour")
+
+
 def factory_output_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and distinct batches per factory, vaccine and day."""
     return stock.factory_output_daily(inputs.factory_updates(spark, data_dir))
