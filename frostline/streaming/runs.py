@@ -84,9 +84,12 @@ def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict, fmt: str =
     return w.start()
 
 
-def _batches(spark: SparkSession, path: str) -> DataFrame:
-    """All micro-batch outputs written under ``path/batch_id=N``."""
-    return spark.read.parquet(path)
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All micro-batch outputs written under ``path/batch_id=N``; empty when none has data yet."""
+    landed = _read_landed(spark, path)
+    if landed is None:
+        return spark.createDataFrame([], schema + ", batch_id int")
+    return landed
 
 
 # ------------------------------------------------------------------ sensor job
@@ -234,7 +237,7 @@ def stream_stock_ledger(spark: SparkSession, data_dir: str, out: str | None = No
     """
     out = out or scratch_path(spark, "stock_ledger_stream")
     _run_ledger(spark, data_dir, out, factory_source, order_source, max_files, trigger, feeds, kafka)
-    return _batches(spark, f"{out}/ledger").select(
+    return _batches(spark, f"{out}/ledger", flows.LEDGER_STREAM_SCHEMA).select(
         "warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "msg_time", "ts", "delta",
         "quantity", "skipped")
 
@@ -348,7 +351,8 @@ def stream_sensor_dedupe(spark: SparkSession, data_dir: str, out: str | None = N
     q = (changes.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoints/changes")
          .outputMode("update").trigger(**trigger).start())
     await_all([q])
-    log = _batches(spark, f"{out}/changes")
+    log = _batches(spark, f"{out}/changes", "msg_key binary, digest string, msg_offset bigint, "
+                   "msg_partition int, value binary, msg_time timestamp")
     first = F.struct("msg_time", "msg_partition", "msg_offset", "value")
     return (log.groupBy("msg_key", "digest").agg(F.min(first).alias("r"))
             .select("r.msg_offset", "r.msg_partition", "msg_key", "r.value", "r.msg_time"))

@@ -209,3 +209,15 @@ def test_dashboard_tables_rerun_adds_nothing(spark, data_root, scratch):
     assert first == again
     assert sum(v for (t, _), v in first.items() if t == "inventory_updates") == \
         queries.stock_ledger(spark, data).count()
+
+
+def test_stream_ledger_with_no_movements_is_empty(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    for feed in ("factory", "order"):
+        table = pq.read_table(f"{data}/{feed}_feed.parquet").slice(0, 0)
+        os.makedirs(f"{scratch}/{feed}", exist_ok=True)
+        pq.write_table(table, f"{scratch}/{feed}/part-000.parquet")
+    got = runs.stream_stock_ledger(spark, data, out=f"{scratch}/out", factory_source=f"{scratch}/factory",
+                                   order_source=f"{scratch}/order")
+    assert got.count() == 0
+    assert "quantity" in got.columns
