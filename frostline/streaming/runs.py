@@ -194,8 +194,11 @@ def _upsert_current_stock(spark: SparkSession, rows: DataFrame, table: str, batc
     merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
 
 
-def _latest_version(spark: SparkSession, table: str) -> DataFrame:
-    versions = spark.read.parquet(table)
+def _latest_version(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """The newest version of a keyed table; empty (with ``schema``) before any batch wrote one."""
+    versions = _read_landed(spark, table)
+    if versions is None:
+        return spark.createDataFrame([], schema)
     top = versions.agg(F.max("v")).first()[0]
     return versions.filter(F.col("v") == top).drop("v")
 
@@ -265,7 +268,8 @@ def current_stock_upsert(spark: SparkSession, data_dir: str, out: str | None = N
     """The keyed current-stock table (one row per warehouse) after the stream."""
     out = out or scratch_path(spark, "current_stock")
     _run_ledger(spark, data_dir, out, factory_source, order_source, max_files, trigger)
-    return _latest_version(spark, f"{out}/current_stock")
+    return _latest_version(spark, f"{out}/current_stock", "warehouse_id int, balance bigint, movements bigint, "
+                           "last_msg_time timestamp, last_ts timestamp")
 
 
 # ------------------------------------------------------------------ vehicle status
@@ -295,7 +299,10 @@ def vehicle_status_upsert(spark: SparkSession, data_dir: str, out: str | None =
     q = (flagged.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoints/status")
          .trigger(**trigger).start())
     await_all([q])
-    return _latest_version(spark, table).select("vehicle_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+    empty = ("vehicle_id string, _row struct<ts: timestamp, temperature: double, humidity: double, "
+             "radiation: double, speed: double, latitude: double, longitude: double, violation_flag: boolean>, "
+             "_rank struct<ts: timestamp, msg_time: timestamp, msg_partition: int, msg_offset: bigint>")
+    return _latest_version(spark, table, empty).select("vehicle_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 # ------------------------------------------------------------------ windows and retries

@@ -221,3 +221,11 @@ def test_stream_ledger_with_no_movements_is_empty(spark, data_root, scratch):
                                    order_source=f"{scratch}/order")
     assert got.count() == 0
     assert "quantity" in got.columns
+
+
+def test_upsert_tables_start_empty(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    os.makedirs(f"{scratch}/sensor", exist_ok=True)
+    pq.write_table(pq.read_table(f"{data}/sensor_feed.parquet").slice(0, 0), f"{scratch}/sensor/part-000.parquet")
+    got = runs.vehicle_status_upsert(spark, data, out=f"{scratch}/out", source=f"{scratch}/sensor")
+    assert got.count() == 0 and got.columns[0] == "vehicle_id"
