@@ -74,6 +74,17 @@ def skipped_orders_by_hospital(skipped: DataFrame) -> DataFrame:
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
+def warehouse_fill_rate(ledger_rows: DataFrame) -> DataFrame:
+    """Service level per warehouse: units requested by orders, units shipped, and the shipped share."""
+    is_order = F.col("kind") == ORDER
+    requested = F.coalesce(-F.sum(F.when(is_order, F.col("delta"))), F.lit(0)).cast("bigint")
+    shipped = F.coalesce(-F.sum(F.when(is_order & ~F.col("skipped"), F.col("delta"))), F.lit(0)).cast("bigint")
+    return (ledger_rows.groupBy("warehouse_id")
+            .agg(F.count_if(is_order).alias("orders"), F.count_if(F.col("skipped")).alias("skipped"),
+                 requested.alias("requested"), shipped.alias("shipped"))
+            .withColumn("fill_rate", F.try_divide(F.col("shipped").cast("double"), F.col("requested").cast("double"))))
+
+
 def final_stock_balances(ledger_rows: DataFrame) -> DataFrame:
     """Closing balance per warehouse with receipt and order totals."""
     last = F.struct(*LEDGER_ORDER)

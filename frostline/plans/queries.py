@@ -329,6 +329,11 @@ def skipped_orders_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.skipped_orders_by_hospital(skipped)
 
 
+def warehouse_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse: orders, skipped orders, units requested and shipped, and the shipped share."""
+    return stock.warehouse_fill_rate(inputs.ledger_rows(spark, data_dir))
+
+
 def final_stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing balance, receipt and order totals per warehouse."""
     return stock.final_stock_balances(inputs.ledger_rows(spark, data_dir))
