@@ -49,20 +49,22 @@ def windows(frame: DataFrame, stride: int, pairs: Sequence[int] | None = None, a
     in a band and are left out before they are sketched.
     """
     kept = [c for c in frame.columns if c != "words"]
-    hashes = F.transform(F.sequence(F.lit(0), F.size("words") - 2),
+    hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 2, F.lit(0))),
                          lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
-    frame = frame.filter(F.size("words") > 1).select(*kept, "words", hashes.alias("_pairs"))
+    frame = frame.select(*kept, "words", hashes.alias("_pairs"))
     starts = F.sequence(F.lit(0), F.size("_pairs") - 1, F.lit(stride))
     if pairs is not None:
         hits = F.filter(F.transform("_pairs", lambda h, i: F.when(h.isin(list(pairs)), i)), lambda i: i.isNotNull())
-        frame = frame.select(*kept, "words", "_pairs", hits.alias("_hits")).filter(F.size("_hits") > 0)
+        frame = frame.select(*kept, "words", "_pairs", hits.alias("_hits"))
         # The windows over pair i start at the last multiple of the stride and the ones before it.
         over = lambda i: F.array(*[i - i % stride - back for back in range(0, WINDOW - 1, stride)])
         starts = F.filter(F.array_distinct(F.flatten(F.transform("_hits", over))), lambda at: at >= 0)
     first = lambda at: F.greatest(at + 1 - around, F.lit(1))
     cut = lambda at: F.struct(at.alias("at"), F.slice("_pairs", at + 1, F.lit(WINDOW - 1)).alias("pairs"),
                               F.slice("words", first(at), at + 1 + WINDOW + around - first(at)).alias("near"))
-    frame = frame.select(*kept, F.explode(F.transform(starts, cut)).alias("_window"))
+    # An outer explode keeps Spark from filtering on the array before it, which
+    # would split each text again for every word. Its null rows meet no band.
+    frame = frame.select(*kept, F.explode_outer(F.transform(starts, cut)).alias("_window"))
     bands = [F.least(*[F.get("_window.pairs", F.lit(i)).bitwiseXOR(F.lit(mask)) for i in range(WINDOW - 1)]) for mask in MASKS]
     return frame.select(*kept, F.col("_window.at").alias("at"), F.col("_window.near").alias("near"),
                         F.posexplode(F.array(*bands)).alias("band", "value"))
