@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from frostline.llm.text import load, words
+from frostline.llm.text import computed_once, load, words
 
 # Frequent function words of English, French, Spanish and German.
 STOP_WORDS = (
@@ -73,12 +73,13 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     counts = [c for c in frame.columns if c != "_words"]
     frame = _repeat_words(frame, counts)
     ratio = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
-    return frame.withColumns({
+    frame = frame.withColumns({
         "mean_word_length": ratio("word_chars", "n_words"),
         "symbol_ratio": ratio("n_symbols", "word_chars"),
         "stop_word_ratio": ratio("n_stop_words", "n_words"),
         "duplicate_line_ratio": ratio("n_dup_lines", "n_lines"),
     })
+    return computed_once(frame)
 
 
 def compile_rules(thresholds=THRESHOLDS) -> Column:
