@@ -4,8 +4,8 @@ A word's probability is factored into that of its class and that of the word in
 its class. The most frequent words are classes of their own; the others are
 grouped by their endings, which tell languages and word forms apart and give
 unseen words a class too. A softmax over the classes takes hashed features of
-the text before the word: the last word, the one before it (a skip), and both
-together. Its weights start at zero and are trained by distributed gradient
+the text before the word: the last word (a bigram) and the one before it (a
+skip). Its weights start at zero and are trained by distributed gradient
 updates, each over one fold of the documents; word counts come from all
 training documents. Only the most frequent words, a fixed number, are sent to
 every task; the counts of all others are joined in Spark.
@@ -94,13 +94,13 @@ class Model:
 
 
 def features(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashed feature rows of each token: bias, last word, skip and word pair. ``starts`` marks first tokens."""
+    """Hashed feature rows of each token: bias, last word and skip. ``starts`` marks first tokens."""
     last = np.concatenate([[-1], ids[:-1]])
     last[starts] = -1
     skip = np.concatenate([[-1], last[:-1]])
     skip[starts] = -2
     mixed = [(x.astype(np.uint64) + np.uint64(1)) * np.uint64(m) for x, m in
-             ((last, 0x9E3779B97F4A7C15), (skip, 0xC2B2AE3D27D4EB4F), (last * 1_000_003 + skip, 0x165667B19E3779F9))]
+             ((last, 0x9E3779B97F4A7C15), (skip, 0xC2B2AE3D27D4EB4F))]
     return np.stack([np.zeros(len(ids), np.int64), *[1 + ((x >> np.uint64(33)) % np.uint64(ROWS - 1)).astype(np.int64) for x in mixed]])
 
 
@@ -152,9 +152,10 @@ def gradient(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> tu
                     total[0, 0] += np.bincount(classes[part], minlength=CLASSES)
                     for row in rows[1:]:
                         total[0] += np.bincount(row * CLASSES + classes[part], minlength=ROWS * CLASSES).reshape(ROWS, CLASSES)
-                        order = np.argsort(row, kind="stable")
-                        found, first = np.unique(row[order], return_index=True)
-                        total[1, found] += np.add.reduceat(chances[order], first, axis=0)
+                        order = np.argsort(row.astype(np.int16), kind="stable")  # short numbers sort fastest
+                        placed = row[order]
+                        first = np.flatnonzero(np.diff(placed, prepend=-1))
+                        total[1, placed[first]] += np.add.reduceat(chances[order], first, axis=0)
         if total.any():
             blocks = total.reshape(2, BLOCKS, -1).transpose(1, 0, 2)
             yield pd.DataFrame({"block": range(BLOCKS), "sums": [b.tobytes() for b in blocks]})
@@ -185,13 +186,13 @@ def fit(docs: DataFrame, counts: DataFrame, folds: int = 4, vocabulary_size: int
     """
     top = counts.orderBy(F.desc("n"), "word").limit(vocabulary_size).toPandas()
     vocabulary = Vocabulary.of([bytes(w) for w in top["word"]], top["n"].to_numpy(dtype=np.int64))
-    index = {word: int(c) for word, c in zip(vocabulary.words[:SINGLES], vocabulary.classes)}
+    single = {word: int(c) for word, c in zip(vocabulary.words[:SINGLES], vocabulary.classes)}
+    endings = replace(vocabulary, words=[], counts=np.array([]), classes=np.array([]))
 
     @F.pandas_udf("int")
     def class_of(words: pd.Series) -> pd.Series:
-        return pd.Series([index.get(w, None) if w in index else vocabulary_endings.class_by_ending(w) for w in map(bytes, words)], dtype="int32")
+        return pd.Series([single[w] if w in single else endings.class_by_ending(w) for w in map(bytes, words)], dtype="int32")
 
-    vocabulary_endings = replace(vocabulary, words=[], counts=np.array([]), classes=np.array([]))
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in counts.groupBy(class_of("word").alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         class_tokens[row["c"]], class_words[row["c"]] = row["n"], row["words"]
