@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Event time text as producers send it: a space or a T between date and time.
@@ -45,29 +44,20 @@ def strict_double(value: Column, raw: Column, field: str) -> Column:
     return F.when(special & _quoted(raw, field), F.lit(None).cast("double")).otherwise(value)
 
 
-def strict_text_id(value: Column, raw: Column, field: str) -> Column:
-    """A decoded text id from a JSON number or string; other JSON types give null.
+def variant_text(value: Column) -> Column:
+    """A JSON string as text; any other JSON type gives null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-    Spark renders booleans, objects and arrays read into a string field as
-    their JSON text; those are kept only when the message quoted them.
-    """
-    odd = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
-    return F.when(odd & ~_quoted(raw, field), F.lit(None).cast("string")).otherwise(value)
-
-
-def strict_text(value: Column, raw: Column, field: str) -> Column:
-    """A decoded text field; a JSON number or boolean sent in its place gives null."""
-    return F.when(value.rlike(_EVENT_TIME_TEXT) | _quoted(raw, field), value)
 
-
-_PROBE = T.StructType([T.StructField("_corrupt", T.StringType())])
+def variant_text_id(value: Column) -> Column:
+    """A JSON string or number as text; other JSON types give null."""
+    kind = F.schema_of_variant(value)
+    return F.when((kind == "STRING") | (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL"),
+                  F.try_variant_get(value, "$", "string"))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (NaN literals allowed, as the decoder allows them).
-
-    Parsing against a schema with no fields but the corrupt-record column
-    flags only syntax errors and non-object values, never a field type.
-    """
-    probe = F.from_json(text, _PROBE, {"columnNameOfCorruptRecord": "_corrupt"})
-    return probe.isNotNull() & probe["_corrupt"].isNull()
+    """True when the text is one JSON object and nothing else, whatever its fields hold."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<vehicle_id: variant>>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))

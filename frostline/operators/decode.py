@@ -12,30 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frostline.functions.events import (is_json_object, parse_event_time, strict_double, strict_text,
-                                        strict_text_id)
+from frostline.functions.events import parse_event_time, strict_double, variant_text, variant_text_id
 from frostline.functions.schemas import FACTORY_MESSAGE, ORDER_MESSAGE, SENSOR_MESSAGE
 
 _RAW = "_raw"
 _MSG = "_msg"
-_BAD = "_corrupt"
 
 
 def _parsed(feed: DataFrame, schema) -> DataFrame:
     """Parse ``value`` as one JSON object; anything else gives a null message.
 
-    Spark keeps the fields read before a syntax error (partial results) and
-    flags the record in the corrupt-record column, which it also sets for a
-    mere field type mismatch. Only for flagged records is the text checked
-    again to tell a broken or non-object message, whose fields are all
-    discarded, from a valid object with a mistyped field.
+    The text is read as the only element of an array, so that trailing text, a
+    second object or a cut-off one spoils the whole message. Text fields are
+    read as variants, which keep the JSON type that was sent; a mistyped field
+    nulls only itself.
     """
-    with_bad = T.StructType(schema.fields + [T.StructField(_BAD, T.StringType())])
-    parsed = F.col("_parsed")
-    readable = (parsed.isNotNull() & parsed[_BAD].isNull()) | is_json_object(F.col(_RAW))
-    return (feed.withColumn(_RAW, F.col("value").cast("string"))
-            .withColumn("_parsed", F.from_json(F.col(_RAW), with_bad, {"columnNameOfCorruptRecord": _BAD}))
-            .withColumn(_MSG, F.when(readable, parsed)).drop("_parsed"))
+    typed = T.StructType([T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType)
+                          for f in schema.fields])
+    listed = F.from_json(F.concat(F.lit("["), F.col(_RAW), F.lit("]")), T.ArrayType(typed), {"allowSingleQuotes": "false"})
+    return (feed.withColumn(_RAW, F.col("value").cast("string")).withColumn("_parsed", listed)
+            .withColumn(_MSG, F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)))).drop("_parsed"))
 
 
 def _keep(feed: DataFrame, keep_value: bool) -> list:
@@ -56,36 +52,36 @@ def decode_sensor(feed: DataFrame, keep_value: bool = False) -> DataFrame:
                for name in ("temperature", "humidity", "radiation", "speed")]
     coords = [strict_double(msg["location"][name], raw, name).alias(name)
               for name in ("latitude", "longitude")]
-    timestamp = strict_text(msg["timestamp"], raw, "timestamp")
+    timestamp = variant_text(msg["timestamp"])
     out = _parsed(feed, SENSOR_MESSAGE).select(
         *_keep(feed, keep_value),
-        strict_text_id(msg["vehicle_id"], raw, "vehicle_id").alias("vehicle_id"),
+        variant_text_id(msg["vehicle_id"]).alias("vehicle_id"),
         *doubles, *coords, timestamp.alias("timestamp"))
     return out.withColumn("ts", parse_event_time(F.col("timestamp")))
 
 
 def decode_orders(feed: DataFrame, keep_value: bool = False) -> DataFrame:
     """Hospital orders with the fixed order schema; warehouse w holds vaccine w."""
-    raw, msg = F.col(_RAW), F.col(_MSG)
+    msg = F.col(_MSG)
     out = _parsed(feed, ORDER_MESSAGE).select(
         *_keep(feed, keep_value),
         msg["hospital_id"].alias("hospital_id"),
         msg["vaccine_id"].alias("vaccine_id"),
         msg["vaccine_id"].alias("warehouse_id"),
         msg["quantity"].alias("quantity"),
-        strict_text(msg["timestamp"], raw, "timestamp").alias("timestamp"),
-        strict_text(msg["expected_delivery"], raw, "expected_delivery").alias("expected_delivery"))
+        variant_text(msg["timestamp"]).alias("timestamp"),
+        variant_text(msg["expected_delivery"]).alias("expected_delivery"))
     return (out.withColumn("ts", parse_event_time(F.col("timestamp")))
             .withColumn("expected_ts", parse_event_time(F.col("expected_delivery"))))
 
 
 def decode_factory(feed: DataFrame, keep_value: bool = False) -> DataFrame:
     """Factory updates with the fixed factory schema: two shipment lines each."""
-    raw, msg = F.col(_RAW), F.col(_MSG)
+    msg = F.col(_MSG)
     ints = [msg[f.name].alias(f.name) for f in FACTORY_MESSAGE.fields if f.name != "timestamp"]
     out = _parsed(feed, FACTORY_MESSAGE).select(
         *_keep(feed, keep_value), *ints,
-        strict_text(msg["timestamp"], raw, "timestamp").alias("timestamp"))
+        variant_text(msg["timestamp"]).alias("timestamp"))
     return out.withColumn("ts", parse_event_time(F.col("timestamp")))
 
 

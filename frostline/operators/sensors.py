@@ -50,22 +50,24 @@ def violation_status(flagged: DataFrame) -> DataFrame:
             .withColumn("display", F.when(red, "WARNING").otherwise("NORMAL")))
 
 
-def latest_time(df: DataFrame, ts_col: str = "ts") -> dt.datetime | None:
+def latest_time(df: DataFrame, ts_col: str = "ts") -> dt.datetime:
     """Largest non-null event time: the default 'now' of the dashboard panels.
 
+    Without any event time it is 1970, so that panels over an empty feed are empty.
     A single max aggregate; Parquet statistics and partial aggregation keep it cheap.
     """
-    return df.agg(F.max(ts_col)).first()[0]
+    return df.agg(F.max(ts_col)).first()[0] or dt.datetime(1970, 1, 2)
 
 
 def _date_bound(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
     # On an event-date partitioned table, the same bound on event_date prunes partitions.
+    # Spark takes the date, in the session's time zone, as it did when the table was written.
     if "event_date" not in df.columns:
         return df
     if start is not None:
-        df = df.filter(F.col("event_date") >= F.lit(start.date()))
+        df = df.filter(F.col("event_date") >= F.to_date(F.lit(start)))
     if end is not None:
-        df = df.filter(F.col("event_date") <= F.lit(end.date()))
+        df = df.filter(F.col("event_date") <= F.to_date(F.lit(end)))
     return df
 
 

@@ -1,10 +1,8 @@
 """Streaming transformations: the same operators applied to unbounded feeds.
 
 Replayed broker records are dropped with state keyed by (msg_partition,
-msg_offset) and bounded by a watermark on the broker time: copies of a record
-share its ``msg_time``, so once the watermark passes it a late copy is
-dropped as late and the key's state can go. ``REPLAY_HORIZON`` is how far
-back a replay may reach.
+msg_offset), one small key per record and without an age limit: a record that
+arrives first after weeks is still new. Keep that state in RocksDB on large feeds.
 """
 
 from __future__ import annotations
@@ -17,42 +15,40 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from frostline.operators import decode, models, orders, sensors, stock
 from frostline.operators.ledger import fold_balances
 
-REPLAY_HORIZON = "30 days"
 ARRIVAL_ORDER = ["msg_time", "kind", "msg_partition", "msg_offset", "slot"]
 LEDGER_STREAM_SCHEMA = ("warehouse_id int, vaccine_id int, kind int, slot int, msg_partition int, "
                         "msg_offset bigint, msg_time timestamp, ts timestamp, timestamp string, delta bigint, "
                         "quantity bigint, skipped boolean")
 
 
-def drop_replays(feed: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """One row per broker record on a stream, with state bounded by ``horizon``."""
-    return feed.withWatermark("msg_time", horizon).dropDuplicates(["msg_partition", "msg_offset", "msg_time"])
+def drop_replays(feed: DataFrame) -> DataFrame:
+    """One row per broker record on a stream, however late it arrives."""
+    return feed.dropDuplicates(["msg_partition", "msg_offset"])
 
 
-def flagged_stream(feed: DataFrame, limits: sensors.Limits = sensors.Limits(),
-                   horizon: str = REPLAY_HORIZON) -> DataFrame:
+def flagged_stream(feed: DataFrame, limits: sensors.Limits = sensors.Limits()) -> DataFrame:
     """Sensor feed to decoded, flagged readings (every distinct record kept)."""
-    return sensors.flag_violations(decode.decode_sensor(drop_replays(feed, horizon)), limits)
+    return sensors.flag_violations(decode.decode_sensor(drop_replays(feed)), limits)
 
 
 def confirmed_stream(feed: DataFrame, routes: DataFrame, scaler: models.MinMaxStats,
-                     model: models.ReconstructionModel, horizon: str = REPLAY_HORIZON) -> DataFrame:
+                     model: models.ReconstructionModel) -> DataFrame:
     """Order feed to confirmed orders: stream-static route join, estimate and anomaly score."""
-    routed = orders.attach_routes(decode.decode_orders(drop_replays(feed, horizon)), routes)
+    routed = orders.attach_routes(decode.decode_orders(drop_replays(feed)), routes)
     est = orders.estimate_delivery(orders.delivery_features(routed))
     return models.score_deliveries(models.minmax_scale(est, scaler), model)
 
 
-def movement_stream(factory_feed: DataFrame, order_feed: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
+def movement_stream(factory_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
     """Both feeds to stock movements, as they arrive."""
-    receipts = stock.factory_movements(decode.decode_factory(drop_replays(factory_feed, horizon)))
-    deductions = stock.order_movements(decode.decode_orders(drop_replays(order_feed, horizon)))
+    receipts = stock.factory_movements(decode.decode_factory(drop_replays(factory_feed)))
+    deductions = stock.order_movements(decode.decode_orders(drop_replays(order_feed)))
     return stock.stock_movements(receipts, deductions)
 
 
-def receipt_stream(factory_feed: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
+def receipt_stream(factory_feed: DataFrame) -> DataFrame:
     """Factory feed to receipt movements, as they arrive."""
-    receipts = stock.factory_movements(decode.decode_factory(drop_replays(factory_feed, horizon)))
+    receipts = stock.factory_movements(decode.decode_factory(drop_replays(factory_feed)))
     return receipts.filter(F.col("warehouse_id").isNotNull() & F.col("delta").isNotNull()
                            & F.col("ts").isNotNull())
 
@@ -85,18 +81,17 @@ def ledger_stream(movements: DataFrame) -> DataFrame:
 
 def windowed_violation_counts(readings: DataFrame, lateness: str = "10 minutes", width: str = "1 minute",
                               limits: sensors.Limits = sensors.Limits()) -> DataFrame:
-    """Per-vehicle tumbling-window counts emitted once, when the watermark closes the window.
+    """Per-vehicle tumbling-window counts, updated until the watermark closes the window.
 
     ``readings`` are decoded sensor rows (replays not yet dropped). The
     watermark is on event time: replayed copies share a record's event time,
-    so they are de-duplicated under the same watermark. Rows flagged
-    ``_flush`` only advance event time (an end-of-input marker) and are not
-    counted.
+    so they are de-duplicated under the same watermark. Spark drops rows that
+    lie on the watermark, so it trails by a millisecond more than ``lateness``.
     """
-    rows = (readings.filter(F.col("ts").isNotNull()).withWatermark("ts", lateness)
+    rows = (readings.filter(F.col("ts").isNotNull()).withWatermark("ts", f"{lateness} 1 millisecond")
             .dropDuplicates(["msg_partition", "msg_offset", "ts"]))
     counted = sensors.flag_violations(
-        rows.filter(~F.coalesce(F.col("_flush"), F.lit(False)) & F.col("vehicle_id").isNotNull()), limits)
+        rows.filter(F.col("vehicle_id").isNotNull()), limits)
     return (counted.groupBy("vehicle_id", F.window("ts", width).alias("w"))
             .agg(F.count(F.lit(1)).alias("readings"), F.count_if(F.col("violation_flag")).alias("violations"))
             .select("vehicle_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -106,13 +101,13 @@ def windowed_violation_counts(readings: DataFrame, lateness: str = "10 minutes",
 def first_message_changes(feed: DataFrame) -> DataFrame:
     """Earliest record per (msg_key, value) message, updated as records arrive.
 
-    A streaming aggregate keyed by the key and a 128-bit digest of the value
+    A streaming aggregate keyed by the key and the SHA-256 of the value
     keeps the minimum (msg_time, msg_partition, msg_offset) per message; in
     update mode each micro-batch emits the messages whose earliest record
     changed, so the latest change per message is its first arrival whatever
     the batch boundaries.
     """
-    digest = F.sha2(F.col("value"), 256).substr(1, 32)
+    digest = F.sha2(F.col("value"), 256)
     first = F.struct("msg_time", "msg_partition", "msg_offset", "value")
     return (feed.filter(F.col("value").isNotNull())
             .groupBy(F.col("msg_key"), digest.alias("digest"))

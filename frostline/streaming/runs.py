@@ -12,8 +12,6 @@ with overwrite, so a batch replayed after a failure replaces itself.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -51,17 +49,17 @@ def _read_landed(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def await_all(queries: list) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
-    try:
-        for q in queries:
-            q.awaitTermination()
-    finally:
+    """Wait for every query; as soon as one fails, stop the others and raise its error."""
+    while True:
+        running = [q for q in queries if q.isActive]
         failed = [q for q in queries if q.exception() is not None]
         if failed:
-            for q in queries:
-                if q.isActive:
-                    q.stop()
+            for q in running:
+                q.stop()
             raise failed[0].exception()
+        if not running:
+            return
+        running[0].awaitTermination(1)
 
 
 def fan_out(branches: dict, checkpoint_root: str) -> None:
@@ -307,41 +305,29 @@ def vehicle_status_upsert(spark: SparkSession, data_dir: str, out: str | None =
 
 # ------------------------------------------------------------------ windows and retries
 
-_FLUSH_SCHEMA = ("msg_partition int, msg_offset bigint, vehicle_id string, temperature double, humidity double, "
-                 "radiation double, ts timestamp, _flush boolean")
-
-
 def stream_violation_counts_watermarked(spark: SparkSession, data_dir: str, out: str | None = None,
                                         source: str | None = None, max_files: int | None = None,
-                                        lateness: str = "10 minutes", flush: bool = True) -> DataFrame:
-    """Per-vehicle one-minute window counts on the stream, each window emitted once when final.
+                                        lateness: str = "10 minutes", trigger: dict = AVAILABLE_NOW) -> DataFrame:
+    """Per-vehicle one-minute window counts on the stream, final once ``lateness`` has passed.
 
-    A control folder is unioned into the stream; at the end of a finite
-    input the job drops an end-of-input marker there, whose far-future
-    event time moves the watermark past every open window so they are all
-    emitted. The marker is never counted.
+    Each micro-batch lands the windows it changed, and the result is the last
+    count of each, so windows still open when the input ends are reported too
+    and go on counting after a restart.
     """
     out = out or scratch_path(spark, "violation_windows")
-    control = f"{out}/control"
-    if not _path_exists(spark, control):
-        spark.createDataFrame([], _FLUSH_SCHEMA).write.mode("overwrite").parquet(control)
     feed = read_feed_stream(spark, source or table_path(data_dir, "sensor_feed"), max_files)
-    readings = decode_sensor(feed).select("msg_partition", "msg_offset", "vehicle_id", "temperature", "humidity",
-                                          "radiation", "ts", F.lit(False).alias("_flush"))
-    markers = spark.readStream.schema(_FLUSH_SCHEMA).parquet(control)
-    counts = flows.windowed_violation_counts(readings.unionByName(markers), lateness)
-
-    def run() -> None:
-        q = _start(counts, f"{out}/windows", f"{out}/_checkpoints/windows", AVAILABLE_NOW)
-        await_all([q])
-
-    run()
-    if flush:
-        marker = spark.createDataFrame([(None, None, None, None, None, None, dt.datetime(2999, 1, 1), True)],
-                                       _FLUSH_SCHEMA)
-        marker.write.mode("append").parquet(control)
-        run()
-    return spark.read.parquet(f"{out}/windows")
+    counts = flows.windowed_violation_counts(decode_sensor(feed), lateness)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/windows/batch_id={batch_id}")
+
+    await_all([counts.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoints/windows")
+               .outputMode("update").trigger(**trigger).start()])
+    log = _batches(spark, f"{out}/windows", "vehicle_id string, window_start timestamp, window_end timestamp, "
+                   "readings bigint, violations bigint")
+    last = F.max_by(F.struct("readings", "violations"), "batch_id").alias("last")
+    return log.groupBy("vehicle_id", "window_start", "window_end").agg(last).select(
+        "vehicle_id", "window_start", "window_end", "last.readings", "last.violations")
 
 
 def stream_sensor_dedupe(spark: SparkSession, data_dir: str, out: str | None = None,

@@ -134,28 +134,25 @@ def test_stream_dedupe_passes_first_arrival(spark, data_root, scratch):
         sorted((r.msg_partition, r.msg_offset) for r in got.select("msg_partition", "msg_offset").collect())
 
 
-def test_windowed_counts_bounded_by_on_time_and_all(spark, data_root, scratch):
+def test_windowed_counts_hold_every_on_time_reading_across_a_restart(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
     files = split_feed(f"{data}/sensor_feed.parquet", f"{scratch}/all", 4)
-    stage(files, f"{scratch}/live", 4)
-    got = runs.stream_violation_counts_watermarked(spark, data, out=f"{scratch}/out", source=f"{scratch}/live",
-                                                   max_files=1).collect()
-    emitted = {(r.vehicle_id, r.window_start): (r.readings, r.violations) for r in got}
-    assert len(emitted) == len(got)
-    every = {(r.vehicle_id, r.window_start): (r.readings, r.violations)
-             for r in queries.violation_counts_per_minute(spark, data).collect()}
-    for key, (n, v) in emitted.items():
-        assert n <= every[key][0] and v <= every[key][1]
-    # Each window's on-time readings (ts no older than 10 minutes before the latest landed ts).
-    flagged = queries.sensor_violation_rows(spark, data).select("msg_partition", "msg_offset", "ts").toPandas()
+    for landed in (2, 4):
+        stage(files, f"{scratch}/live", landed)
+        got = runs.stream_violation_counts_watermarked(spark, data, out=f"{scratch}/out", source=f"{scratch}/live",
+                                                       max_files=1).collect()
+    counted = {(r.vehicle_id, r.window_start): r.readings for r in got}
+    assert len(counted) == len(got)
+    every = {(r.vehicle_id, r.window_start): r.readings for r in queries.violation_counts_per_minute(spark, data).collect()}
+    assert all(n <= every[key] for key, n in counted.items())
+    # On time: no older than ten minutes before the latest reading landed so far.
+    flagged = queries.sensor_violation_rows(spark, data).select("msg_partition", "msg_offset", "vehicle_id", "ts").toPandas()
     order = pq.read_table(f"{data}/sensor_feed.parquet").to_pandas()[["msg_partition", "msg_offset"]]
-    order = order.drop_duplicates().reset_index(drop=True)
-    landed = order.merge(flagged, on=["msg_partition", "msg_offset"], how="left")
-    prior_max = landed.ts.cummax().shift(1)
-    on_time = landed[landed.ts.notna() & (prior_max.isna() | (landed.ts >= prior_max - pd.Timedelta(minutes=10)))]
-    on_time_windows = set(on_time.ts.dt.floor("min"))
-    emitted_windows = {k[1] for k in emitted}
-    assert {pd.Timestamp(w).to_pydatetime() for w in on_time_windows} <= emitted_windows
+    landed = order.drop_duplicates().merge(flagged, on=["msg_partition", "msg_offset"], how="left")
+    newest = landed.ts.cummax().shift(1)
+    on_time = landed[landed.ts.notna() & landed.vehicle_id.notna() & (newest.isna() | (landed.ts >= newest - pd.Timedelta(minutes=10)))]
+    for (vehicle, minute), n in on_time.groupby(["vehicle_id", on_time.ts.dt.floor("min")]).size().items():
+        assert counted[vehicle, minute.to_pydatetime()] >= n
 
 
 def test_feed_landing_is_idempotent(spark, data_root, scratch):
