@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from frostline.llm.text import load
 
 KNOWN_WORDS = 1_000_000
+TEXTS = 1_000  # split at a time
 
 
 class WordEncoder:
@@ -62,6 +63,7 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder per worker process, so that tasks share the words already known."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
     return WordEncoder(path)
 
 
@@ -78,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 2
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = word_encoder(tokenizer), np.uint32(end_id).tobytes()
-        for batch in batches:
+        for batch in (b.iloc[i:i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):
                 ids += end
