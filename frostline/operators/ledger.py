@@ -115,66 +115,30 @@ def _chain_from_start(pointers: DataFrame, max_rounds: int = 64, small_chain: in
     return reached.filter(F.col("node") > 0).withColumnRenamed("node", "seq")
 
 
-def ledger(movements: DataFrame, target_rows: int = 1_000_000, small_chain: int = 200_000) -> DataFrame:
+def ledger(movements: DataFrame, target_rows: int = 1_000_000, small_chain: int = 200_000,
+           order: list[str] = LEDGER_ORDER, opening: DataFrame | None = None) -> DataFrame:
     """Balance after every movement, with ``skipped`` marking orders met at zero stock.
 
-    ``movements`` needs warehouse_id, kind, slot, delta, ts, msg_partition and
-    msg_offset, none null in the key, delta or ts. Adds ``quantity`` (the
-    balance after the row), ``skipped`` and ``seq`` (ledger position).
+    ``movements`` needs warehouse_id, kind, delta and the columns of ``order``,
+    the first of them a time, none null. ``opening`` (warehouse_id, balance)
+    gives the stock before the first movement, 0 where it has no row. Adds
+    ``quantity`` (the balance after the row), ``skipped`` and ``seq`` (ledger
+    position).
     """
     base = _checkpoint(movements)
-    scanned = _checkpoint(running_scan(base, ["warehouse_id"], LEDGER_ORDER,
-                                       sums={"P": F.col("delta")}, target_rows=target_rows))
+    scanned = running_scan(base, ["warehouse_id"], order, sums={"P": F.col("delta")}, target_rows=target_rows)
+    if opening is not None:
+        scanned = (scanned.join(opening.select("warehouse_id", F.col("balance").alias("_open")), "warehouse_id", "left")
+                   .withColumn("P", F.col("P") + F.coalesce("_open", F.lit(0))).drop("_open"))
+    scanned = _checkpoint(scanned)
     skipped = _chain_from_start(_skip_pointers(scanned), small_chain=small_chain).withColumn("skipped", F.lit(True))
     marked = (scanned.join(skipped, ["warehouse_id", "seq"], "left")
               .withColumn("skipped", F.coalesce(F.col("skipped"), F.lit(False))))
     level = F.when(F.col("skipped"), F.struct(F.col("seq"), F.col("P")))
-    filled = running_scan(marked, ["warehouse_id"], LEDGER_ORDER, maxes={"_last": level}, seq=None,
+    filled = running_scan(marked, ["warehouse_id"], order, maxes={"_last": level}, seq=None,
                           target_rows=target_rows)
     return (filled.withColumn("quantity", F.col("P") - F.coalesce(F.col("_last.P"), F.lit(0)))
             .drop("_last", "P", "_chunk"))
 
 
-def fold_balances(delta: np.ndarray, is_order: np.ndarray, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Apply the ledger rule to one warehouse's movements in order, from ``start``.
-
-    Vectorised: balances follow from the running sum between skips, and the
-    Python loop runs once per skip, found through an index of the levels at
-    which each order would meet zero stock. Used per micro-batch by the
-    streaming ledger.
-    """
-    delta = np.asarray(delta, dtype=np.int64)
-    is_order = np.asarray(is_order, dtype=bool)
-    n = len(delta)
-    p = np.cumsum(delta) + start            # running sum as if nothing were skipped
-    before = p - delta                      # that sum before each row
-    order_idx = np.flatnonzero(is_order)
-    by_level: dict[int, np.ndarray] = {}
-    if len(order_idx):
-        levels = before[order_idx]
-        sort = np.lexsort((order_idx, levels))
-        lv, ix = levels[sort], order_idx[sort]
-        cuts = np.flatnonzero(np.diff(lv)) + 1
-        for group_lv, group_ix in zip(np.split(lv, cuts), np.split(ix, cuts)):
-            by_level[int(group_lv[0])] = group_ix
-    skipped = np.zeros(n, dtype=bool)
-    level, pos = 0, -1                      # balance = p - level until the next skip
-    while True:
-        cands = by_level.get(level)
-        if cands is None:
-            break
-        k = np.searchsorted(cands, pos, side="right")
-        if k >= len(cands):
-            break
-        pos = int(cands[k])
-        skipped[pos] = True
-        level = int(p[pos])
-    last_level = np.zeros(n, dtype=np.int64)
-    marks = np.flatnonzero(skipped)
-    if len(marks):
-        idx = np.maximum.accumulate(np.where(skipped, np.arange(n), -1))
-        last_level = np.where(idx >= 0, p[np.maximum(idx, 0)], 0)
-    return p - last_level, skipped
-
-
-__all__ = ["ledger", "fold_balances", "LEDGER_ORDER", "RECEIPT", "ORDER"]
+__all__ = ["ledger", "LEDGER_ORDER", "RECEIPT", "ORDER"]

@@ -5,9 +5,9 @@ which a hot key (a vehicle or warehouse holding a large share of the rows)
 turns into a straggler. ``running_scan`` computes the same running values in
 two levels instead:
 
-1. Each key's rows are cut into time chunks. The chunk width is chosen per
-   key from its row count and time span so that a chunk holds about
-   ``target_rows`` rows: a small key is one chunk, a hot key is many.
+1. Each key's rows are cut into time chunks of about ``target_rows`` rows, at
+   approximate quantiles of the key's times: a small key is one chunk, a hot
+   key is many.
 2. Per-chunk totals (one row per chunk) are scanned per key to give each
    chunk its starting offset; this table is small.
 3. A window partitioned by (key, chunk) computes the local running values,
@@ -25,22 +25,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
-_T = "_t_us"
+
+# Shares of a key's rows at which its time axis is cut. The outermost ones keep
+# stray times apart from the rest.
+KNOTS = [0.0001, 0.001, 0.01, *[i / 16 for i in range(1, 16)], 0.99, 0.999, 0.9999]
 
 
 def add_chunks(df: DataFrame, keys: list[str], time_col: str, target_rows: int = 1_000_000) -> DataFrame:
-    """Add ``_chunk``: a per-key time bucket sized to about ``target_rows`` rows."""
+    """Add ``_chunk``: per key, numbers that rise with time, each for about ``target_rows`` rows.
+
+    The time axis is cut at approximate quantiles, and evenly between them, so
+    neither busy periods nor single stray times make a chunk much larger.
+    """
     t = F.unix_micros(F.col(time_col))
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
-             .withColumn("_width", F.greatest(F.lit(1), F.ceil(
-                 (F.col("_t1") - F.col("_t0") + 1).cast("double") * target_rows / F.col("_n")).cast("long")))
-             .select(*keys, "_t0", "_width"))
+    bounds = F.concat(F.array(F.min(t)), F.percentile_approx(t, KNOTS), F.array(F.max(t)))
+    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), bounds.alias("_bounds"))
+             .withColumn("_parts", F.ceil(F.col("_n") / (16 * target_rows))))
+    part = sum(((t >= F.get("_bounds", F.lit(i + 1))).cast("int") for i in range(len(KNOTS))), F.lit(0))
+    low, high = F.get("_bounds", F.col("_part")), F.get("_bounds", F.col("_part") + 1)
+    within = F.floor((t - low) / F.greatest(high - low, F.lit(1)) * F.col("_parts"))
     # One row per key; Spark broadcasts it when small (checked at run time by AQE),
     # otherwise it is a shuffle join, with hot keys split by AQE skew handling.
-    return (df.join(stats, keys)
-            .withColumn(CHUNK, F.floor((t - F.col("_t0")) / F.col("_width")).cast("long"))
-            .drop("_t0", "_width"))
+    return (df.join(stats, keys).withColumn("_part", part)
+            .withColumn(CHUNK, F.when(F.col("_n") <= target_rows, 0)
+                        .otherwise(F.col("_part") * (F.col("_parts") + 1) + within).cast("long"))
+            .drop("_n", "_bounds", "_parts", "_part"))
 
 
 def running_scan(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Column] | None = None,

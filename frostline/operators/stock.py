@@ -40,10 +40,14 @@ def order_movements(orders: DataFrame) -> DataFrame:
             .select(*MOVEMENT_COLUMNS, *[c for c in _EXTRA if c in orders.columns]))
 
 
+def usable(movements: DataFrame) -> DataFrame:
+    """Movements that have a warehouse, a delta and a time."""
+    return movements.filter(F.col("warehouse_id").isNotNull() & F.col("delta").isNotNull() & F.col("ts").isNotNull())
+
+
 def stock_movements(receipts: DataFrame, deductions: DataFrame) -> DataFrame:
     """Receipts then orders, without movements lacking a warehouse, delta or time."""
-    return (receipts.unionByName(deductions, allowMissingColumns=True)
-            .filter(F.col("warehouse_id").isNotNull() & F.col("delta").isNotNull() & F.col("ts").isNotNull()))
+    return usable(receipts.unionByName(deductions, allowMissingColumns=True))
 
 
 def running_receipts(movements: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from frostline.operators import decode, orders as ops_orders, sensors, stock
 from frostline.operators.ledger import ledger
+from frostline.session import materialize
 from frostline.sources.feeds import distinct_records, read_feed, read_routes, table_path
 
 
@@ -83,4 +84,4 @@ def movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock ledger over both feeds (materialised in the checkpoint folder)."""
-    return ledger(movements(spark, data_dir))
+    return materialize(ledger(movements(spark, data_dir)))

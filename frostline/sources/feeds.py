@@ -28,14 +28,14 @@ def conform_feed(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
+    """Spread a scan over all cores when its files would leave most of them idle.
 
     A landed file of one Parquet row group is read by one task; decoding JSON
-    is CPU-bound, so a round-robin repartition pays for itself there. Large
-    inputs already have many splits and are left as they are.
+    is CPU-bound, so moving the rows pays for itself where it makes the work
+    at least eight times as parallel. Other inputs are read where they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 8 <= cores:
         return df.repartition(cores)
     return df
 

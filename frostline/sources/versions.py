@@ -1,0 +1,88 @@
+"""Event-date tables whose days can be replaced, in steps that are safe to repeat.
+
+An update writes new versions of the days it changes and then one commit, a
+small file that lists which version holds which days. Readers follow the newest
+commit, so a failure before it leaves the tables as they were, and the repeated
+update writes the same version again.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class DayVersions:
+    """The tables under ``root`` that share one line of commits, written by one job at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.files = spark._jvm.org.apache.hadoop.fs
+        self.fs = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self.written: dict[int, list[str]] = {}  # folders of this run's versions
+
+    def _path(self, name: str):
+        return self.files.Path(f"{self.root}/{name}" if name else self.root)
+
+    def newest(self, below: int | None = None) -> int | None:
+        """The newest committed version, or the newest one below a version."""
+        folder = self._path("commits")
+        if not self.fs.exists(folder):
+            return None
+        names = [f.getPath().getName() for f in self.fs.listStatus(folder)]
+        found = [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0] != "_"]
+        return max((v for v in found if below is None or v < below), default=None)
+
+    def ranges(self, below: int | None = None) -> list[tuple[int, dt.date, dt.date]]:
+        """(version, first day, last day) of all days in force."""
+        version = self.newest(below)
+        if version is None:
+            return []
+        stream = self.fs.open(self._path(f"commits/{version:012d}.json"))
+        try:
+            text = bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+        return [(v, dt.date.fromisoformat(a), dt.date.fromisoformat(b)) for v, a, b in json.loads(text)]
+
+    def write(self, rows: DataFrame, name: str, version: int) -> None:
+        """Write a table's new rows; ``event_date`` is their day."""
+        path = f"{self.root}/{name}/version={version}"
+        self.written.setdefault(version, []).append(path)
+        rows.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+    def commit(self, version: int, first: dt.date) -> None:
+        """Put a version in force for ``first`` and all later days."""
+        before = self.ranges(version)
+        kept = [(v, a, min(b, first - dt.timedelta(days=1))) for v, a, b in before if a < first]
+        now = [*kept, (version, first, dt.date.max)]
+        text = json.dumps([(v, a.isoformat(), b.isoformat()) for v, a, b in now])
+        draft = self._path(f"commits/_{version:012d}.json")
+        stream = self.fs.create(draft, True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        self.fs.rename(draft, self._path(f"commits/{version:012d}.json"))
+        # Versions that this run wrote and nothing refers to any more. The last
+        # commit's are kept for its readers.
+        used = {v for v, _, _ in [*before, *now]}
+        for old in [v for v in self.written if v not in used]:
+            for path in self.written.pop(old):
+                self.fs.delete(self.files.Path(path), True)
+
+    def read(self, name: str, schema: str, first: dt.date | None = None, last: dt.date | None = None,
+             below: int | None = None) -> DataFrame:
+        """A table's rows from ``first`` to ``last``; only folders of these days are read."""
+        first, last = first or dt.date.min, last or dt.date.max
+        held = [(v, max(a, first), min(b, last)) for v, a, b in self.ranges(below) if a <= last and b >= first]
+        if not held:
+            return self.spark.createDataFrame([], f"{schema}, event_date date")
+        rows = (self.spark.read.schema(f"{schema}, version bigint, event_date date")
+                .option("basePath", f"{self.root}/{name}")
+                .parquet(*[f"{self.root}/{name}/version={v}" for v in dict.fromkeys(v for v, _, _ in held)]))
+        day = F.col("event_date")
+        live = [(F.col("version") == v) & (day >= F.lit(a)) & (day <= F.lit(b)) for v, a, b in held]
+        return rows.filter(reduce(lambda x, y: x | y, live)).drop("version")

@@ -7,18 +7,12 @@ arrives first after weeks is still new. Keep that state in RocksDB on large feed
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from frostline.operators import decode, models, orders, sensors, stock
-from frostline.operators.ledger import fold_balances
 
 ARRIVAL_ORDER = ["msg_time", "kind", "msg_partition", "msg_offset", "slot"]
-LEDGER_STREAM_SCHEMA = ("warehouse_id int, vaccine_id int, kind int, slot int, msg_partition int, "
-                        "msg_offset bigint, msg_time timestamp, ts timestamp, timestamp string, delta bigint, "
-                        "quantity bigint, skipped boolean")
 
 
 def drop_replays(feed: DataFrame) -> DataFrame:
@@ -39,44 +33,12 @@ def confirmed_stream(feed: DataFrame, routes: DataFrame, scaler: models.MinMaxSt
     return models.score_deliveries(models.minmax_scale(est, scaler), model)
 
 
-def movement_stream(factory_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
-    """Both feeds to stock movements, as they arrive."""
-    receipts = stock.factory_movements(decode.decode_factory(drop_replays(factory_feed)))
-    deductions = stock.order_movements(decode.decode_orders(drop_replays(order_feed)))
-    return stock.stock_movements(receipts, deductions)
-
-
-def receipt_stream(factory_feed: DataFrame) -> DataFrame:
-    """Factory feed to receipt movements, as they arrive."""
-    receipts = stock.factory_movements(decode.decode_factory(drop_replays(factory_feed)))
-    return receipts.filter(F.col("warehouse_id").isNotNull() & F.col("delta").isNotNull()
-                           & F.col("ts").isNotNull())
-
-
-def _apply_ledger(key, batches, state):
-    """Fold one warehouse's movements of one micro-batch onto its saved balance."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(ARRIVAL_ORDER, kind="mergesort").reset_index(drop=True)
-    start = int(state.get[0]) if state.exists else 0
-    balance, skipped = fold_balances(pdf["delta"].to_numpy(), (pdf["kind"] == stock.ORDER).to_numpy(), start)
-    state.update((int(balance[-1]),))
-    pdf["quantity"] = balance
-    pdf["skipped"] = skipped
-    yield pdf[["warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "msg_time", "ts",
-               "timestamp", "delta", "quantity", "skipped"]]
-
-
-def ledger_stream(movements: DataFrame) -> DataFrame:
-    """Balances per warehouse in arrival order, the balance kept in checkpointed state.
-
-    Each micro-batch brings a bounded number of movements per warehouse
-    (capped at the source), which are sorted in arrival order and folded
-    onto the saved balance.
-    """
-    return movements.groupBy("warehouse_id").applyInPandasWithState(
-        _apply_ledger, LEDGER_STREAM_SCHEMA, "balance long", "append", GroupStateTimeout.NoTimeout)
+def movement_stream(factory_feed: DataFrame, order_feed: DataFrame | None = None) -> DataFrame:
+    """The feeds to stock movements, as they arrive; replayed records are still among them."""
+    receipts = stock.factory_movements(decode.decode_factory(factory_feed))
+    if order_feed is None:
+        return stock.usable(receipts)
+    return stock.stock_movements(receipts, stock.order_movements(decode.decode_orders(order_feed)))
 
 
 def windowed_violation_counts(readings: DataFrame, lateness: str = "10 minutes", width: str = "1 minute",

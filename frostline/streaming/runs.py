@@ -24,6 +24,7 @@ from frostline.session import scratch_path
 from frostline.sources.feeds import read_feed_stream, read_routes, table_path
 from frostline.sources.tables import with_event_date, write_table_stream
 from frostline.streaming import flows
+from frostline.streaming.ledger_table import LedgerTable
 
 JOB_COLUMNS = ["msg_partition", "msg_offset", "vehicle_id", "temperature", "humidity", "radiation", "speed",
                "latitude", "longitude", "timestamp", "ts", "violation_flag"]
@@ -161,37 +162,6 @@ def stream_order_confirmation(spark: SparkSession, data_dir: str, out: str | Non
 
 # ------------------------------------------------------------------ stock ledger
 
-def _upsert_current_stock(spark: SparkSession, rows: DataFrame, table: str, batch_id: int) -> None:
-    """Merge one batch of ledger changes into the keyed current-stock table.
-
-    Version ``v`` is built from the latest version below ``v``, so a
-    re-applied batch rewrites the same version with the same rows.
-    """
-    order = F.struct(*flows.ARRIVAL_ORDER)
-    latest = rows.groupBy("warehouse_id").agg(
-        F.max_by(F.struct("quantity", "msg_time", "ts"), order).alias("last"),
-        F.count(F.lit(1)).alias("n"))
-    prev = None
-    if _path_exists(spark, table):
-        versions = spark.read.parquet(table).filter(F.col("v") < batch_id)
-        top = versions.agg(F.max("v")).first()[0]
-        if top is not None:
-            prev = versions.filter(F.col("v") == top).drop("v")
-    if prev is None:
-        merged = latest.select("warehouse_id", F.col("last.quantity").alias("balance"),
-                               F.col("n").alias("movements"), F.col("last.msg_time").alias("last_msg_time"),
-                               F.col("last.ts").alias("last_ts"))
-    else:
-        j = prev.join(latest, "warehouse_id", "full")
-        merged = j.select("warehouse_id",
-                          F.coalesce(F.col("last.quantity"), F.col("balance")).alias("balance"),
-                          (F.coalesce(F.col("movements"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0)))
-                          .alias("movements"),
-                          F.coalesce(F.col("last.msg_time"), F.col("last_msg_time")).alias("last_msg_time"),
-                          F.coalesce(F.col("last.ts"), F.col("last_ts")).alias("last_ts"))
-    merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-
 def _latest_version(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """The newest version of a keyed table; empty (with ``schema``) before any batch wrote one."""
     versions = _read_landed(spark, table)
@@ -201,73 +171,62 @@ def _latest_version(spark: SparkSession, table: str, schema: str | None = None)
     return versions.filter(F.col("v") == top).drop("v")
 
 
-def _run_ledger(spark: SparkSession, data_dir: str, out: str, factory_source: str | None,
-                order_source: str | None, max_files: int | None, trigger: dict,
-                feeds: tuple | None = None, kafka: dict | None = None) -> None:
+def run_ledger(spark: SparkSession, data_dir: str, out: str, order: list[str] = flows.ARRIVAL_ORDER,
+               factory_source: str | None = None, order_source: str | None = None, max_files: int | None = None,
+               trigger: dict = AVAILABLE_NOW, feeds: tuple | None = None, kafka: dict | None = None,
+               receipts_only: bool = False, encode_changes=encode.encode_inventory_updates) -> LedgerTable:
+    """Keep the ledger table under ``out`` up to date from both feeds and publish each balance change.
+
+    A late movement corrects the rows after it, and each corrected balance is
+    published again. ``feeds`` may give live (factory, order) streams; ``kafka``
+    with an ``inventory_updates_topic`` publishes to Kafka (at least once, as
+    Kafka writes are). ``encode_changes`` turns changed rows into messages.
+    """
     if feeds is None:
-        feeds = (read_feed_stream(spark, factory_source or table_path(data_dir, "factory_feed"), max_files),
-                 read_feed_stream(spark, order_source or table_path(data_dir, "order_feed"), max_files))
-    balances = flows.ledger_stream(flows.movement_stream(*feeds))
+        feeds = [read_feed_stream(spark, factory_source or table_path(data_dir, "factory_feed"), max_files)]
+        if not receipts_only:
+            feeds.append(read_feed_stream(spark, order_source or table_path(data_dir, "order_feed"), max_files))
+    table = LedgerTable(spark, f"{out}/stock", order)
     topic = (kafka or {}).get("topics", {}).get("inventory_updates_topic")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out}/ledger/batch_id={batch_id}")
-        messages = encode.encode_inventory_updates(batch).select("key", "value")
+        changed = table.update(batch, batch_id)
+        if changed is None:
+            return
+        messages = encode_changes(changed).select("key", "value")
         if topic:
             messages.write.format("kafka").options(**kafka["options"]).option("topic", topic).save()
         else:
             messages.write.mode("overwrite").parquet(f"{out}/inventory_updates_topic/batch_id={batch_id}")
-        _upsert_current_stock(spark, batch, f"{out}/current_stock", batch_id)
-        batch.unpersist()
 
-    q = (balances.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoints/ledger")
-         .outputMode("append").trigger(**trigger).start())
-    await_all([q])
+    await_all([flows.movement_stream(*feeds).writeStream.foreachBatch(sink)
+               .option("checkpointLocation", f"{out}/_checkpoints/ledger").trigger(**trigger).start()])
+    return table
 
 
-def stream_stock_ledger(spark: SparkSession, data_dir: str, out: str | None = None,
-                        factory_source: str | None = None, order_source: str | None = None,
-                        max_files: int | None = None, trigger: dict = AVAILABLE_NOW,
-                        feeds: tuple | None = None, kafka: dict | None = None) -> DataFrame:
-    """Warehouse balances kept continuously from both feeds, in arrival order, with saved state.
+def stream_stock_ledger(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
+    """Warehouse balances kept continuously from both feeds, in arrival order, across restarts.
 
-    ``feeds`` may give live (factory, order) streams; ``kafka`` with an
-    ``inventory_updates_topic`` publishes each balance change to Kafka
-    (at least once, as Kafka writes are).
+    ``options`` are those of :func:`run_ledger`.
     """
-    out = out or scratch_path(spark, "stock_ledger_stream")
-    _run_ledger(spark, data_dir, out, factory_source, order_source, max_files, trigger, feeds, kafka)
-    return _batches(spark, f"{out}/ledger", flows.LEDGER_STREAM_SCHEMA).select(
-        "warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "msg_time", "ts", "delta",
-        "quantity", "skipped")
+    table = run_ledger(spark, data_dir, out or scratch_path(spark, "stock_ledger_stream"), **options)
+    return table.rows().select("warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "msg_time",
+                               "ts", "delta", "quantity", "skipped")
 
 
-def stream_running_receipts(spark: SparkSession, data_dir: str, out: str | None = None,
-                            factory_source: str | None = None, max_files: int | None = None,
-                            trigger: dict = AVAILABLE_NOW) -> DataFrame:
-    """Running units received per warehouse from the factory stream, kept in state across restarts.
+def stream_running_receipts(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
+    """Running units received per warehouse from the factory stream, kept across restarts.
 
-    Receipts never meet the zero-stock rule, so this is the ledger fold over
-    receipts alone.
+    Receipts never meet the zero-stock rule, so this is the ledger of receipts alone.
     """
-    out = out or scratch_path(spark, "running_receipts_stream")
-    factory = read_feed_stream(spark, factory_source or table_path(data_dir, "factory_feed"), max_files)
-    receipts = flows.receipt_stream(factory)
-    q = _start(flows.ledger_stream(receipts), f"{out}/running_receipts", f"{out}/_checkpoints/receipts", trigger)
-    await_all([q])
-    return spark.read.parquet(f"{out}/running_receipts").select(
-        "warehouse_id", "vaccine_id", "slot", "msg_partition", "msg_offset", "msg_time", "ts", "delta", "quantity")
+    table = run_ledger(spark, data_dir, out or scratch_path(spark, "running_receipts_stream"), receipts_only=True, **options)
+    return table.rows().select("warehouse_id", "vaccine_id", "slot", "msg_partition", "msg_offset", "msg_time", "ts",
+                               "delta", "quantity")
 
 
-def current_stock_upsert(spark: SparkSession, data_dir: str, out: str | None = None,
-                         factory_source: str | None = None, order_source: str | None = None,
-                         max_files: int | None = None, trigger: dict = AVAILABLE_NOW) -> DataFrame:
+def current_stock_upsert(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
     """The keyed current-stock table (one row per warehouse) after the stream."""
-    out = out or scratch_path(spark, "current_stock")
-    _run_ledger(spark, data_dir, out, factory_source, order_source, max_files, trigger)
-    return _latest_version(spark, f"{out}/current_stock", "warehouse_id int, balance bigint, movements bigint, "
-                           "last_msg_time timestamp, last_ts timestamp")
+    return run_ledger(spark, data_dir, out or scratch_path(spark, "current_stock"), **options).current()
 
 
 # ------------------------------------------------------------------ vehicle status

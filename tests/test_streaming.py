@@ -84,9 +84,11 @@ def _arrival_fold(movements: pd.DataFrame) -> dict:
 
 def test_stream_ledger_keeps_balances_across_restart(spark, data_root, scratch):
     data = f"{data_root}/sf0.01"
-    cuts = [pd.Timestamp("2026-03-06"), pd.Timestamp("2026-03-11")]
-    fac = split_feed(f"{data}/factory_feed.parquet", f"{scratch}/fac_all", 3, cuts)
-    ords = split_feed(f"{data}/order_feed.parquet", f"{scratch}/ord_all", 3, cuts)
+    # The feeds are cut at different times, so each batch brings movements older than those applied.
+    fac = split_feed(f"{data}/factory_feed.parquet", f"{scratch}/fac_all", 3,
+                     [pd.Timestamp("2026-03-06"), pd.Timestamp("2026-03-11")])
+    ords = split_feed(f"{data}/order_feed.parquet", f"{scratch}/ord_all", 3,
+                      [pd.Timestamp("2026-03-04"), pd.Timestamp("2026-03-13")])
     out = f"{scratch}/out"
     stage(fac, f"{scratch}/fac", 2)
     stage(ords, f"{scratch}/ord", 2)
@@ -102,7 +104,8 @@ def test_stream_ledger_keeps_balances_across_restart(spark, data_root, scratch):
     assert len(got) == len(expected)
     for r in got:
         assert (r.quantity, r.skipped) == expected[(r.kind, r.msg_partition, r.msg_offset, r.slot)]
-    current = runs._latest_version(spark, f"{out}/current_stock").collect()
+    current = runs.current_stock_upsert(spark, data, out=out, factory_source=f"{scratch}/fac",
+                                        order_source=f"{scratch}/ord", max_files=1).collect()
     last = {}
     for r in sorted(got, key=lambda r: (r.msg_time, r.kind, r.msg_partition, r.msg_offset, r.slot)):
         last[r.warehouse_id] = r
