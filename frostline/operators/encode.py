@@ -42,3 +42,9 @@ def encode_rows(df: DataFrame, columns: list[str], key: str | None = None) -> Da
     """Any rows as (key, value) JSON messages over ``columns``; key optional."""
     k = F.col(key).cast("string").cast("binary") if key else F.lit(None).cast("binary")
     return df.select(k.alias("key"), F.to_json(F.struct(*columns)).alias("value"))
+
+
+def encode_predictions(scored: DataFrame) -> DataFrame:
+    """Scored ledger rows as the unkeyed inventory-predictions message."""
+    return encode_rows(scored.withColumnsRenamed({"anomaly_score": "Anomaly_Score", "predicted_demand": "Predicted_Demand"}),
+                       ["warehouse_id", "vaccine_id", "quantity", "timestamp", "Anomaly_Score", "Predicted_Demand"])

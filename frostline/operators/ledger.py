@@ -41,6 +41,7 @@ from frostline.operators.scan import running_scan
 from frostline.session import materialize
 
 LEDGER_ORDER = ["ts", "kind", "msg_partition", "msg_offset", "slot"]
+ARRIVAL_ORDER = ["msg_time", "kind", "msg_partition", "msg_offset", "slot"]
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -141,4 +142,4 @@ def ledger(movements: DataFrame, target_rows: int = 1_000_000, small_chain: int
             .drop("_last", "P", "_chunk"))
 
 
-__all__ = ["ledger", "LEDGER_ORDER", "RECEIPT", "ORDER"]
+__all__ = ["ledger", "LEDGER_ORDER", "ARRIVAL_ORDER", "RECEIPT", "ORDER"]

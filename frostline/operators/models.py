@@ -137,6 +137,30 @@ def score_deliveries(scaled: DataFrame, model: ReconstructionModel, col: str = "
     return scaled.withColumn(out, reconstruction_error(model, col))
 
 
+def mean_of_features(rows: np.ndarray) -> np.ndarray:
+    """A stand-in for a trained model: every feature is reconstructed as the row's mean."""
+    return np.repeat(rows.mean(axis=1, keepdims=True), rows.shape[1], axis=1)
+
+
+def score_deliveries_with(scaled: DataFrame, model, col: str = "scaled", out: str = "delivery_anomaly") -> DataFrame:
+    """Delivery anomaly score from a caller's trained model, on tables and streams alike.
+
+    ``model`` takes an array of many rows of features and returns as many rows
+    of reconstructed ones. Rows without features have a null score and never
+    reach it.
+    """
+
+    @F.pandas_udf("double")
+    def error(features: pd.Series) -> pd.Series:
+        scores, known = pd.Series(np.nan, features.index), features.notna()
+        if known.any():
+            rows = np.stack(features[known].to_numpy()).astype(float)
+            scores[known] = np.abs(np.asarray(model(rows)) - rows).mean(axis=1)
+        return scores
+
+    return scaled.withColumn(out, F.when(F.col(col).isNotNull(), error(F.col(col))))
+
+
 # ---------------------------------------------------------------- inventory anomaly
 
 @dataclass(frozen=True)

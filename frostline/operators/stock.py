@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from frostline.functions.events import utc_day
 from frostline.functions.schemas import MOVEMENT_COLUMNS, ORDER, RECEIPT
-from frostline.operators.ledger import LEDGER_ORDER, ledger
+from frostline.operators.ledger import ARRIVAL_ORDER, LEDGER_ORDER, ledger
 from frostline.operators.scan import running_scan
+from frostline.operators.sensors import trailing
 
 _EXTRA = ["timestamp", "msg_time"]
 
@@ -108,7 +109,7 @@ def final_stock_balances(ledger_rows: DataFrame) -> DataFrame:
 def inventory_levels(ledger_rows: DataFrame, as_of: dt.datetime,
                      lookback: dt.timedelta = dt.timedelta(seconds=20)) -> DataFrame:
     """The inventory panel: highest balance per warehouse among recent rows."""
-    return (ledger_rows.filter(F.col("ts") >= F.lit(as_of - lookback))
+    return (trailing(ledger_rows, lookback, as_of)
             .groupBy("warehouse_id").agg(F.max("quantity").alias("quantity")))
 
 
@@ -193,6 +194,30 @@ def stock_position(ledger_rows: DataFrame, period: str = "1 hour") -> DataFrame:
                     F.last("_close", ignorenulls=True).over(upto).cast("bigint").alias("closing")))
 
 
+def reconcile_live_stock(movements: DataFrame) -> DataFrame:
+    """Closing balances per warehouse and day as kept live, in arrival order, against the event-order ledger.
+
+    A movement is late for the days from its event to the one before its
+    arrival. Both ends are marked, so a running sum over the per-day table
+    counts the late ones without a row for each day in between.
+    """
+    closing = daily_stock_position(ledger(movements)).select("warehouse_id", "day", F.col("closing").alias("ledger_closing"))
+    live = (ledger(movements, order=ARRIVAL_ORDER).groupBy("warehouse_id", utc_day(F.col("msg_time")).alias("day"))
+            .agg(F.max_by("quantity", F.struct(*ARRIVAL_ORDER)).alias("live")))
+    ends = F.array(*[F.struct(utc_day(F.col(c)).alias("day"), F.lit(sign).alias("late"), (sign * F.col("delta")).alias("units"))
+                     for c, sign in (("ts", 1), ("msg_time", -1))])
+    late = (movements.filter(utc_day(F.col("ts")) < utc_day(F.col("msg_time"))).select("warehouse_id", F.inline(ends))
+            .groupBy("warehouse_id", "day").agg(F.sum("late").alias("late"), F.sum("units").alias("units")))
+    upto = Window.partitionBy("warehouse_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = lambda c: F.coalesce(c.over(upto), F.lit(0)).cast("bigint")
+    every = closing.join(live, ["warehouse_id", "day"], "full").join(late, ["warehouse_id", "day"], "full")
+    return (every.select("warehouse_id", "day", "ledger_closing", so_far(F.last("live", ignorenulls=True)).alias("live_closing"),
+                         so_far(F.sum("late")).alias("late_movements"), so_far(F.sum("units")).alias("late_units"))
+            .filter("ledger_closing is not null")
+            .select("warehouse_id", "day", "ledger_closing", "live_closing",
+                    (F.col("live_closing") - F.col("ledger_closing")).alias("difference"), "late_movements", "late_units"))
+
+
 def factory_output_daily(updates: DataFrame) -> DataFrame:
     """Lines, units and distinct batches per factory, vaccine and UTC day."""
     def line(n: int):

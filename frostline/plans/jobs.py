@@ -1,61 +1,31 @@
-"""Batch jobs that publish messages and land dashboard tables.
+"""Jobs that publish messages and land dashboard tables.
 
-Each job writes under an output folder (by default a fresh folder in the
-shared checkpoint location) and returns the rows it produced, read back from
-what it landed. Tables are append-only; each append is recorded under the
-identity of its input files, so re-running a job over the same inputs adds
-nothing.
+Each job works under an output folder (by default a fresh one in the shared
+checkpoint location) and returns the rows of the tables it keeps there. Run
+again on the same folder, it takes in what has landed since and neither loses
+nor repeats rows.
 """
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.operators import encode
-from frostline.plans import inputs, queries
+from frostline.functions.events import parse_event_time
+from frostline.operators import encode, orders, sensors, stock
+from frostline.operators.ledger import LEDGER_ORDER
+from frostline.plans import queries
 from frostline.session import scratch_path
-from frostline.sources.feeds import table_path
-from frostline.sources.tables import read_table, with_event_date
+from frostline.sources.tables import read_table
+from frostline.sources.versions import DayVersions
 from frostline.streaming import runs
+from frostline.streaming.ledger_table import LedgerTable
 
-
-def _input_key(spark: SparkSession, data_dir: str, tables) -> str:
-    """Identify a run by the source files it reads: their paths, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    files = sorted(f for t in tables for f in spark.read.parquet(table_path(data_dir, t)).inputFiles())
-    parts = []
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
-
-
-def _land(df: DataFrame, path: str, key: str) -> None:
-    """Append rows to an event-date table exactly once per set of input files.
-
-    Spark commits an append atomically (a failed write leaves no files), and
-    a marker named for the inputs is written after the commit; a rerun over
-    the same inputs finds the marker and appends nothing, so the table is
-    append-only and a restart neither loses nor repeats rows.
-    """
-    marker = f"{path}/_landed/{key}"
-    if runs._path_exists(df.sparkSession, marker):
-        return
-    with_event_date(df).write.mode("append").partitionBy("event_date").parquet(path)
-    df.sparkSession.createDataFrame([(marker,)], "marker string").write.mode("overwrite").parquet(marker)
-
-
-LEDGER_SOURCES = ("factory_feed", "order_feed")
-
-
-def _publish(messages: DataFrame, path: str) -> None:
-    # Offline stand-in for the topic: the (key, value) messages as a table.
-    messages.select("key", "value").write.mode("overwrite").parquet(path)
+PREDICTION_SCHEMA = ("warehouse_id int, vaccine_id int, kind int, slot int, msg_partition int, msg_offset bigint, "
+                     "ts timestamp, timestamp string, quantity bigint, anomaly_score double, predicted_demand double")
 
 
 def sensor_violation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,57 +38,99 @@ def order_confirmation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.stream_order_confirmation(spark, data_dir)
 
 
-def stock_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock ledger over both feeds: published as inventory updates and landed by event date."""
-    out = scratch_path(spark, "stock_ledger_job")
-    rows = inputs.ledger_rows(spark, data_dir).select(*queries.LEDGER_COLUMNS)
-    _land(rows, f"{out}/inventory_updates", _input_key(spark, data_dir, LEDGER_SOURCES))
-    _publish(encode.encode_inventory_updates(read_table(spark, f"{out}/inventory_updates")),
-             f"{out}/inventory_updates_topic")
-    return read_table(spark, f"{out}/inventory_updates").select(*queries.LEDGER_COLUMNS)
-
-
-def inventory_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the landed ledger for anomalies and attach demand forecasts; publish and land them."""
-    out = scratch_path(spark, "inventory_prediction_job")
-    key = _input_key(spark, data_dir, LEDGER_SOURCES)
-    _land(inputs.ledger_rows(spark, data_dir).select(*queries.LEDGER_COLUMNS), f"{out}/inventory_updates", key)
-    ledger_table = read_table(spark, f"{out}/inventory_updates").drop("event_date")
-    preds = queries.inventory_predictions(ledger_table)
-    cols = ["warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "ts", "quantity",
-            "anomaly_score", "predicted_demand"]
-    _land(preds.select(*cols, "timestamp"), f"{out}/inventory_predictions", key)
-    landed = read_table(spark, f"{out}/inventory_predictions")
-    _publish(encode.encode_rows(landed.withColumnRenamed("anomaly_score", "Anomaly_Score")
-                                .withColumnRenamed("predicted_demand", "Predicted_Demand"),
-                                ["warehouse_id", "vaccine_id", "quantity", "timestamp", "Anomaly_Score",
-                                 "Predicted_Demand"]), f"{out}/inventory_predictions_topic")
-    return landed.select(*cols)
-
-
-def dashboard_tables_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Land the four derived streams as event-date tables and count rows per table and date.
-
-    Counts are read back from the landed tables; a date range passed to
-    ``read_table`` prunes partitions for dashboard reads.
+def stock_ledger_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The stock ledger over both feeds: balances kept across runs, each change published."""
+    out = out or scratch_path(spark, "stock_ledger_job")
+    return runs.run_ledger(spark, data_dir, out, order=LEDGER_ORDER).rows().select(*queries.LEDGER_COLUMNS)
+
+
+def inventory_prediction_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Score the ledger table of the stock ledger job for anomalies and next-day demand; publish and land the scores.
+
+    The models are fitted on the whole ledger, so every change of it gives all rows new scores.
     """
+    out = out or scratch_path(spark, "inventory_prediction_job")
+    stock_ledger_job(spark, data_dir, out)
+    table, scores = LedgerTable(spark, f"{out}/stock", LEDGER_ORDER), DayVersions(spark, f"{out}/scores")
+    version = table.days.newest()
+    if version != scores.newest():
+        scored = queries.inventory_predictions(table.rows())
+        columns = [c.split()[0] for c in PREDICTION_SCHEMA.split(", ")]
+        scores.write(scored.select(*columns, "event_date"), "predictions", version)
+        scores.commit(version, dt.date.min)
+        encode.encode_predictions(scores.read("predictions", PREDICTION_SCHEMA)).write.mode("overwrite").parquet(
+            f"{out}/inventory_predictions_topic/version={version}")
+    return scores.read("predictions", PREDICTION_SCHEMA).drop("timestamp", "event_date")
+
+
+def land_dashboard_tables(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Bring the four dashboard tables under ``out`` up to date with the landed feeds."""
+    runs.stream_sensor_flags(spark, data_dir, out)
+    runs.stream_order_confirmation(spark, data_dir, out)
+    inventory_prediction_job(spark, data_dir, out)
+
+
+def dashboard_tables(spark: SparkSession, out: str, start: dt.date | None = None, end: dt.date | None = None) -> dict[str, DataFrame]:
+    """The landed tables by name, with ``event_date``; a range of dates reads only its folders."""
+    return {
+        "flagged_readings": read_table(spark, f"{out}/flagged_readings", start, end),
+        "confirmed_orders": read_table(spark, f"{out}/confirmed_orders", start, end),
+        "inventory_updates": LedgerTable(spark, f"{out}/stock", LEDGER_ORDER).rows(start, end),
+        "inventory_predictions": DayVersions(spark, f"{out}/scores").read("predictions", PREDICTION_SCHEMA, start, end),
+    }
+
+
+def dashboard_tables_job(spark: SparkSession, data_dir: str, out: str | None = None, start: dt.date | None = None,
+                         end: dt.date | None = None) -> DataFrame:
+    """Land the four derived streams as event-date tables and count rows per table and date."""
     out = out or scratch_path(spark, "dashboard_tables")
-    key = _input_key(spark, data_dir, ("sensor_feed", "order_feed", "factory_feed", "routes"))
-    ledger_rows = inputs.ledger_rows(spark, data_dir).select(*queries.LEDGER_COLUMNS)
-    tables = {
-        "flagged_readings": queries.sensor_violation_rows(spark, data_dir),
-        "confirmed_orders": queries.order_confirmation_rows(spark, data_dir),
-        "inventory_updates": ledger_rows,
-        "inventory_predictions": queries.inventory_predictions(ledger_rows),
+    land_dashboard_tables(spark, data_dir, out)
+    counts = [rows.groupBy("event_date").agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "event_date", "rows")
+              for name, rows in dashboard_tables(spark, out, start, end).items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+PANEL_COLUMNS = {"id": "string", "msg_partition": "int", "msg_offset": "bigint", "ts": "timestamp", "temperature": "double",
+                 "humidity": "double", "radiation": "double", "violation_status": "string", "value": "double",
+                 "predicted_demand": "double"}
+
+
+def _latest(table: DataFrame) -> dt.datetime:
+    """The latest event time, read from the newest date's folder only."""
+    day = table.agg(F.max("event_date")).first()[0]
+    return sensors.latest_time(table.filter(F.col("event_date") == F.lit(day)))
+
+
+def dashboard_panels(tables: dict[str, DataFrame], as_of: dt.datetime | None = None, threshold: float = 0.5) -> DataFrame:
+    """All eight panels from the landed tables; panels with a look-back read only the dates it reaches."""
+    flagged, confirmed, ledger_rows, scores = tables.values()
+    estimated = orders.estimate_delivery(
+        confirmed.drop("estimated_delivery").withColumn("expected_ts", parse_event_time(F.col("expected_delivery"))))
+    now = lambda table: as_of or _latest(table)
+    status = sensors.violation_status(sensors.trailing(flagged, dt.timedelta(seconds=7), now(flagged)))
+    single = lambda df: df.select(F.col(df.columns[0]).alias("value"))
+    panels = {
+        "vehicle_status": status.withColumn("id", F.col("vehicle_id")),
+        "inventory_levels": stock.inventory_levels(ledger_rows, now(ledger_rows)).toDF("id", "value"),
+        "units_by_vaccine": orders.units_by_vaccine(confirmed).select(F.col("vaccine_id").alias("id"), F.col("units").alias("value")),
+        "predicted_demand": sensors.trailing(scores, dt.timedelta(seconds=5), now(scores)).groupBy(
+            F.col("vaccine_id").alias("id")).agg(F.max("predicted_demand").alias("predicted_demand")),
+        "total_orders": single(orders.total_orders(confirmed)),
+        "delayed_orders": single(orders.delayed_orders(estimated)),
+        "ongoing_orders": single(orders.ongoing_orders(estimated, now(confirmed))),
+        "inventory_anomalies": scores.agg(F.count_if(F.col("anomaly_score") >= threshold).alias("value")),
     }
-    counts = None
-    for name, rows in tables.items():
-        _land(rows, f"{out}/{name}", key)
-        landed = read_table(spark, f"{out}/{name}")
-        c = landed.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows")) \
-            .select(F.lit(name).alias("table_name"), "event_date", "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    shaped = [df.select(F.lit(name).alias("panel"), *[
+        (F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in PANEL_COLUMNS.items()])
+        for name, df in panels.items()]
+    return reduce(DataFrame.unionByName, shaped)
+
+
+def dashboard_refresh_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
+    """Land what is new, then refresh all dashboard panels from the landed tables alone."""
+    out = out or scratch_path(spark, "dashboard_tables")
+    land_dashboard_tables(spark, data_dir, out)
+    return dashboard_panels(dashboard_tables(spark, out), as_of)
 
 
 def feed_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,17 @@ the way the streaming jobs do, over whole tables.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frostline.operators import dedupe, encode, lag, models, orders, quarantine, sensors, stock
+from frostline.operators import completeness, dedupe, encode, lag, models, orders, quarantine, sensors, stock
 from frostline.operators.decode import FACTORY_COLUMNS, ORDER_COLUMNS, SENSOR_COLUMNS, decode_factory, \
     decode_orders, decode_sensor
 from frostline.plans import inputs
+from frostline.session import materialize, scratch_path
 from frostline.sources.feeds import FEED_SCHEMA, distinct_records, read_feed, table_path
 
 JOB_COLUMNS = ["msg_partition", "msg_offset", "vehicle_id", "temperature", "humidity", "radiation", "speed",
@@ -49,17 +52,21 @@ def decode_factory_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor records that cannot serve as a reading, with the first failing reason and raw value."""
-    return quarantine.sensor_quarantine(inputs.sensor_readings(spark, data_dir, keep_value=True))
+    feed = read_feed(spark, table_path(data_dir, "sensor_feed"))
+    # Replayed copies fail alike, so only the failing records reach the shuffle.
+    return distinct_records(quarantine.sensor_quarantine(decode_sensor(feed, keep_value=True)))
 
 
 def order_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records that cannot be confirmed or moved in stock, with the first failing reason."""
-    return quarantine.order_quarantine(inputs.routed_orders(spark, data_dir, keep_value=True))
+    decoded = decode_orders(read_feed(spark, table_path(data_dir, "order_feed")), keep_value=True)
+    return distinct_records(quarantine.order_quarantine(orders.attach_routes(decoded, inputs.routes(spark, data_dir))))
 
 
 def factory_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factory records with a line that cannot enter the ledger, with the first failing reason."""
-    return quarantine.factory_quarantine(inputs.factory_updates(spark, data_dir, keep_value=True))
+    feed = read_feed(spark, table_path(data_dir, "factory_feed"))
+    return distinct_records(quarantine.factory_quarantine(decode_factory(feed, keep_value=True)))
 
 
 def sensor_replay_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +93,18 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def topic_completeness_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Landed, distinct and missing records per feed and partition; the gaps are written to ``out``, one folder per feed."""
+    out = out or scratch_path(spark, "missing_offsets")
+    found = []
+    for name in ("sensor", "order", "factory"):
+        feed = spark.read.parquet(table_path(data_dir, f"{name}_feed")).select("msg_partition", "msg_offset")
+        steps = materialize(completeness.offset_steps(feed))
+        completeness.offset_gaps(steps).write.parquet(f"{out}/feed={name}")
+        found.append(completeness.completeness(steps).select(F.lit(name).alias("feed"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 # ------------------------------------------------------------------ sensors
 
 def sensor_violation_rows(spark: SparkSession, data_dir: str,
@@ -239,7 +258,8 @@ def order_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ delivery models
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.delivery_features(inputs.routed_orders(spark, data_dir))
+    # Read once to fit the scaler, once for the model and once to score.
+    return materialize(orders.delivery_features(inputs.routed_orders(spark, data_dir)))
 
 
 def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +286,7 @@ def delivery_anomaly_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_anomaly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed, estimated orders with scaled features and the default delivery anomaly score."""
-    est = orders.estimate_delivery(orders.delivery_features(inputs.routed_orders(spark, data_dir)))
+    est = orders.estimate_delivery(_features(spark, data_dir))
     scaled = models.minmax_scale(est, models.fit_minmax(est))
     return models.score_deliveries(scaled, models.fit_reconstruction(scaled))
 
@@ -276,6 +296,11 @@ def delivery_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_anomaly_rows(spark, data_dir).select("msg_partition", "msg_offset", "delivery_anomaly")
 
 
+def delivery_scores_with_caller_model(spark: SparkSession, data_dir: str, model=models.mean_of_features) -> DataFrame:
+    """Each order's delivery anomaly score from a trained model that the caller supplies."""
+    return models.score_deliveries_with(_scaled(spark, data_dir), model).select("msg_partition", "msg_offset", "delivery_anomaly")
+
+
 def order_confirmation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct order confirmed with its estimate and delivery anomaly score."""
     return delivery_anomaly_rows(spark, data_dir).select(*CONFIRMED_COLUMNS)
@@ -367,6 +392,11 @@ def hourly_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_position(inputs.ledger_rows(spark, data_dir), "1 hour")
 
 
+def stock_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances kept live against the event-order ledger at each day's end, with the late movements between them."""
+    return stock.reconcile_live_stock(materialize(inputs.movements(spark, data_dir)))
+
+
 def factory_output_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and distinct batches per factory, vaccine and day."""
     return stock.factory_output_daily(inputs.factory_updates(spark, data_dir))
@@ -407,27 +437,44 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.forecast_demand(demand_windows(spark, data_dir))
 
 
-def inventory_predictions(ledger_rows: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class InventoryModels:
+    """Models fitted on a ledger, and each warehouse's demand window by the day it is used on."""
+    balance: models.BalanceModel
+    forecaster: models.RidgeModel | None
+    windows: DataFrame
+
+
+def fit_inventory_models(ledger_rows: DataFrame) -> InventoryModels:
+    """Fit the anomaly and forecast models once over a whole ledger."""
+    windows = materialize(models.demand_windows(stock.daily_stock_position(ledger_rows)))
+    return InventoryModels(models.fit_balance_model(ledger_rows), models.fit_forecaster(windows), windows.select(
+        "warehouse_id", F.date_add("day", 1).alias("_day"), F.col("window").alias("_w")))
+
+
+def predict_inventory(ledger_rows: DataFrame, fitted: InventoryModels) -> DataFrame:
     """Ledger rows with the inventory anomaly score and next-day demand forecast.
 
-    Models are fitted once over the whole ledger. The forecast input of a row
-    on day D is its warehouse's window ending on D-1, with that last day's
-    stock replaced by the row's balance and its delivery time by balance / 15.
-    Windows are one row per warehouse and day, joined by (warehouse, day).
+    The forecast input of a row on day D is its warehouse's window ending on
+    D-1, with that last day's stock replaced by the row's balance and its
+    delivery time by balance / 15. Windows are one row per warehouse and day,
+    joined by (warehouse, day).
     """
-    scored = models.score_inventory(ledger_rows, models.fit_balance_model(ledger_rows))
-    windows = models.demand_windows(stock.daily_stock_position(ledger_rows))
-    forecaster = models.fit_forecaster(windows)
-    prior = windows.select("warehouse_id", F.date_add("day", 1).alias("_day"), F.col("window").alias("_w"))
+    scored = models.score_inventory(ledger_rows, fitted.balance)
     q = F.col("quantity").cast("double")
     size = models.WINDOW_DAYS * 4
     live = F.concat(F.slice("_w", 1, size - 4),
                     F.array(F.col("_w")[size - 4], q, q / F.lit(15.0), F.col("_w")[size - 1]))
-    joined = scored.withColumn("_day", F.to_date("ts")).join(prior, ["warehouse_id", "_day"], "left")
-    pred = F.when(F.col("_w").isNotNull(), models.linear_forecast(forecaster, live))
+    joined = scored.withColumn("_day", F.to_date("ts")).join(fitted.windows, ["warehouse_id", "_day"], "left")
+    pred = F.when(F.col("_w").isNotNull(), models.linear_forecast(fitted.forecaster, live))
     return joined.withColumn("predicted_demand", pred).drop("_day", "_w")
 
 
+def inventory_predictions(ledger_rows: DataFrame) -> DataFrame:
+    """Ledger rows scored with models fitted on the same ledger."""
+    return predict_inventory(ledger_rows, fit_inventory_models(ledger_rows))
+
+
 def inventory_prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows with anomaly score and next-day demand forecast."""
     return inventory_predictions(inputs.ledger_rows(spark, data_dir)).select(

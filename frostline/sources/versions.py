@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def date(day: dt.date):
+    """A date literal, also for years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 class DayVersions:
     """The tables under ``root`` that share one line of commits, written by one job at a time."""
 
@@ -84,5 +89,5 @@ class DayVersions:
                 .option("basePath", f"{self.root}/{name}")
                 .parquet(*[f"{self.root}/{name}/version={v}" for v in dict.fromkeys(v for v, _, _ in held)]))
         day = F.col("event_date")
-        live = [(F.col("version") == v) & (day >= F.lit(a)) & (day <= F.lit(b)) for v, a, b in held]
+        live = [(F.col("version") == v) & (day >= date(a)) & (day <= date(b)) for v, a, b in held]
         return rows.filter(reduce(lambda x, y: x | y, live)).drop("version")

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from frostline.operators import decode, models, orders, sensors, stock
 
-ARRIVAL_ORDER = ["msg_time", "kind", "msg_partition", "msg_offset", "slot"]
-
 
 def drop_replays(feed: DataFrame) -> DataFrame:
     """One row per broker record on a stream, however late it arrives."""

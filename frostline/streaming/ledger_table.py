@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from frostline.functions.events import utc_day
 from frostline.operators.ledger import ledger
 from frostline.session import materialize
-from frostline.sources.versions import DayVersions
+from frostline.sources.versions import DayVersions, date
 
 MOVEMENT_KEY = ["kind", "msg_partition", "msg_offset", "slot"]
 LEDGER_SCHEMA = ("warehouse_id int, vaccine_id int, kind int, slot int, msg_partition int, msg_offset bigint, "
@@ -53,7 +53,7 @@ class LedgerTable:
         written = self.days.read("ledger", LEDGER_SCHEMA, below=version + 1)
         first = next(a for v, a, _ in self.days.ranges(version + 1) if v == version)
         same = [*MOVEMENT_KEY, "quantity", "skipped"]
-        return written.filter(F.col("event_date") >= F.lit(first)).join(
+        return written.filter(F.col("event_date") >= date(first)).join(
             self.rows(first, below=version).select(*same), same, "left_anti")
 
     def _write(self, movements: DataFrame, version: int):
@@ -70,7 +70,7 @@ class LedgerTable:
             if first is None:
                 return None
         closings = self.days.read("closings", CLOSING_SCHEMA, below=version)
-        opening = closings.filter(F.col("event_date") < F.lit(first)).groupBy("warehouse_id").agg(
+        opening = closings.filter(F.col("event_date") < date(first)).groupBy("warehouse_id").agg(
             F.max_by("balance", "event_date").alias("balance"))
         every = self.rows(first, below=version).select(*new.columns).unionByName(new)
         columns = [c.split()[0] for c in LEDGER_SCHEMA.split(", ")]

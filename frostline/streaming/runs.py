@@ -19,17 +19,15 @@ from pyspark.errors import AnalysisException
 from frostline.operators import encode, models, orders, quarantine, sensors
 from frostline.operators.decode import FACTORY_COLUMNS, ORDER_COLUMNS, SENSOR_COLUMNS, decode_factory, \
     decode_orders, decode_sensor
+from frostline.operators.ledger import ARRIVAL_ORDER
 from frostline.plans import inputs
+from frostline.plans.queries import CONFIRMED_COLUMNS, JOB_COLUMNS, fit_inventory_models, predict_inventory
 from frostline.session import scratch_path
 from frostline.sources.feeds import read_feed_stream, read_routes, table_path
 from frostline.sources.tables import with_event_date, write_table_stream
 from frostline.streaming import flows
 from frostline.streaming.ledger_table import LedgerTable
 
-JOB_COLUMNS = ["msg_partition", "msg_offset", "vehicle_id", "temperature", "humidity", "radiation", "speed",
-               "latitude", "longitude", "timestamp", "ts", "violation_flag"]
-CONFIRMED_COLUMNS = ["msg_partition", "msg_offset", "hospital_id", "vaccine_id", "quantity", "timestamp",
-                     "expected_delivery", "ts", "transit_hours", "estimated_delivery", "delivery_anomaly"]
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -171,15 +169,16 @@ def _latest_version(spark: SparkSession, table: str, schema: str | None = None)
     return versions.filter(F.col("v") == top).drop("v")
 
 
-def run_ledger(spark: SparkSession, data_dir: str, out: str, order: list[str] = flows.ARRIVAL_ORDER,
+def run_ledger(spark: SparkSession, data_dir: str, out: str, order: list[str] = ARRIVAL_ORDER,
                factory_source: str | None = None, order_source: str | None = None, max_files: int | None = None,
                trigger: dict = AVAILABLE_NOW, feeds: tuple | None = None, kafka: dict | None = None,
-               receipts_only: bool = False, encode_changes=encode.encode_inventory_updates) -> LedgerTable:
+               receipts_only: bool = False, topic_name: str = "inventory_updates_topic",
+               encode_changes=encode.encode_inventory_updates) -> LedgerTable:
     """Keep the ledger table under ``out`` up to date from both feeds and publish each balance change.
 
     A late movement corrects the rows after it, and each corrected balance is
     published again. ``feeds`` may give live (factory, order) streams; ``kafka``
-    with an ``inventory_updates_topic`` publishes to Kafka (at least once, as
+    that names a topic for ``topic_name`` publishes to Kafka (at least once, as
     Kafka writes are). ``encode_changes`` turns changed rows into messages.
     """
     if feeds is None:
@@ -187,7 +186,7 @@ def run_ledger(spark: SparkSession, data_dir: str, out: str, order: list[str] =
         if not receipts_only:
             feeds.append(read_feed_stream(spark, order_source or table_path(data_dir, "order_feed"), max_files))
     table = LedgerTable(spark, f"{out}/stock", order)
-    topic = (kafka or {}).get("topics", {}).get("inventory_updates_topic")
+    topic = (kafka or {}).get("topics", {}).get(topic_name)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = table.update(batch, batch_id)
@@ -197,7 +196,7 @@ def run_ledger(spark: SparkSession, data_dir: str, out: str, order: list[str] =
         if topic:
             messages.write.format("kafka").options(**kafka["options"]).option("topic", topic).save()
         else:
-            messages.write.mode("overwrite").parquet(f"{out}/inventory_updates_topic/batch_id={batch_id}")
+            messages.write.mode("overwrite").parquet(f"{out}/{topic_name}/batch_id={batch_id}")
 
     await_all([flows.movement_stream(*feeds).writeStream.foreachBatch(sink)
                .option("checkpointLocation", f"{out}/_checkpoints/ledger").trigger(**trigger).start()])
@@ -224,6 +223,22 @@ def stream_running_receipts(spark: SparkSession, data_dir: str, out: str | None
                                "delta", "quantity")
 
 
+def stream_inventory_predictions(spark: SparkSession, data_dir: str, out: str | None = None, history: DataFrame | None = None,
+                                 **options) -> DataFrame:
+    """Score every stock change for anomaly and next-day demand as it arrives.
+
+    The models are fitted beforehand on ``history``, a ledger (by default that
+    of the landed feeds), and each changed balance is published with its scores.
+    """
+    fitted = fit_inventory_models(history if history is not None else inputs.ledger_rows(spark, data_dir))
+    table = run_ledger(spark, data_dir, out or scratch_path(spark, "inventory_predictions_stream"),
+                       topic_name="inventory_predictions_topic",
+                       encode_changes=lambda rows: encode.encode_predictions(predict_inventory(rows, fitted)), **options)
+    return predict_inventory(table.rows(), fitted).select(
+        "warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "msg_time", "ts", "quantity",
+        "anomaly_score", "predicted_demand")
+
+
 def current_stock_upsert(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
     """The keyed current-stock table (one row per warehouse) after the stream."""
     return run_ledger(spark, data_dir, out or scratch_path(spark, "current_stock"), **options).current()

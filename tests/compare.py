@@ -107,3 +107,8 @@ def assert_same_rows(spark_df, expected, ordered: bool = False, columns=None) ->
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def rows_of(df, cols) -> list[tuple]:
+    """A DataFrame's rows over some columns, sorted with nulls first."""
+    return sorted((tuple(r[c] for c in cols) for r in df.select(*cols).collect()), key=lambda t: [(v is not None, v) for v in t])

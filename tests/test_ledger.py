@@ -6,12 +6,10 @@ import datetime as dt
 import random
 
 import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from frostline.operators.ledger import ledger
-from frostline.operators.scan import running_scan
+from frostline.operators.scan import add_chunks, running_scan
 
 T0 = dt.datetime(2026, 3, 2)
 SCHEMA = "warehouse_id int, vaccine_id int, kind int, slot int, delta bigint, ts timestamp, msg_partition int, msg_offset bigint"
@@ -96,23 +94,19 @@ def test_running_scan_matches_cumsum(spark):
             assert by_o[d[2]].m == run_max[i]
 
 
-def _fold(deltas, kinds, start):
-    b, out, skipped = start, [], []
-    for d, k in zip(deltas, kinds):
-        s = k and b == 0
-        if not s:
-            b += d
-        out.append(b)
-        skipped.append(s)
-    return out, skipped
-
-
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.integers(-30, 30), st.booleans()), max_size=60), st.integers(-20, 20))
-def test_fold_balances_matches_loop(moves, start):
-    deltas = [m[0] for m in moves]
-    kinds = [m[1] for m in moves]
-    bal, skipped = fold_balances(np.array(deltas, dtype=np.int64), np.array(kinds, dtype=bool), start)
-    exp_bal, exp_skip = _fold(deltas, kinds, start)
-    assert list(bal) == exp_bal
-    assert list(skipped) == exp_skip
+def test_opening_balance_continues_a_ledger(spark):
+    rows = _random_rows(5, n=200)
+    cut = sorted(r[4] for r in rows)[100]
+    whole = {(r.kind, r.msg_partition, r.msg_offset, r.slot): (r.quantity, r.skipped) for r in ledger(_frame(spark, rows)).collect()}
+    early = ledger(_frame(spark, [r for r in rows if r[4] < cut]))
+    opening = early.groupBy("warehouse_id").agg(F.max_by("quantity", "seq").alias("balance"))
+    late = ledger(_frame(spark, [r for r in rows if r[4] >= cut]), opening=opening).collect()
+    assert late
+    assert all((r.quantity, r.skipped) == whole[r.kind, r.msg_partition, r.msg_offset, r.slot] for r in late)
+
+
+def test_stray_times_leave_chunks_near_their_size(spark):
+    rows = spark.range(20_000).select(F.lit(1).alias("k"), F.timestamp_seconds(F.col("id") + 1_700_000_000).alias("ts"))
+    stray = spark.sql("select 1 as k, timestamp'2999-01-01' as ts union all select 1, timestamp'1970-01-01'")
+    chunks = add_chunks(rows.unionAll(stray), ["k"], "ts", target_rows=500).groupBy("_chunk").count()
+    assert chunks.agg(F.max("count")).first()[0] <= 1000

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from frostline.plans import inputs, queries
 from frostline.streaming import runs
+from tests.compare import rows_of
 
 
 def split_feed(src: str, folder: str, parts: int, cuts=None) -> list[str]:
@@ -49,10 +50,6 @@ def stage(paths, folder, upto):
             shutil.copy2(p, target)
 
 
-def rows_of(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
-
-
 def test_sensor_flags_survive_restart(spark, data_root, scratch):
     data = f"{data_root}/odd"
     files = split_feed(f"{data}/sensor_feed.parquet", f"{scratch}/all", 4)
