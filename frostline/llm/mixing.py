@@ -94,8 +94,10 @@ def _cuts(sized: DataFrame, rest: dict[str, int], rows: int, fillers: int = 8) -
     before = Window.partitionBy("pattern").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (sized.groupBy("pattern", "slice").agg(F.sum("size").alias("words"))
               .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-              .join(need, "pattern").filter("before <= rest and rest < before + words"))
-    inside = sized.join(slices.select("pattern", "slice", "before", "rest"), ["pattern", "slice"])
+              .join(F.broadcast(need), "pattern").filter("before <= rest and rest < before + words"))
+    # A row for each pattern, like every table here that comes from the driver: broadcast, so that
+    # the documents of a frequent pattern stay spread.
+    inside = sized.join(F.broadcast(slices.select("pattern", "slice", "before", "rest")), ["pattern", "slice"])
     running = F.col("before") + F.sum("size").over(Window.partitionBy("pattern").orderBy("draw"))
     fits = F.col("reached") <= F.col("rest")
     cuts = (inside.withColumn("reached", running).groupBy("pattern").agg(
@@ -110,7 +112,7 @@ def _cuts(sized: DataFrame, rest: dict[str, int], rows: int, fillers: int = 8) -
             break
         table = spark.createDataFrame(wanting, "pattern string, cut long, gap long, drawn array<long>")
         fits = (F.col("draw") > F.col("cut")) & F.col("size").between(1, F.col("gap")) & ~F.array_contains("drawn", F.col("draw"))
-        best = (sized.join(table, "pattern").filter(fits).groupBy("pattern")
+        best = (sized.join(F.broadcast(table), "pattern").filter(fits).groupBy("pattern")
                 .agg(F.max(F.struct("size", "draw")).alias("best")).collect())
         if not best:
             break
@@ -145,7 +147,7 @@ def mix(docs: DataFrame, sources: str, size: str, quotas: dict, key: str = "doc_
         [(p, n, *cuts.get(p, (None, None))) for p, n in whole.items()],
         "_pattern string, _whole int, _cut long, _added array<long>")
     more = (draw <= F.col("_cut")) | F.array_contains("_added", draw)
-    return (docs.drop("copies").withColumn("_pattern", pattern).join(plan, "_pattern")
+    return (docs.drop("copies").withColumn("_pattern", pattern).join(F.broadcast(plan), "_pattern")
             .withColumn("copies", F.col("_whole") + F.when(more, 1).otherwise(0))
             .drop("_pattern", "_whole", "_cut", "_added"))
 
@@ -166,7 +168,7 @@ def mix_by_source(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     table = spark.createDataFrame([(s, sizes[s], float(quotas[s])) for s in sizes],
                                   "_source string, source_size long, target double")
     mixed = mix(sized, "_sources", "size", quotas, repeats=repeats)
-    return mixed.join(table, mixed["source"].eqNullSafe(table["_source"])).drop("_sources", "_source")
+    return mixed.join(F.broadcast(table), mixed["source"].eqNullSafe(table["_source"])).drop("_sources", "_source")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
