@@ -26,10 +26,17 @@ def keep_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows are told apart by id and text, so documents without an id take part,
+    and one of several equal rows stays.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("record"), key.alias("key"))
+    groups = simhash.near_duplicates(keyed, key="key", text="record.text")
+    first = groups.filter("doc_id = component_id").select(F.to_json("doc_id").alias("name")).distinct()
+    keyed = keyed.select("record", F.to_json("key").alias("name"))
+    return keyed.join(first, "name", "left_semi").dropDuplicates(["name"]).select("record.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
