@@ -161,3 +161,13 @@ def test_longest_rule_wins_and_distrust_follows_links_backwards(spark):
     assert [(r["rule"], r["verdict"]) for r in rows] == [
         ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), (None, "block"), (None, "allow"), (None, "allow")]
     assert rows[0]["host"] == "a.example.com"
+
+
+def test_near_duplicate_stage_keeps_one_of_each_group_with_or_without_ids(spark):
+    import corpus_pipeline
+    rows = [(1, "a b c d e", "s"), (1, "a b c d e", "s"), (3, "a b c d e", None), (None, "x y z w v u", None),
+            (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "x y z w v u"), (1, "a b c d e"), (4, None)]
