@@ -2,14 +2,16 @@
 
 One zstandard dictionary is built from good labelled text and one from bad. A
 text is compressed with each, piece by piece so that the dictionaries matter
-throughout; the difference of the two sizes per byte of text, passed through a
-logistic curve fitted on other labelled rows, is the probability that the text
-is good.
+throughout. The difference of the two sizes per byte of text is calibrated by a
+logistic curve fitted on other labelled rows, which makes it the probability
+that the text is good. Text that repeats itself shrinks to little with either
+dictionary and shows no difference, so the curve also takes into account how
+much further than a usual good text it shrinks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +29,12 @@ LEVEL = 3
 class CompressionModel:
     good: bytes
     bad: bytes
-    slope: float
-    offset: float
+    usual: float  # compressed size per byte of a usual good text
+    weights: tuple[float, float, float]  # of the difference, of unusual shrinking, and a constant
+
+    def probability(self, sizes: np.ndarray) -> np.ndarray:
+        logit = _inputs(sizes, self.usual) @ np.array(self.weights)
+        return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
 
 
 def _dictionary(pieces: list[bytes], size: int) -> bytes:
@@ -45,36 +51,36 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
                                     write_checksum=False, write_dict_id=False)
 
 
-def _advantage(text: Column, good: bytes, bad: bytes) -> Column:
-    """Bytes that the good dictionary saves over the bad one, per byte of text."""
+def _sizes(texts: Iterable[str | None], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> np.ndarray:
+    """Bytes of each text, and its compressed size by the good and by the bad dictionary."""
+    sizes = []
+    for text in texts:
+        text = text or ""
+        pieces = [text[i:i + PIECE].encode() for i in range(0, len(text), PIECE)]
+        sizes.append((sum(map(len, pieces)), sum(len(good.compress(p)) for p in pieces),
+                      sum(len(bad.compress(p)) for p in pieces)))
+    return np.array(sizes, float).reshape(-1, 3)
 
-    @F.pandas_udf("double")
-    def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        on_good, on_bad = _compressor(good), _compressor(bad)
-        for texts in batches:
-            out = []
-            for text in texts:
-                text = text or ""
-                pieces = [text[i:i + PIECE].encode() for i in range(0, len(text), PIECE)]
-                saved = sum(len(on_bad.compress(p)) - len(on_good.compress(p)) for p in pieces)
-                out.append(saved / max(1, sum(map(len, pieces))))
-            yield pd.Series(out, dtype="float64")
 
-    return of_batch(text)
+def _inputs(sizes: np.ndarray, usual: float) -> np.ndarray:
+    """The curve's inputs: what the good dictionary saves per byte, unusual shrinking, and one."""
+    whole, by_good, by_bad = sizes.T
+    length = np.maximum(whole, 1)
+    shrinking = np.where(whole > 0, np.minimum(np.log(np.maximum(by_good, 1) / length / usual), 0), 0)
+    return np.column_stack([(by_bad - by_good) / length, shrinking, np.ones(len(sizes))])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton steps with a weak prior."""
-    design = np.column_stack([x, np.ones(len(x))])
-    beta, prior = np.zeros(2), np.array([1e-4, 1e-4])
+def _logistic(inputs: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of a logistic curve, by Newton steps with a weak prior."""
+    weights, prior = np.zeros(inputs.shape[1]), 1e-4
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        step = np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + np.diag(prior),
-                               design.T @ (y - p) - prior * beta)
-        beta = beta + np.clip(step, -50, 50)
+        p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+        step = np.linalg.solve(inputs.T @ (inputs * (p * (1 - p))[:, None]) + prior * np.eye(len(weights)),
+                               inputs.T @ (y - p) - prior * weights)
+        weights = weights + np.clip(step, -50, 50)
         if np.abs(step).max() < 1e-6:
             break
-    return float(beta[0]), float(beta[1])
+    return weights
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -101,17 +107,32 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                .orderBy(F.xxhash64("_key", "at"), "piece").select("piece").limit(pieces).collect()]
         for good in (0, 1)}
     good, bad = (_dictionary(by_class[k], dictionary_bytes) for k in (1, 0))
-    points = rows.filter("_fit").select("_label", _advantage(F.col("_text"), good, bad).alias("x")).toPandas()
+
+    @F.pandas_udf("array<double>")
+    def sizes_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        on_good, on_bad = _compressor(good), _compressor(bad)
+        for texts in batches:
+            yield pd.Series(_sizes(texts, on_good, on_bad).tolist())
+
+    points = rows.filter("_fit").select("_label", sizes_of("_text").alias("sizes")).toPandas()
     if points["_label"].nunique() < 2:
         share = points["_label"].mean() if len(points) else 0.5
-        return CompressionModel(good, bad, 0.0, float(np.clip((share - 0.5) * 20, -10, 10)))
-    slope, offset = _logistic(points["x"].to_numpy(), points["_label"].to_numpy(dtype=float))
-    return CompressionModel(good, bad, slope, offset)
+        return CompressionModel(good, bad, 1.0, (0.0, 0.0, float(np.clip((share - 0.5) * 20, -10, 10))))
+    sizes, label = np.array(points["sizes"].tolist()), points["_label"].to_numpy(dtype=float)
+    usual = float(np.median((sizes[:, 1] / sizes[:, 0])[label == 1]))
+    return CompressionModel(good, bad, usual, tuple(_logistic(_inputs(sizes, usual), label).tolist()))
 
 
 def score(text: Column, model: CompressionModel) -> Column:
-    """Probability, 0 to 1, that a text is good. Null and empty texts get the curve's value at zero."""
-    return 1 / (1 + F.exp(-(_advantage(text, model.good, model.bad) * model.slope + model.offset)))
+    """Probability, 0 to 1, that a text is good. Null and empty texts get the curve's constant."""
+
+    @F.pandas_udf("double")
+    def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        on_good, on_bad = _compressor(model.good), _compressor(model.bad)
+        for texts in batches:
+            yield pd.Series(model.probability(_sizes(texts, on_good, on_bad)))
+
+    return of_batch(text)
 
 
 def held_out(key: Column, folds: int = 5) -> Column:

@@ -132,6 +132,16 @@ def test_classifier_tells_held_out_rows_apart(spark):
     assert np.mean([(r["score"] > 0.5) == r["quality"] for r in scored]) > 0.95
 
 
+def test_quality_classifier_rejects_text_that_repeats_itself(spark):
+    good = made_up_texts(300, seed=4, words=3000)
+    bad = [" ".join([word] * 150) for word in " ".join(good).split()[:300]]
+    docs = spark.createDataFrame([(i, t, int(i < 300)) for i, t in enumerate(good + bad)], "doc_id long, text string, quality int")
+    held = compression_quality.held_out(F.col("doc_id"))
+    model = compression_quality.fit(docs, docs.filter(~held))
+    scored = docs.filter(held).select("quality", compression_quality.score(F.col("text"), model).alias("score")).collect()
+    assert np.mean([(r["score"] > 0.5) == r["quality"] for r in scored]) > 0.95
+
+
 def test_language_model_base_is_exact_and_context_helps(spark):
     draw = random.Random(8)
     texts = [" ".join(f"{draw.choice('ab')}{k % 2}" for k in range(draw.randint(5, 60))) for _ in range(300)]
