@@ -28,6 +28,7 @@ from frostline.session import materialize
 CLASSES, SINGLES, ROWS, BLOCKS = 64, 24, 8192, 16
 END = b" "  # no word holds a space
 CHUNK = 40_000  # tokens in one numpy batch
+PART = 8_000  # tokens whose class probabilities are computed at a time, so that they stay in the processor's cache
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -105,12 +106,14 @@ def features(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[0]]
-    for row in rows[1:]:
-        logits += weights[row]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    return logits / logits.sum(axis=1, keepdims=True)
+    """Softmax over the classes. Weights are bounded by the few training steps, so the powers cannot overflow."""
+    powers = np.take(weights, rows[1], axis=0)
+    for row in rows[2:]:
+        powers += np.take(weights, row, axis=0)
+    powers += weights[0]
+    np.exp(powers, out=powers)
+    powers /= (powers @ np.ones(CLASSES, powers.dtype))[:, None]
+    return powers
 
 
 def _chunks(texts, vocabulary: Vocabulary, index: dict) -> Iterator[tuple]:
@@ -133,7 +136,7 @@ def _chunks(texts, vocabulary: Vocabulary, index: dict) -> Iterator[tuple]:
 
 
 def _parts(rows: np.ndarray) -> Iterator[slice]:
-    return (slice(i, i + CHUNK) for i in range(0, rows.shape[1], CHUNK))
+    return (slice(i, i + PART) for i in range(0, rows.shape[1], PART))
 
 
 def gradient(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,12 +149,12 @@ def gradient(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> tu
         for batch in batches:
             for _, _, ids, classes, starts, _ in _chunks(batch["text"], vocabulary, index):
                 every = features(ids, starts)
+                for row in every:
+                    total[0] += np.bincount(row * CLASSES + classes, minlength=ROWS * CLASSES).reshape(ROWS, CLASSES)
                 for part in _parts(every):
                     rows, chances = every[:, part], class_probabilities(weights, every[:, part])
                     total[1, 0] += chances.sum(axis=0)
-                    total[0, 0] += np.bincount(classes[part], minlength=CLASSES)
                     for row in rows[1:]:
-                        total[0] += np.bincount(row * CLASSES + classes[part], minlength=ROWS * CLASSES).reshape(ROWS, CLASSES)
                         order = np.argsort(row.astype(np.int16), kind="stable")  # short numbers sort fastest
                         placed = row[order]
                         first = np.flatnonzero(np.diff(placed, prepend=-1))
