@@ -180,6 +180,25 @@ def gradient(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> tu
     return observed, expected
 
 
+def most_frequent(counts: DataFrame, size: int) -> pd.DataFrame:
+    """At most ``size`` of the most frequent words, in descending order of their counts.
+
+    Words are cut off at a count, found from how many words have which order of
+    magnitude. That table is short whatever the corpus, and no task or driver
+    gets more than ``size`` words. Words about as frequent as the cut are all
+    taken or all left out.
+    """
+    step = F.floor(F.log("n") * 100).alias("step")  # steps of one percent
+    room, least = size, None
+    for row in counts.groupBy(step).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
+        room -= row["words"]
+        if room < 0:
+            break
+        least = row["n"]
+    top = counts.filter(F.col("n") >= least) if least else counts.limit(0)
+    return top.toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
 def fit(docs: DataFrame, counts: DataFrame, folds: int = 4, vocabulary_size: int = 200_000, seed: int = 5) -> Model:
     """Train on ``docs`` (columns ``key`` and ``text``) with the ``counts`` of all their words.
 
@@ -187,7 +206,7 @@ def fit(docs: DataFrame, counts: DataFrame, folds: int = 4, vocabulary_size: int
     together they read every one. An update is scaled by what each feature was
     expected to count, which lets rare and frequent features learn alike.
     """
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary_size).toPandas()
+    top = most_frequent(counts, vocabulary_size)
     vocabulary = Vocabulary.of([bytes(w) for w in top["word"]], top["n"].to_numpy(dtype=np.int64))
     single = {word: int(c) for word, c in zip(vocabulary.words[:SINGLES], vocabulary.classes)}
     endings = replace(vocabulary, words=[], counts=np.array([]), classes=np.array([]))

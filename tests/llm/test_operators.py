@@ -181,3 +181,11 @@ def test_near_duplicate_stage_keeps_one_of_each_group_with_or_without_ids(spark)
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "x y z w v u"), (1, "a b c d e"), (4, None)]
+
+
+def test_vocabulary_holds_the_most_frequent_words_that_fit(spark):
+    counts = spark.createDataFrame([(f"w{i}".encode(), n) for i, n in enumerate([9000, 700, 50, 50, 3, 1, 1, 1])], "word binary, n long")
+    found = lambda size: maxent_lm.most_frequent(counts, size)["n"].tolist()
+    assert [found(n) for n in (0, 1, 3, 4, 6, 8)] == [[], [9000], [9000, 700], [9000, 700, 50, 50], [9000, 700, 50, 50, 3],
+                                                      [9000, 700, 50, 50, 3, 1, 1, 1]]
+    assert len(maxent_lm.most_frequent(counts.limit(0), 5)) == 0
