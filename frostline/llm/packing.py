@@ -141,15 +141,22 @@ def pack(pieces: DataFrame, capacity: int, groups: int, length: str = "length")
     return dealt.groupBy("_group").applyInPandas(pack_group, f"{fields}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, group_rows: int = 20_000) -> DataFrame:
-    """Tokenize and pack all documents; ids are returned as their CRC-32."""
-    pieces = token_pieces(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, capacity, -(-max(1, docs.count()) // group_rows))
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, group_rows: int = 20_000,
+                   group_bytes: int = 32 << 20) -> DataFrame:
+    """Tokenize and pack all documents.
+
+    A row for each piece, with its token ids (``ids``) and its place; the pieces
+    of a sequence in the order of their offsets are its tokens. A group has
+    about ``group_rows`` documents, or ``group_bytes`` of text if that is less.
+    """
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return pack(token_pieces(docs, tokenizer, capacity), capacity, max(1, -(-rows // group_rows), -(-size // group_bytes)))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of at most 1024 tokens."""
-    return pack_documents(load(spark, data_dir, "documents"), tokenizer or default_tokenizer())
+    """Where each piece lies when all documents are packed into sequences of at most 1024 tokens, ids as their CRC-32."""
+    packed = pack_documents(load(spark, data_dir, "documents"), tokenizer or default_tokenizer())
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def default_tokenizer() -> str:

@@ -108,6 +108,19 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
         assert at <= 50
 
 
+def test_packed_documents_keep_their_tokens(spark):
+    from tokenizers import Tokenizer
+    import corpus_pipeline
+
+    texts = made_up_texts(30, seed=3)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = Tokenizer.from_file(packing.default_tokenizer())
+    for row in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        ids = np.frombuffer(bytes(row["ids"]), "<u4").tolist()
+        whole = [*model.encode(texts[row["doc_id"]], add_special_tokens=False).ids, 2]
+        assert ids == whole[row["start"]:row["start"] + row["length"]]
+
+
 def test_sum_of_squares_fills_sequences():
     lengths = np.random.default_rng(2).integers(1, 400, 4000)
     assert len(set(packing.sum_of_squares(lengths, 1000)[0])) <= 1.01 * lengths.sum() / 1000 + 1
