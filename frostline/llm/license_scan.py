@@ -5,7 +5,9 @@ every four. A window's sketch holds the smallest of its word-pair hashes under
 each of ten masks, and every value is a band of its own. Any window that holds
 a notice, or all it can of a longer one, shares at least half its pairs with a
 window of the template, so one of ten bands agrees with a probability above
-0.999. Templates found this way are then checked word for word.
+0.999. A template under five words has too few pairs for that; its first pair
+is a band value as it is, so that it is met wherever it stands. Templates found
+this way are then checked word for word.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ TEMPLATES = (
             "that the following conditions are met"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("All-Rights-Reserved", "All rights reserved."),
 )
 
 
@@ -40,13 +43,15 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
-def windows(frame: DataFrame, stride: int, pairs: Sequence[int] | None = None, around: int = 0) -> DataFrame:
+def windows(frame: DataFrame, stride: int, pairs: Sequence[int] | None = None, around: int = 0,
+            exact: Sequence[int] = ()) -> DataFrame:
     """A row for each band of each window of ``frame``'s ``words``.
 
     Adds the window's start ``at``, ``band``, ``value`` and ``near``, the words
     up to ``around`` before and after it. ``pairs`` are the pair hashes that are
     smallest somewhere in a template: windows without any of them cannot agree
-    in a band and are left out before they are sketched.
+    in a band and are left out before they are sketched. Pairs whose hashes are
+    in ``exact`` are values of one more band.
     """
     kept = [c for c in frame.columns if c != "words"]
     hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 2, F.lit(0))),
@@ -66,14 +71,16 @@ def windows(frame: DataFrame, stride: int, pairs: Sequence[int] | None = None, a
     # would split each text again for every word. Its null rows meet no band.
     frame = frame.select(*kept, F.explode_outer(F.transform(starts, cut)).alias("_window"))
     bands = [F.least(*[F.get("_window.pairs", F.lit(i)).bitwiseXOR(F.lit(mask)) for i in range(WINDOW - 1)]) for mask in MASKS]
-    return frame.select(*kept, F.col("_window.at").alias("at"), F.col("_window.near").alias("near"),
-                        F.posexplode(F.array(*bands)).alias("band", "value"))
+    values = F.concat(F.array(*bands), F.filter("_window.pairs", lambda h: h.isin(list(exact)))) if exact else F.array(*bands)
+    return (frame.select(*kept, F.col("_window.at").alias("at"), F.col("_window.near").alias("near"),
+                         F.posexplode_outer(values).alias("band", "value"))
+            .withColumn("band", F.least("band", F.lit(len(MASKS)))))
 
 
-def shingles(words: Column) -> Column:
-    """Distinct runs of five words; the whole text where it is shorter."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, F.lit(SHINGLE)), " ")))
+def shingles(words: Column, length: Column) -> Column:
+    """Distinct runs of ``length`` words; the whole text where it is shorter."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, length), " ")))
 
 
 def scan(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, key: str = "doc_id", text: str = "text",
@@ -81,21 +88,29 @@ def scan(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, key:
     """One row per document and licence found: ``doc_id``, ``license``, ``containment``, ``first_word``.
 
     ``containment`` is the share of the best template's five-word shingles that
-    stand together in the text, at least ``least``; ``first_word`` counts the
+    stand together in the text, at least ``least``; a template of two to four
+    words is one shingle. ``first_word`` counts the
     words before the window it was found in. Null and empty texts give no row,
     and repeated rows of a document give the rows of one.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(n, license, body) for n, (license, body) in enumerate(templates)],
                                   "template int, license string, body string").withColumn("words", plain_words(F.col("body")))
-    bands = windows(known.withColumns({"wanted": shingles(F.col("words"))}).select("template", "license", "wanted", "words"), 1)
-    bands = bands.select("template", "license", "wanted", "band", "value").distinct()
-    pairs = {value ^ MASKS[band] for band, value in bands.select("band", "value").collect()}
+    known = known.withColumn("run", F.least(F.size("words"), F.lit(SHINGLE)))
+    known = known.withColumn("wanted", shingles(F.col("words"), F.col("run")))
+    about = ["template", "license", "wanted", "run"]
+    bands = windows(known.select(*about, "words"), 1).select(*about, "band", "value")
+    first_pair = F.xxhash64(F.get("words", F.lit(0)), F.get("words", F.lit(1)))
+    short = known.filter(F.col("run") < SHINGLE).select(*about, F.lit(len(MASKS)).alias("band"), first_pair.alias("value"))
+    bands = bands.union(short).distinct()
+    values = [(r["band"], r["value"]) for r in bands.select("band", "value").collect()]
+    exact = {value for band, value in values if band == len(MASKS)}
+    pairs = exact | {value ^ MASKS[band] for band, value in values if band < len(MASKS)}
     longest = max((len(body.split()) for _, body in templates), default=0)
-    seen = windows(docs.select(F.col(key).alias("doc_id"), plain_words(F.col(text)).alias("words")), STRIDE, pairs, longest)
+    seen = windows(docs.select(F.col(key).alias("doc_id"), plain_words(F.col(text)).alias("words")), STRIDE, pairs, longest, exact)
     # The templates are a fixed list, so their bands are broadcast and no text is shuffled.
     met = seen.join(F.broadcast(bands), ["band", "value"])
-    share = F.size(F.array_intersect("wanted", shingles(F.col("near")))) / F.size("wanted")
+    share = F.size(F.array_intersect("wanted", shingles(F.col("near"), F.col("run")))) / F.size("wanted")
     return (met.withColumn("containment", share).filter(F.col("containment") >= least)
             .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("at").alias("first_word")))
 

@@ -176,6 +176,16 @@ def test_license_found_at_any_position(spark):
     assert {(i, n) for i, n in enumerate(names)} <= {(r["doc_id"], r["license"]) for r in found}
 
 
+def test_short_notice_is_found_whatever_stands_around_it(spark):
+    draw = random.Random(12)
+    around = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    texts = [" ".join([*around(n % 12), "All rights reserved.", *around(n % 7)]) for n in range(500)]
+    texts += ["all rights are reserved", "rights reserved, all", "all rights"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan(docs).filter("license = 'All-Rights-Reserved'").collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(500))
+
+
 def test_longest_rule_wins_and_distrust_follows_links_backwards(spark):
     pages = [("http://A.Example.com/en/1?x", ""), ("http://www.example.com/en/1", ""), ("http://x.net/es/1", ""),
              ("http://farm.org/1", '<a href="http://x.net/es/1">x</a>'), ("http://fine.org/1", '<a href="/own">y</a>'), ("no url", None)]
