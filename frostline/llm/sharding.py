@@ -1,8 +1,9 @@
 """Shuffled training shards by a two-pass external shuffle.
 
-The first pass scatters records with seeded hashes into buckets that fit in a
-task's memory; the second shuffles each bucket there (Spark's ``shuffle`` is a
-Fisher-Yates pass) and numbers its records. A record's text moves once.
+The first pass numbers and stores the records, and scatters them by seeded
+hashes of their numbers into buckets that fit in a task's memory; the second
+shuffles each bucket there (Spark's ``shuffle`` is a Fisher-Yates pass) and
+numbers its records. A record's text is stored once and moves once.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from frostline.llm.text import load
+from frostline.session import materialize
+
+ROW_BYTES = 16  # what a record weighs besides its text
 
 
 def shard_of(key: Column, shards: int, seed: int = 7) -> Column:
@@ -22,24 +26,35 @@ def shard_of(key: Column, shards: int, seed: int = 7) -> Column:
     return F.greatest(*draws)["shard"] if shards > 1 else F.lit(0)
 
 
+def into_buckets(records: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
+                 seed: int = 7, bucket_bytes: int = 4 << 20) -> DataFrame:
+    """Every record as ``record`` with its ``shard`` and a ``bucket`` of about ``bucket_bytes`` in it."""
+    # Stored, because a number given anew by a repeated task could differ.
+    numbered = materialize(records.select(
+        F.struct(*[F.col(f"`{c}`") for c in records.columns]).alias("record"),
+        shard_of(F.col(key), shards, seed).alias("shard"),
+        (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).alias("bytes"),
+        F.monotonically_increasing_id().alias("number")))
+    buckets = numbered.groupBy("shard").agg(F.ceil(F.sum("bytes") / bucket_bytes).alias("buckets"))
+    return numbered.join(F.broadcast(buckets), "shard").select(
+        "record", "shard", F.pmod(F.xxhash64("number", F.lit(seed + 1)), "buckets").alias("bucket"))
+
+
 def shuffle_into_shards(records: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
                         seed: int = 7, bucket_bytes: int = 4 << 20) -> DataFrame:
     """Every record as ``record`` (all its columns) with its ``shard`` and ``slot``.
 
     Slots run from 0 without gaps in each shard. The shard depends on the key
     and the number of shards alone; the order inside a bucket is drawn anew by
-    each run. Records with a null key share one bucket, null texts weigh
-    nothing, repeated rows are kept, and column names cannot clash because
-    records stay nested.
+    each run. A shard has as many buckets as its texts need, and its records are
+    spread over them one by one, so a frequent or null key makes no bucket
+    large. Repeated rows are kept, and column names cannot clash because records
+    stay nested.
     """
-    total = records.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = max(1, -(-total // (shards * bucket_bytes)))
-    place = [shard_of(F.col(key), shards, seed).alias("shard"),
-             F.pmod(F.xxhash64(F.col(key), F.lit(seed + 1)), F.lit(buckets)).alias("bucket")]
-    counts = records.select(*place).groupBy("shard", "bucket").agg(F.count("*").alias("n"))
+    scattered = into_buckets(records, shards, key, text, seed, bucket_bytes)
+    counts = scattered.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    scattered = records.select(F.struct(*[F.col(f"`{c}`") for c in records.columns]).alias("record"), *place)
     shuffled = scattered.groupBy("shard", "bucket").agg(F.collect_list("record").alias("records"))
     return (shuffled.join(starts, ["shard", "bucket"])
             .select("shard", "start", F.posexplode(F.shuffle("records", seed)).alias("at", "record"))

@@ -76,6 +76,15 @@ def test_shards_are_gapless_and_grow_only_into_the_new_one(spark, scratch):
     assert spark.read.parquet(f"{scratch}/shards").select("doc_id", "text").exceptAll(docs).count() == 0
 
 
+def test_records_with_one_key_are_spread_over_buckets(spark):
+    docs = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("doc_id"), F.lit("x" * 100).alias("text"))
+    buckets = sharding.into_buckets(docs, 4, bucket_bytes=5000).groupBy("shard", "bucket").count().collect()
+    assert sum(r["count"] for r in buckets) == 3000 and max(r["count"] for r in buckets) < 100
+    slots = sharding.shuffle_into_shards(docs, 4, bucket_bytes=5000).groupBy("shard").agg(
+        F.count("*").alias("n"), F.countDistinct("slot").alias("slots"), F.max("slot").alias("last")).collect()
+    assert all(r["n"] == r["slots"] == r["last"] + 1 for r in slots)
+
+
 def test_targets_stop_at_the_cap_and_flow_repeats_only_where_needed():
     assert mixing.targets({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 315) == {"a": 20, "b": 295 * 2 / 3, "c": 295 / 3}
     # "b" can only be met from the shared pattern, so "a" has to use its own texts.
