@@ -18,6 +18,9 @@ from frostline.llm.text import load, words
 from frostline.session import materialize
 
 
+FIRST, LAST = -2**63, 2**63 - 1  # of all draws
+
+
 def targets(sizes: dict, weights: dict, budget: float, most: float = 2.0) -> dict:
     """Share ``budget`` by weight; no source gets over ``most`` times its size.
 
@@ -81,45 +84,56 @@ def route(patterns: Sequence[tuple[Sequence, int]], quotas: dict, repeats: int =
     return taken
 
 
-def _cuts(sized: DataFrame, rest: dict[str, int], rows: int, fillers: int = 8) -> dict[str, tuple]:
-    """Where each pattern's seeded order reaches ``rest`` words: (last draw taken, draws added after it).
+def _stops(sized: DataFrame, wanting: list[tuple], bits: int) -> dict[str, tuple]:
+    """Where the seeded order of each pattern runs over its gap: (draw that no longer fits, gap left before it).
 
+    ``wanting`` has (pattern, first draw, gap); documents longer than the gap
+    are passed over. A pattern whose documents all fit has no stop but None.
     Sums per slice of the draws come first, so only the slice that holds the
-    cut is put in order, whatever share of all documents a pattern has.
+    stop is put in order, whatever share of all documents a pattern has.
     """
-    spark = sized.sparkSession
-    bits = max(4, (rows // 10_000).bit_length())
-    sized = sized.withColumn("slice", F.shiftright("draw", 64 - bits))
-    need = spark.createDataFrame(list(rest.items()), "pattern string, rest long")
-    before = Window.partitionBy("pattern").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (sized.groupBy("pattern", "slice").agg(F.sum("size").alias("words"))
-              .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-              .join(F.broadcast(need), "pattern").filter("before <= rest and rest < before + words"))
     # A row for each pattern, like every table here that comes from the driver: broadcast, so that
     # the documents of a frequent pattern stay spread.
-    inside = sized.join(F.broadcast(slices.select("pattern", "slice", "before", "rest")), ["pattern", "slice"])
+    table = F.broadcast(sized.sparkSession.createDataFrame(wanting, "pattern string, first long, gap long"))
+    fitting = (sized.join(table, "pattern").filter("draw >= first and size <= gap")
+               .withColumn("slice", F.shiftright("draw", 64 - bits)))
+    order = Window.partitionBy("pattern").orderBy("slice")
+    slices = (fitting.groupBy("pattern", "slice").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+              .withColumn("reached", F.sum("words").over(order)).withColumn("before", F.col("reached") - F.col("words")))
+    slices = materialize(slices)
+    ends = slices.groupBy("pattern").agg((F.first("gap") - F.max("reached")).alias("left")).filter("left >= 0").collect()
+    found = {r["pattern"]: (None, r["left"]) for r in ends}
+    inside = fitting.drop("gap").join(F.broadcast(
+        slices.filter("before <= gap and gap < reached").select("pattern", "slice", "before", "gap")), ["pattern", "slice"])
     running = F.col("before") + F.sum("size").over(Window.partitionBy("pattern").orderBy("draw"))
-    fits = F.col("reached") <= F.col("rest")
-    cuts = (inside.withColumn("reached", running).groupBy("pattern").agg(
-        F.coalesce(F.max(F.when(fits, F.col("draw"))), F.min("draw") - 1).alias("cut"),
-        (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("reached"))), F.first("before"))).alias("gap")))
-    found = {r["pattern"]: (r["cut"], r["gap"], []) for r in cuts.collect()}
-    # The cut stops before a document too long for what is left. Add the longest
-    # later ones that fit, one for each pattern at a time, while the gap matters.
-    for _ in range(fillers):
-        wanting = [(p, cut, gap, drawn) for p, (cut, gap, drawn) in found.items() if gap * 1000 > rest[p]]
-        if not wanting:
-            break
-        table = spark.createDataFrame(wanting, "pattern string, cut long, gap long, drawn array<long>")
-        fits = (F.col("draw") > F.col("cut")) & F.col("size").between(1, F.col("gap")) & ~F.array_contains("drawn", F.col("draw"))
-        best = (sized.join(F.broadcast(table), "pattern").filter(fits).groupBy("pattern")
-                .agg(F.max(F.struct("size", "draw")).alias("best")).collect())
-        if not best:
-            break
-        for r in best:
-            cut, gap, drawn = found[r["pattern"]]
-            found[r["pattern"]] = (cut, gap - r["best"]["size"], [*drawn, r["best"]["draw"]])
-    return {p: (cut, drawn) for p, (cut, _, drawn) in found.items()}
+    fits = F.col("reached") <= F.col("gap")
+    stops = inside.withColumn("reached", running).groupBy("pattern").agg(
+        F.min(F.when(~fits, F.col("draw"))).alias("stop"),
+        (F.first("gap") - F.coalesce(F.max(F.when(fits, F.col("reached"))), F.first("before"))).alias("left"))
+    return found | {r["pattern"]: (r["stop"], r["left"]) for r in stops.collect()}
+
+
+def _runs(sized: DataFrame, rest: dict[str, int], rows: int) -> dict[str, list[tuple]]:
+    """The runs of draws that fill ``rest`` words of each pattern: (first draw, last draw, longest size taken).
+
+    A run ends before a document too long for what is left. The next one goes on
+    behind it with the documents that still fit, until none does or the gap is
+    below a thousandth of the words wanted.
+    """
+    bits = max(4, (rows // 10_000).bit_length())
+    runs: dict[str, list[tuple]] = {p: [] for p in rest}
+    wanting = [(p, FIRST, gap) for p, gap in rest.items()]
+    while wanting:
+        stops, more = _stops(sized, wanting, bits), []
+        for p, first, gap in wanting:
+            if p not in stops:  # nothing fits
+                continue
+            stop, left = stops[p]
+            runs[p].append((first, LAST if stop is None else stop - 1, gap))
+            if stop is not None and left * 1000 > rest[p]:
+                more.append((p, stop + 1, left))
+        wanting = more
+    return runs
 
 
 def mix(docs: DataFrame, sources: str, size: str, quotas: dict, key: str = "doc_id",
@@ -129,27 +143,26 @@ def mix(docs: DataFrame, sources: str, size: str, quotas: dict, key: str = "doc_
     ``sources`` is an array column of the sources a document belongs to (a null
     element is a source too), ``size`` its words and ``quotas`` the words
     wanted from each source. The flow needs one row per membership pattern on
-    the driver, never one per document. Equal keys get equal copies; documents
-    without a source are not taken. An input column ``copies`` is replaced.
+    the driver, never one per document. Equal keys of equal size get equal
+    copies; documents without a source are not taken. An input column ``copies`` is replaced.
     """
     spark = docs.sparkSession
     pattern = F.to_json(F.array_sort(F.array_distinct(F.coalesce(sources, F.array()))))
-    draw = F.xxhash64(F.col(key), F.lit(seed))
+    draw, length = F.xxhash64(F.col(key), F.lit(seed)), F.coalesce(F.col(size).cast("long"), F.lit(0))
     sized = materialize(docs.select(pattern.alias("pattern"), F.col(sources).alias("sources"),
-                                    F.col(size).cast("long").alias("size"), draw.alias("draw")))
+                                    length.alias("size"), draw.alias("draw")))
     table = sized.groupBy("pattern").agg(
         F.first("sources").alias("sources"), F.sum("size").alias("words"), F.count("*").alias("n")).orderBy("pattern").collect()
     taken = route([(list(dict.fromkeys(r["sources"] or [])), r["words"] or 0) for r in table], quotas, repeats)
     whole = {r["pattern"]: t // r["words"] if r["words"] else int(bool(r["sources"])) for r, t in zip(table, taken)}
     rest = {r["pattern"]: t % r["words"] for r, t in zip(table, taken) if r["words"] and t % r["words"]}
-    cuts = _cuts(sized, rest, sum(r["n"] for r in table)) if rest else {}
-    plan = spark.createDataFrame(
-        [(p, n, *cuts.get(p, (None, None))) for p, n in whole.items()],
-        "_pattern string, _whole int, _cut long, _added array<long>")
-    more = (draw <= F.col("_cut")) | F.array_contains("_added", draw)
+    runs = _runs(sized, rest, sum(r["n"] for r in table))
+    plan = spark.createDataFrame([(p, n, runs.get(p, [])) for p, n in whole.items()],
+                                 "_pattern string, _whole int, _runs array<struct<first: long, last: long, longest: long>>")
+    more = F.exists("_runs", lambda r: draw.between(r["first"], r["last"]) & (length <= r["longest"]))
     return (docs.drop("copies").withColumn("_pattern", pattern).join(F.broadcast(plan), "_pattern")
             .withColumn("copies", F.col("_whole") + F.when(more, 1).otherwise(0))
-            .drop("_pattern", "_whole", "_cut", "_added"))
+            .drop("_pattern", "_whole", "_runs"))
 
 
 def mix_by_source(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,

@@ -98,6 +98,15 @@ def test_mix_comes_near_the_targets(spark):
     assert all(abs(r["taken"] - r["target"]) <= 0.01 * r["target"] for r in mixed.collect())
 
 
+def test_one_long_document_leaves_no_gap_in_the_mix(spark):
+    docs = spark.range(2001).select(F.col("id").alias("doc_id"), F.array(F.lit("a")).alias("sources"),
+                                    F.when(F.col("id") == 0, 300_000).otherwise(300).alias("size"))
+    for seed in range(6):
+        mixed = mixing.mix(docs, "sources", "size", {"a": 450_000}, seed=seed)
+        taken = mixed.agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+        assert 0.999 * 450_000 <= taken <= 450_000
+
+
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
     texts = ["", *made_up_texts(40), "  two  spaces \n and more ", "It's 3.5%, isn't it?\n\nYes! " * 20]
