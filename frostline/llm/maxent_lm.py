@@ -4,15 +4,17 @@ A word's probability is factored into that of its class and that of the word in
 its class. The most frequent words are classes of their own; the others are
 grouped by their endings, which tell languages and word forms apart and give
 unseen words a class too. A softmax over the classes takes hashed features of
-the text before the word: the last word (a bigram) and the one before it (a
-skip). Its weights start at zero and are trained by distributed gradient
-updates, each over one fold of the documents; word counts come from all
+the text before the word: the last word (a bigram), its class and the word
+before it (a skip). Its weights start at zero and are trained by distributed
+gradient updates, each over one fold of the documents; word counts come from all
 training documents. Only the most frequent words, a fixed number, are sent to
-every task; the counts of all others are joined in Spark.
+every task; the counts of all others are joined in Spark. Features hash the
+words themselves, so that rare words are context like all others.
 """
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -94,15 +96,25 @@ class Model:
     train_words: int
 
 
-def features(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashed feature rows of each token: bias, last word and skip. ``starts`` marks first tokens."""
-    last = np.concatenate([[-1], ids[:-1]])
-    last[starts] = -1
-    skip = np.concatenate([[-1], last[:-1]])
-    skip[starts] = -2
+def features(words: list[bytes], classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Feature rows of each token: bias, class of the last word, and hashed last word and skip.
+
+    The class tells something about last words too rare to have been learnt.
+    ``starts`` marks first tokens.
+    """
+    none = 1 << 32  # above every CRC-32
+    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    last = np.concatenate([[none], hashes[:-1]])
+    last[starts] = none
+    skip = np.concatenate([[none], last[:-1]])
+    skip[starts] = none + 1
     mixed = [(x.astype(np.uint64) + np.uint64(1)) * np.uint64(m) for x, m in
              ((last, 0x9E3779B97F4A7C15), (skip, 0xC2B2AE3D27D4EB4F))]
-    return np.stack([np.zeros(len(ids), np.int64), *[1 + ((x >> np.uint64(33)) % np.uint64(ROWS - 1)).astype(np.int64) for x in mixed]])
+    before = np.concatenate([[CLASSES], classes[:-1]])
+    before[starts] = CLASSES
+    own = CLASSES + 2  # rows of the bias, the classes and the start
+    return np.stack([np.zeros(len(words), np.int64), 1 + before,
+                     *[own + ((x >> np.uint64(33)) % np.uint64(ROWS - own)).astype(np.int64) for x in mixed]])
 
 
 def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -117,7 +129,7 @@ def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _chunks(texts, vocabulary: Vocabulary, index: dict) -> Iterator[tuple]:
-    """(first text, words of each text, ids, classes, starts, text numbers) for about CHUNK tokens at a time.
+    """(first text, words of each text, ids, classes, feature rows, starts, text numbers) for about CHUNK tokens at a time.
 
     A text longer than that is still one chunk, so that its history is whole.
     """
@@ -129,9 +141,10 @@ def _chunks(texts, vocabulary: Vocabulary, index: dict) -> Iterator[tuple]:
         size += len(held[-1])
         if size >= CHUNK or at == len(texts) - 1:
             lengths = np.array([len(x) for x in held])
-            ids = vocabulary.ids([w for x in held for w in x], index)
+            words = [w for x in held for w in x]
+            ids = vocabulary.ids(words, index)
             starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-            yield begin, held, ids, classes[ids], starts, np.repeat(np.arange(len(held)), lengths)
+            yield begin, held, ids, classes[ids], features(words, classes[ids], starts), starts, np.repeat(np.arange(len(held)), lengths)
             held, size, begin = [], 0, at + 1
 
 
@@ -147,15 +160,14 @@ def gradient(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> tu
         vocabulary, weights = shared.value
         index, total = vocabulary.index(), np.zeros((2, ROWS, CLASSES), np.float32)
         for batch in batches:
-            for _, _, ids, classes, starts, _ in _chunks(batch["text"], vocabulary, index):
-                every = features(ids, starts)
+            for _, _, _, classes, every, _, _ in _chunks(batch["text"], vocabulary, index):
                 for row in every:
-                    total[0] += np.bincount(row * CLASSES + classes, minlength=ROWS * CLASSES).reshape(ROWS, CLASSES)
+                    np.add.at(total[0].reshape(-1), row * CLASSES + classes, np.float32(1))
                 for part in _parts(every):
                     rows, chances = every[:, part], class_probabilities(weights, every[:, part])
                     total[1, 0] += chances.sum(axis=0)
                     for row in rows[1:]:
-                        order = np.argsort(row.astype(np.int16), kind="stable")  # short numbers sort fastest
+                        order = np.argsort(row.astype(np.uint16), kind="stable")  # short numbers sort fastest
                         placed = row[order]
                         first = np.flatnonzero(np.diff(placed, prepend=-1))
                         total[1, placed[first]] += np.add.reduceat(chances[order], first, axis=0)
@@ -245,8 +257,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
         in_class = np.log10(model.class_tokens + model.class_words + 1)
         base = np.log10(model.train_tokens + model.train_words + 1)
         for batch in batches:
-            for begin, held, ids, classes, starts, owner in _chunks(batch["text"], vocabulary, index):
-                every, chance = features(ids, starts), np.empty(len(ids))
+            for begin, held, ids, classes, every, starts, owner in _chunks(batch["text"], vocabulary, index):
+                chance = np.empty(len(ids))
                 for part in _parts(every):
                     found = class_probabilities(model.weights, every[:, part])
                     chance[part] = np.log10(np.maximum(found[np.arange(len(found)), classes[part]], 1e-30))

@@ -187,6 +187,17 @@ def test_language_model_base_is_exact_and_context_helps(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_words_outside_the_vocabulary_are_context(spark):
+    follows = lambda k, other=0: f"{k}q {'ab'[(k + other) % 2]}"
+    docs = spark.createDataFrame([(i, follows(i % 40)) for i in range(4000)], "key long, text string")
+    counts = maxent_lm.word_counts(docs.select("text"))
+    model = maxent_lm.fit(docs, counts, vocabulary_size=10)
+    assert b"7q" not in model.vocabulary.words
+    asked = spark.createDataFrame([(k + 100 * other, follows(k, other)) for k in range(40) for other in (0, 1)], "key long, text string")
+    scores = {r["key"]: r["score"] for r in maxent_lm.score(asked, model, counts).collect()}
+    assert all(scores[k] > scores[k + 100] + 0.1 for k in range(40))
+
+
 def test_license_found_at_any_position(spark):
     texts = [" ".join(["filler"] * n) + f" {notice} " + " ".join(["after"] * 9) for n in range(9) for _, notice in license_scan.TEMPLATES]
     found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
