@@ -4,6 +4,10 @@ Every word opens one window with the three words that follow it in its piece of
 padded where the piece ends. Only these longest windows are counted over the texts.
 Each shorter phrase is a prefix of windows, so a ROLLUP over the counted windows sums
 up all of them; no phrase length has a pass of its own.
+
+Most windows are unique and would only fill the shuffle. A phrase cannot be more
+frequent than the pairs of neighbours in it, so windows end before a pair that is too
+rare. Pairs are counted by hash beforehand; a collision only keeps a longer window.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 PAD = ""  # no word is empty
 SCALE = 2_000_000
+PAIR_HASHES = 1 << 28  # tells rare pairs from frequent ones up to some billion words
 
 # One pass over the characters lower-cases A-Z, ends a piece at punctuation and at line
 # breaks, and makes every separator inside a piece a space.
@@ -24,20 +29,50 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENDS = ".,;:!?\n\x0b\x0c\r"
 
 
-def windows(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
-    """One row per word: ``lang`` (``und`` if null), the word and its followers in the same piece.
+def pieces(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
+    """The words of each piece of text, with pads behind them: ``lang`` (``und`` if null) and ``words``.
 
     The outer forms of explode and inline keep Spark from testing beforehand whether they
     give rows, which would build every array a second time.
     """
     plain = F.translate(F.col(text), CAPITALS + ENDS + "\t", CAPITALS.lower() + "\n" * len(ENDS) + " ")
-    pieces = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
-                         F.explode_outer(F.split(plain, "\n")).alias("piece"))
-    # The pad stands behind the words, so that every follower is a plain look-up.
-    padded = F.concat(F.filter(F.split("piece", " "), lambda w: w != PAD), F.array_repeat(F.lit(PAD), LONGEST - 1))
-    starts = F.when(F.size("words") >= LONGEST, F.sequence(F.lit(0), F.size("words") - LONGEST))
-    followers = F.transform(starts, lambda i: F.struct(*[F.get("words", i + k).alias(w) for k, w in enumerate(WORDS)]))
-    return pieces.select("lang", padded.alias("words")).select("lang", F.inline_outer(followers)).filter("w1 is not null")
+    split = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
+                        F.explode_outer(F.split(plain, "\n")).alias("piece"))
+    return split.select("lang", F.concat(F.filter(F.split("piece", " "), lambda w: w != PAD),
+                                         F.array_repeat(F.lit(PAD), LONGEST - 1)).alias("words"))
+
+
+def _at_each_word(make) -> Column:
+    """``make`` applied to the position of every word before the pads."""
+    return F.transform(F.when(F.size("words") >= LONGEST, F.sequence(F.lit(0), F.size("words") - LONGEST)), make)
+
+
+def _pair(first: Column, second: Column) -> Column:
+    return F.pmod(F.xxhash64("lang", first, second), F.lit(PAIR_HASHES))
+
+
+def frequent_pairs(words: DataFrame, least: int) -> DataFrame:
+    """Hashes of neighbouring words that occur ``least`` times or more, as bits: ``block`` and 64 ``bits``."""
+    hashes = words.select(F.explode_outer(_at_each_word(
+        lambda i: _pair(F.get("words", i), F.get("words", i + 1)))).alias("hash"))
+    often = hashes.groupBy("hash").count().filter((F.col("count") >= least) & F.col("hash").isNotNull())
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("hash") % 64).cast("int"))
+    return often.groupBy(F.shiftright("hash", 6).alias("block")).agg(F.bit_or(bit).alias("bits"))
+
+
+def windows(words: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per word: ``lang``, the word and its followers up to the first pair that is not in ``links``.
+
+    ``links`` has at most PAIR_HASHES / 64 rows of two numbers, whatever the texts.
+    """
+    opened = words.select("lang", F.inline_outer(_at_each_word(lambda i: F.struct(
+        *[F.get("words", i + k).alias(w) for k, w in enumerate(WORDS)])))).filter("w1 is not null")
+    for first, second in zip(WORDS, WORDS[1:]):
+        opened = opened.withColumn("hash", _pair(F.col(first), F.col(second))).withColumn("block", F.shiftright("hash", 6))
+        linked = (F.col(first) != PAD) & (F.getbit("bits", (F.col("hash") % 64).cast("int")) == 1)
+        opened = opened.join(F.broadcast(links), "block", "left").select(
+            "lang", *[F.when(linked, F.col(w)).otherwise(PAD).alias(w) if w == second else w for w in WORDS])
+    return opened
 
 
 def phrase_counts(opened: DataFrame, least: int) -> DataFrame:
@@ -93,7 +128,9 @@ def mine(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = 3
     Null and blank texts hold no phrases, a null language is ``und``, repeated rows count
     as often as they occur, and equal scores are ordered by count, then by the phrase.
     """
-    counts = materialize(phrase_counts(windows(docs, lang, text), least))
+    words = pieces(docs, lang, text)
+    links = materialize(frequent_pairs(words, least))
+    counts = materialize(phrase_counts(windows(words, links), least))
     totals = counts.filter("size = 0").select("lang", F.col("count").alias("n"))
     own = F.col("longer").isNull() | (100 * _exact(F.col("longer")) < contained_percent * _exact(F.col("a")))
     kept = (_weakest_cut(counts).join(_largest_container(counts), ["lang", "phrase"], "left").filter(own)
