@@ -20,8 +20,11 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def keep_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are unlikely to be of good quality."""
-    model = compression_quality.fit(docs, load(spark, data_dir, "labels"))
+    """Drop documents that are unlikely to be of good quality.
+
+    The classifier learns from the whole collection: what the rules left has hardly any bad text to learn from.
+    """
+    model = compression_quality.fit(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
     return docs.filter(compression_quality.score(F.col("text"), model) >= 0.3)
 
 

@@ -14,12 +14,13 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from frostline.llm.text import load
 
-KNOWN_WORDS = 1_000_000
-TEXTS = 1_000  # split at a time
+KNOWN_WORDS = 200_000  # kept between batches: about 80 MB
+BATCH_CHARS = 2_000_000  # tokenized at a time, or one text if that is longer
 
 
 class WordEncoder:
@@ -39,20 +40,35 @@ class WordEncoder:
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word after a space. The words have no white space at their ends.
+
+        They are tokenized as one text with vertical tabs between them: such a tab before a
+        space is a token of its own.
+        """
+        ids = np.frombuffer(self.encode_whole(["\v".join(" " + w for w in words)])[0], "<u4")
+        ends = np.flatnonzero(ids == np.frombuffer(self.encode_whole(["\v"])[0], "<u4"))
+        if len(ends) != len(words) - 1:  # a word has a vertical tab itself
+            return self.encode_whole([" " + w for w in words])
+        data, ends = ids.tobytes(), ends.tolist()
+        return [data[4 * a:4 * b] for a, b in zip([0, *(end + 1 for end in ends)], [*ends, len(ids)])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [text.split(" ") for text in texts]
-        new = {word for words in split for word in words[1:]} - self.known.keys()
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {}
-            new = {word for words in split for word in words[1:]}
+        words = set().union(*split)
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {w: self.known[w] for w in words & self.known.keys()}  # the ones that come back
+        new = words - self.known.keys()
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self.encode_whole([" " + w for w in plain])))
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            self.known.update(zip(some, self.encode_words(some)))
         firsts = self.encode_whole([words[0] for words in split])
         out = []
         for text, words, first in zip(texts, split, firsts):
-            ids = [self.known[w] for w in words[1:]]
+            ids = list(map(self.known.__getitem__, words[1:]))
             if ids and (None in ids or not words[0] or words[0][-1].isspace()):
                 out += self.encode_whole([text])
             else:
@@ -60,6 +76,16 @@ class WordEncoder:
         return out
 
 
+def by_size(texts: list[str]) -> Iterator[slice]:
+    """Cut a list of texts into slices of about BATCH_CHARS characters."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size > BATCH_CHARS or i + 1 == len(texts):
+            yield slice(start, i + 1)
+            start, size = i + 1, 0
+
+
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder per worker process, so that tasks share the words already known."""
@@ -80,14 +106,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 2
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = word_encoder(tokenizer), np.uint32(end_id).tobytes()
-        for batch in (b.iloc[i:i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
+        for batch, part in ((b, part) for b in batches for part in by_size(b["text"].fillna("").tolist())):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):
+            for doc_id, ids in zip(batch["doc_id"].iloc[part], encoder.encode(batch["text"].iloc[part].fillna("").tolist())):
                 ids += end
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 rows += [(doc_id, n, a, b - a, ids[4 * a:4 * b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+        encoder.known = {}  # the worker lives on and packs
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
@@ -131,18 +158,18 @@ def pack(pieces: DataFrame, capacity: int, groups: int, length: str = "length")
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "_group")]
     fields = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in kept)
 
-    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
+    def pack_group(rows: pa.Table) -> pa.Table:
         sequence, offset = sum_of_squares(rows[length].to_numpy(), capacity)
-        out = rows[kept].copy()
-        out["sequence_id"], out["offset"] = (int(rows["_group"].iloc[0]) << 32) + sequence, offset
-        return out
+        first = rows["_group"][0].as_py() << 32
+        return (rows.select(kept).append_column("sequence_id", pa.array(first + sequence))
+                .append_column("offset", pa.array(offset)))
 
     dealt = pieces.select(*kept, F.pmod(F.xxhash64(*kept), F.lit(groups)).alias("_group"))
-    return dealt.groupBy("_group").applyInPandas(pack_group, f"{fields}, sequence_id long, offset long")
+    return dealt.groupBy("_group").applyInArrow(pack_group, f"{fields}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, group_rows: int = 20_000,
-                   group_bytes: int = 32 << 20) -> DataFrame:
+                   group_bytes: int = 12 << 20) -> DataFrame:
     """Tokenize and pack all documents.
 
     A row for each piece, with its token ids (``ids``) and its place; the pieces

@@ -37,19 +37,24 @@ def _repeat_words(frame: DataFrame, keep: list[str]) -> DataFrame:
     A window's 64-bit hash gives its upper bits and its position the lower ones
     (as many as the text's length needs), so one sort of plain numbers brings
     equal windows together: n log n in the length, whatever the text repeats.
+    Windows with equal bits are then compared by their words.
     """
     window = lambda i: F.call_function(
         "shiftleft", F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)),
         F.col("_bits")).bitwiseOR(i)
     starts = F.when(F.col("n_words") >= 3, F.transform(F.sequence(F.lit(0).cast("long"), F.col("n_words") - 3), window))
     frame = frame.withColumn("_bits", F.length(F.bin("n_words")))
-    frame = frame.select(*keep, "_bits", F.sort_array(starts).alias("_sorted"))
+    frame = frame.select(*keep, "_words", "_bits", F.sort_array(starts).alias("_sorted"))
     digest = lambda x: F.call_function("shiftright", x, F.col("_bits"))
     same = lambda x, i: ((digest(x) == digest(F.get("_sorted", i - 1)))
                          | (digest(x) == digest(F.get("_sorted", i + 1))))
-    frame = frame.select(*keep, "_bits", F.filter("_sorted", same).alias("_same"))
+    frame = frame.select(*keep, "_words", "_bits", F.filter("_sorted", same).alias("_same"))
     place = lambda x: x - F.call_function("shiftleft", digest(x), F.col("_bits"))
-    frame = frame.select(*keep, F.sort_array(F.transform("_same", place)).alias("_repeats"))
+    frame = frame.select(*keep, "_words", F.transform("_same", place).alias("_places"))
+    spelled = lambda at: F.struct(F.struct(*[F.get("_words", at + k) for k in range(3)]).alias("words"), at.alias("at"))
+    frame = frame.select(*keep, F.sort_array(F.transform("_places", spelled)).alias("_spelled"))
+    equal = lambda x, i: ((x["words"] == F.get("_spelled", i - 1)["words"]) | (x["words"] == F.get("_spelled", i + 1)["words"]))
+    frame = frame.select(*keep, F.sort_array(F.transform(F.filter("_spelled", equal), lambda x: x["at"])).alias("_repeats"))
     # A repeated window adds its words up to the start of the next repeated one.
     fresh = F.transform("_repeats", lambda at, i: F.least(F.lit(3).cast("long"), F.get("_repeats", i + 1) - at))
     total = F.aggregate(fresh, F.lit(0).cast("long"), lambda a, x: a + x)

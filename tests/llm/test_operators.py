@@ -241,3 +241,34 @@ def test_vocabulary_holds_the_most_frequent_words_that_fit(spark):
     assert [found(n) for n in (0, 1, 3, 4, 6, 8)] == [[], [9000], [9000, 700], [9000, 700, 50, 50], [9000, 700, 50, 50, 3],
                                                       [9000, 700, 50, 50, 3, 1, 1, 1]]
     assert len(maxent_lm.most_frequent(counts.limit(0), 5)) == 0
+
+
+def test_word_cache_keeps_to_its_limit(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 500)
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    texts = [f"the old port of x{i} and\v y{i * 7}\nz " + " ".join(f"w{j}" for j in range(i, i + 50)) for i in range(600)]
+    for i in range(0, len(texts), 20):
+        part = texts[i:i + 20]
+        assert encoder.encode(part) == encoder.encode_whole(part)
+        assert len(encoder.known) <= 500 + len({w for text in part for w in text.split(" ")})
+    assert "the" in encoder.known
+
+
+def test_different_words_are_no_repeats_in_a_very_long_text(spark):
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(6_000_000)), lambda i: i.cast("string"))
+    docs = spark.range(1).select(F.lit(1).alias("doc_id"), F.array_join(numbers, " ").alias("text"))
+    assert [tuple(r) for r in quality_rules.measure(docs).select("n_words", "n_repeat_words").collect()] == [(6_000_000, 0)]
+
+
+def test_pipeline_drops_bad_texts_that_pass_the_rules(spark, data_root):
+    import corpus_pipeline
+
+    data = f"{data_root}/sf0.1"
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    ruled = corpus_pipeline.keep_by_rules(spark, docs, data)
+    labels = spark.read.parquet(f"{data}/labels.parquet")
+    # Bad texts as long as good ones, put behind the rules as if they had passed.
+    bad = docs.join(labels.filter("quality = 0"), "doc_id", "left_semi")
+    good = ruled.join(labels.filter("quality = 1"), "doc_id", "left_semi")
+    share = lambda rows: corpus_pipeline.keep_by_quality(spark, rows, data).count() / rows.count()
+    assert share(bad) < 0.2 and share(good) > 0.97
