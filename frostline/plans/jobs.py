@@ -19,8 +19,7 @@ from frostline.operators import encode, orders, sensors, stock
 from frostline.operators.ledger import LEDGER_ORDER
 from frostline.plans import queries
 from frostline.session import scratch_path
-from frostline.sources.tables import read_table
-from frostline.sources.versions import DayVersions
+from frostline.sources.tables import read_table, replace_days
 from frostline.streaming import runs
 from frostline.streaming.ledger_table import LedgerTable
 
@@ -41,26 +40,25 @@ def order_confirmation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_ledger_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The stock ledger over both feeds: balances kept across runs, each change published."""
     out = out or scratch_path(spark, "stock_ledger_job")
-    return runs.run_ledger(spark, data_dir, out, order=LEDGER_ORDER).rows().select(*queries.LEDGER_COLUMNS)
+    return runs.run_ledger(spark, data_dir, out).rows().select(*queries.LEDGER_COLUMNS)
+
+
+def _predictions(spark: SparkSession, out: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    return read_table(spark, f"{out}/inventory_predictions", start, end, PREDICTION_SCHEMA)
 
 
 def inventory_prediction_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score the ledger table of the stock ledger job for anomalies and next-day demand; publish and land the scores.
 
-    The models are fitted on the whole ledger, so every change of it gives all rows new scores.
+    The models are fitted on the whole ledger, so every run gives all rows new scores.
     """
     out = out or scratch_path(spark, "inventory_prediction_job")
     stock_ledger_job(spark, data_dir, out)
-    table, scores = LedgerTable(spark, f"{out}/stock", LEDGER_ORDER), DayVersions(spark, f"{out}/scores")
-    version = table.days.newest()
-    if version != scores.newest():
-        scored = queries.inventory_predictions(table.rows())
-        columns = [c.split()[0] for c in PREDICTION_SCHEMA.split(", ")]
-        scores.write(scored.select(*columns, "event_date"), "predictions", version)
-        scores.commit(version, dt.date.min)
-        encode.encode_predictions(scores.read("predictions", PREDICTION_SCHEMA)).write.mode("overwrite").parquet(
-            f"{out}/inventory_predictions_topic/version={version}")
-    return scores.read("predictions", PREDICTION_SCHEMA).drop("timestamp", "event_date")
+    scored = queries.inventory_predictions(LedgerTable(spark, f"{out}/stock", LEDGER_ORDER).rows())
+    columns = [c.split()[0] for c in PREDICTION_SCHEMA.split(", ")]
+    replace_days(scored.select(*columns, "event_date"), f"{out}/inventory_predictions")
+    encode.encode_predictions(_predictions(spark, out)).write.mode("overwrite").parquet(f"{out}/inventory_predictions_topic")
+    return _predictions(spark, out).drop("timestamp", "event_date")
 
 
 def land_dashboard_tables(spark: SparkSession, data_dir: str, out: str) -> None:
@@ -73,10 +71,10 @@ def land_dashboard_tables(spark: SparkSession, data_dir: str, out: str) -> None:
 def dashboard_tables(spark: SparkSession, out: str, start: dt.date | None = None, end: dt.date | None = None) -> dict[str, DataFrame]:
     """The landed tables by name, with ``event_date``; a range of dates reads only its folders."""
     return {
-        "flagged_readings": read_table(spark, f"{out}/flagged_readings", start, end),
-        "confirmed_orders": read_table(spark, f"{out}/confirmed_orders", start, end),
+        "flagged_readings": read_table(spark, f"{out}/flagged_readings", start, end, queries.FLAGGED_SCHEMA),
+        "confirmed_orders": read_table(spark, f"{out}/confirmed_orders", start, end, queries.CONFIRMED_SCHEMA),
         "inventory_updates": LedgerTable(spark, f"{out}/stock", LEDGER_ORDER).rows(start, end),
-        "inventory_predictions": DayVersions(spark, f"{out}/scores").read("predictions", PREDICTION_SCHEMA, start, end),
+        "inventory_predictions": _predictions(spark, out, start, end),
     }
 
 

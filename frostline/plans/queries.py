@@ -21,10 +21,12 @@ from frostline.plans import inputs
 from frostline.session import materialize, scratch_path
 from frostline.sources.feeds import FEED_SCHEMA, distinct_records, read_feed, table_path
 
-JOB_COLUMNS = ["msg_partition", "msg_offset", "vehicle_id", "temperature", "humidity", "radiation", "speed",
-               "latitude", "longitude", "timestamp", "ts", "violation_flag"]
-CONFIRMED_COLUMNS = ["msg_partition", "msg_offset", "hospital_id", "vaccine_id", "quantity", "timestamp",
-                     "expected_delivery", "ts", "transit_hours", "estimated_delivery", "delivery_anomaly"]
+FLAGGED_SCHEMA = ("msg_partition int, msg_offset bigint, vehicle_id string, temperature double, humidity double, radiation double, "
+                  "speed double, latitude double, longitude double, timestamp string, ts timestamp, violation_flag boolean")
+CONFIRMED_SCHEMA = ("msg_partition int, msg_offset bigint, hospital_id int, vaccine_id int, quantity int, timestamp string, "
+                    "expected_delivery string, ts timestamp, transit_hours int, estimated_delivery string, delivery_anomaly double")
+JOB_COLUMNS = [field.split()[0] for field in FLAGGED_SCHEMA.split(", ")]
+CONFIRMED_COLUMNS = [field.split()[0] for field in CONFIRMED_SCHEMA.split(", ")]
 LEDGER_COLUMNS = ["warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "ts",
                   "timestamp", "delta", "quantity", "skipped"]
 
@@ -470,6 +472,19 @@ def predict_inventory(ledger_rows: DataFrame, fitted: InventoryModels) -> DataFr
     return joined.withColumn("predicted_demand", pred).drop("_day", "_w")
 
 
+def predict_changes(changes: DataFrame, fitted: InventoryModels) -> DataFrame:
+    """Balance changes of a stream with their anomaly score and next-day demand forecast.
+
+    The forecast input comes with each row: ``history`` has the units requested and the
+    closing balance of the seven days before it, as the stream's own totals have them.
+    """
+    known = [F.col("history")[i].cast("double") for i in range(2 * models.WINDOW_DAYS)]
+    known[-1] = F.col("quantity").cast("double")
+    window = [x for demand, stock in zip(known[::2], known[1::2]) for x in (demand, stock, stock / F.lit(15.0), F.lit(0.0))]
+    pred = F.when(F.col("history").isNotNull(), models.linear_forecast(fitted.forecaster, window))
+    return models.score_inventory(changes, fitted.balance).withColumn("predicted_demand", pred)
+
+
 def inventory_predictions(ledger_rows: DataFrame) -> DataFrame:
     """Ledger rows scored with models fitted on the same ledger."""
     return predict_inventory(ledger_rows, fit_inventory_models(ledger_rows))

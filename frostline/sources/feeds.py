@@ -30,13 +30,16 @@ def conform_feed(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when its files would leave most of them idle.
 
-    A landed file of one Parquet row group is read by one task; decoding JSON
-    is CPU-bound, so moving the rows pays for itself where it makes the work
-    at least eight times as parallel. Other inputs are read where they are.
+    A landed file of one Parquet row group is read by one task, however many splits it
+    has; decoding JSON is CPU-bound, so moving the rows pays for itself where it makes
+    the work at least four times as parallel. Inputs with a split for every core are read
+    where they are; for smaller ones a count without columns tells which splits have rows.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 8 <= cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < 2 * cores:
+        busy = df.select(F.spark_partition_id().alias("split")).distinct().count()
+        if busy * 4 <= cores:
+            return df.repartition(cores)
     return df
 
 

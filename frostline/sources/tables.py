@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.events import utc_day
@@ -30,12 +30,40 @@ def write_table_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict
     return writer.start()
 
 
-def read_table(spark: SparkSession, path: str, start: dt.date | None = None,
-               end: dt.date | None = None) -> DataFrame:
-    """Read an event-date table, pruning partitions to ``start <= event_date <= end``."""
-    df = spark.read.parquet(path)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def date(day: dt.date) -> Column:
+    """A date literal, also for years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def replace_days(rows: DataFrame, path: str) -> None:
+    """Put ``rows`` in place of all rows of their days; other days stay. Repeating it changes nothing.
+
+    ``rows`` must come from elsewhere than the table, so that a failed run can be repeated.
+    """
+    (rows.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(path))
+
+
+def read_landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of a known schema; empty when nothing has been written yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def read_table(spark: SparkSession, path: str, start: dt.date | None = None, end: dt.date | None = None,
+               schema: str | None = None) -> DataFrame:
+    """Read an event-date table, pruning partitions to ``start <= event_date <= end``.
+
+    With a ``schema`` (without ``event_date``) a table that is not there yet is empty.
+    """
+    df = read_landed(spark, path, f"{schema}, event_date date") if schema else spark.read.parquet(path)
     if start is not None:
-        df = df.filter(F.col("event_date") >= F.lit(start))
+        df = df.filter(F.col("event_date") >= date(start))
     if end is not None:
-        df = df.filter(F.col("event_date") <= F.lit(end))
+        df = df.filter(F.col("event_date") <= date(end))
     return df

@@ -1,85 +1,83 @@
-"""A stock ledger kept as a table that new movements extend or correct.
+"""A stock ledger in event order, kept as a table that new movements extend or correct.
 
 An update finds the earliest day that its new movements touch, takes the
 balances at the end of the day before, and computes that day and the later ones
 again with the parallel ledger. The table therefore holds the same rows however
 the movements were split into batches, and replayed records change nothing.
+
+The days are first written aside in full, then put into the table by overwriting
+their partitions. Where a run fails in between, its repetition finds them ready and
+overwrites the same partitions again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.events import utc_day
 from frostline.operators.ledger import ledger
 from frostline.session import materialize
-from frostline.sources.versions import DayVersions, date
+from frostline.sources.tables import date, exists, read_table, replace_days
 
 MOVEMENT_KEY = ["kind", "msg_partition", "msg_offset", "slot"]
 LEDGER_SCHEMA = ("warehouse_id int, vaccine_id int, kind int, slot int, msg_partition int, msg_offset bigint, "
                  "msg_time timestamp, ts timestamp, timestamp string, delta bigint, quantity bigint, skipped boolean")
-CLOSING_SCHEMA = ("warehouse_id int, balance bigint, movements bigint, last_msg_time timestamp, last_ts timestamp")
+CLOSING_SCHEMA = "warehouse_id int, balance bigint"
+COLUMNS = [field.split()[0] for field in LEDGER_SCHEMA.split(", ")]
 
 
 class LedgerTable:
-    """The ledger under ``root``, its days being those of the first column of ``order``."""
+    """The ledger under ``root``, its days being those of the first column of ``order``; one job at a time writes it."""
 
     def __init__(self, spark: SparkSession, root: str, order: list[str]):
-        self.order, self.days = order, DayVersions(spark, root)
+        self.spark, self.root, self.order = spark, root, order
 
-    def rows(self, first=None, last=None, below: int | None = None) -> DataFrame:
+    def rows(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
         """Ledger rows with their ``event_date``, optionally of some days only."""
-        return self.days.read("ledger", LEDGER_SCHEMA, first, last, below)
+        return read_table(self.spark, f"{self.root}/ledger", first, last, LEDGER_SCHEMA)
 
-    def current(self) -> DataFrame:
-        """One row per warehouse: its balance, movements so far and the times of the last one."""
-        closings = self.days.read("closings", CLOSING_SCHEMA)
-        last = F.max_by(F.struct("balance", "last_msg_time", "last_ts"), "event_date").alias("last")
-        return closings.groupBy("warehouse_id").agg(last, F.sum("movements").alias("movements")).select(
-            "warehouse_id", "last.balance", "movements", "last.last_msg_time", "last.last_ts")
+    def _ready(self, batch_id: int) -> DataFrame | None:
+        """The days that an earlier attempt at this batch has written aside."""
+        if not exists(self.spark, f"{self.root}/next/_SUCCESS"):
+            return None
+        days = self.spark.read.schema(f"{LEDGER_SCHEMA}, event_date date, changed boolean, batch_id bigint").parquet(f"{self.root}/next")
+        return None if days.filter(F.col("batch_id") == batch_id).isEmpty() else days
 
-    def update(self, movements: DataFrame, version: int) -> DataFrame | None:
+    def update(self, movements: DataFrame, batch_id: int) -> DataFrame | None:
         """Take in ``movements`` and return the rows that are new or have another balance.
 
-        None if all of them were known. Repeating an update with the same
-        version and movements changes nothing and returns the same rows.
+        None if all of them were known. A repeated batch gives the same table and the same rows.
         """
-        if version not in {v for v, _, _ in self.days.ranges(version + 1)}:
-            first = self._write(movements, version)
-            if first is None:
+        days = self._ready(batch_id)
+        if days is None:
+            if not self._prepare(movements, batch_id):
                 return None
-            self.days.commit(version, first)
-        written = self.days.read("ledger", LEDGER_SCHEMA, below=version + 1)
-        first = next(a for v, a, _ in self.days.ranges(version + 1) if v == version)
-        same = [*MOVEMENT_KEY, "quantity", "skipped"]
-        return written.filter(F.col("event_date") >= date(first)).join(
-            self.rows(first, below=version).select(*same), same, "left_anti")
+            days = self._ready(batch_id)
+        replace_days(days.select(*COLUMNS, "event_date"), f"{self.root}/ledger")
+        closings = days.groupBy("warehouse_id", "event_date").agg(F.max_by("quantity", F.struct(*self.order)).alias("balance"))
+        replace_days(closings, f"{self.root}/closings")
+        return days.filter("changed").select(*COLUMNS, "event_date")
 
-    def _write(self, movements: DataFrame, version: int):
-        day = utc_day(F.col(self.order[0]))
-        new = materialize(movements.withColumn("event_date", day).dropDuplicates(MOVEMENT_KEY))
+    def _prepare(self, movements: DataFrame, batch_id: int) -> bool:
+        """Write aside all days from the first one that changes; False if none does."""
+        new = materialize(movements.withColumn("event_date", utc_day(F.col(self.order[0]))).dropDuplicates(MOVEMENT_KEY))
         span = lambda rows: rows.agg(F.min("event_date"), F.max("event_date")).first()
         first, last = span(new)
-        if first is None:
-            return None
-        if self.days.ranges(version):
-            known = self.rows(first, last, version).select(*MOVEMENT_KEY)
-            new = materialize(new.join(known, MOVEMENT_KEY, "left_anti"))
+        if first is not None:
+            new = materialize(new.join(self.rows(first, last).select(*MOVEMENT_KEY), MOVEMENT_KEY, "left_anti"))
             first, _ = span(new)
-            if first is None:
-                return None
-        closings = self.days.read("closings", CLOSING_SCHEMA, below=version)
-        opening = closings.filter(F.col("event_date") < date(first)).groupBy("warehouse_id").agg(
-            F.max_by("balance", "event_date").alias("balance"))
-        every = self.rows(first, below=version).select(*new.columns).unionByName(new)
-        columns = [c.split()[0] for c in LEDGER_SCHEMA.split(", ")]
-        self.days.write(ledger(every, order=self.order, opening=opening).select(*columns, "event_date"), "ledger", version)
-        written = self.days.spark.read.schema(f"{LEDGER_SCHEMA}, event_date date").parquet(
-            f"{self.days.root}/ledger/version={version}")
-        last_row = F.max_by(F.struct("quantity", "msg_time", "ts"), F.struct(*self.order)).alias("last")
-        self.days.write(written.groupBy("warehouse_id", "event_date").agg(last_row, F.count("*").alias("movements")).select(
-            "warehouse_id", F.col("last.quantity").alias("balance"), "movements",
-            F.col("last.msg_time").alias("last_msg_time"), F.col("last.ts").alias("last_ts"), "event_date"),
-            "closings", version)
-        return first
+        if first is None:
+            return False
+        opening = read_table(self.spark, f"{self.root}/closings", schema=CLOSING_SCHEMA).filter(F.col("event_date") < date(first)).groupBy(
+            "warehouse_id").agg(F.max_by("balance", "event_date").alias("balance"))
+        before = self.rows(first)
+        found = ledger(before.select(*new.columns).unionByName(new), order=self.order, opening=opening)
+        same = before.select(*MOVEMENT_KEY, F.struct("quantity", "skipped").alias("_before"))
+        (found.join(same, MOVEMENT_KEY, "left")
+         .withColumn("changed", ~F.col("_before").eqNullSafe(F.struct("quantity", "skipped")))
+         .select(*COLUMNS, "event_date", "changed", F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").parquet(f"{self.root}/next"))
+        return True

@@ -12,39 +12,29 @@ with overwrite, so a batch replayed after a failure replaces itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from frostline.operators import encode, models, orders, quarantine, sensors
+from frostline.operators import encode, models, orders, quarantine, sensors, stock
 from frostline.operators.decode import FACTORY_COLUMNS, ORDER_COLUMNS, SENSOR_COLUMNS, decode_factory, \
     decode_orders, decode_sensor
-from frostline.operators.ledger import ARRIVAL_ORDER
+from frostline.operators.ledger import LEDGER_ORDER
 from frostline.plans import inputs
-from frostline.plans.queries import CONFIRMED_COLUMNS, JOB_COLUMNS, fit_inventory_models, predict_inventory
-from frostline.session import scratch_path
+from frostline.plans.queries import (
+    CONFIRMED_COLUMNS, CONFIRMED_SCHEMA, FLAGGED_SCHEMA, JOB_COLUMNS, fit_inventory_models, predict_changes)
+from frostline.session import materialize, scratch_path
 from frostline.sources.feeds import read_feed_stream, read_routes, table_path
-from frostline.sources.tables import with_event_date, write_table_stream
+from frostline.sources.tables import read_landed, with_event_date
 from frostline.streaming import flows
+from frostline.streaming.balances import CHANGE_SCHEMA, balance_changes, open_changes
 from frostline.streaming.ledger_table import LedgerTable
 
 AVAILABLE_NOW = {"availableNow": True}
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _read_landed(spark: SparkSession, path: str) -> DataFrame | None:
-    """A landed table, or None when no batch has written a data file there yet."""
-    if not _path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+STOCK_SCHEMA = "warehouse_id int, balance bigint, movements bigint, last_msg_time timestamp, last_ts timestamp"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def await_all(queries: list) -> None:
@@ -61,46 +51,45 @@ def await_all(queries: list) -> None:
         running[0].awaitTermination(1)
 
 
-def fan_out(branches: dict, checkpoint_root: str) -> None:
-    """Start one streaming query per output branch, each with its own checkpoint, and wait.
+def fan_out(rows: DataFrame, branches: dict, out: str, name: str, trigger: dict, kafka: dict | None = None,
+            keyed: dict | None = None) -> None:
+    """Run one stream into several outputs: each batch is read and decoded once.
 
-    ``branches`` maps a branch name to a function that starts that branch's
-    query given its checkpoint folder. All branches read the same source
-    independently and resume from their own offsets; if one fails, the
-    others are stopped and the error is raised.
+    ``branches`` maps an output's name to a function from a batch to the rows of that
+    output. They are written to ``out/<output>/batch_id=N``, by ``event_date`` where they
+    have one, so a repeated batch replaces itself. Outputs for which ``kafka``
+    ({"options": ..., "topics": {output: topic}}) names a topic go there instead, at least once.
+    ``keyed`` maps a table's name to its key and such a function: each batch replaces the
+    rows of the keys it holds, one folder a key, so keep keys few.
     """
-    await_all([start(f"{checkpoint_root}/{name}") for name, start in branches.items()])
+    topics = (kafka or {}).get("topics", {})
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for output, make in branches.items():
+                made = make(batch)
+                if output in topics:
+                    made.write.format("kafka").options(**kafka["options"]).option("topic", topics[output]).save()
+                else:
+                    by_day = ["event_date"] if "event_date" in made.columns else []
+                    made.write.mode("overwrite").partitionBy(*by_day).parquet(f"{out}/{output}/batch_id={batch_id}")
+            for table, (key, make) in (keyed or {}).items():
+                make(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(f"{out}/{table}")
+        finally:
+            batch.unpersist()
 
-def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
-           partition_by: list | None = None, mode: str = "append"):
-    w = (df.writeStream.format(fmt).option("path", sink).option("checkpointLocation", checkpoint)
-         .outputMode(mode).trigger(**trigger))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    return w.start()
+    await_all([rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoints/{name}")
+               .trigger(**trigger).start()])
 
 
 def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All micro-batch outputs written under ``path/batch_id=N``; empty when none has data yet."""
-    landed = _read_landed(spark, path)
-    if landed is None:
-        return spark.createDataFrame([], schema + ", batch_id int")
-    return landed
+    """All micro-batch outputs written under ``path/batch_id=N``; empty when there are none yet."""
+    return read_landed(spark, path, f"{schema}, batch_id int")
 
 
 # ------------------------------------------------------------------ sensor job
 
-def _publish(messages: DataFrame, name: str, out: str, trigger: dict, kafka: dict | None):
-    """Publish (key, value) messages: to a Kafka topic when ``kafka`` names one, else to ``out/name``."""
-    checkpoint = f"{out}/_checkpoints/{name}"
-    if kafka and name in kafka.get("topics", {}):
-        return (messages.writeStream.format("kafka").options(**kafka["options"])
-                .option("topic", kafka["topics"][name]).option("checkpointLocation", checkpoint)
-                .outputMode("append").trigger(**trigger).start())
-    return _start(messages, f"{out}/{name}", checkpoint, trigger)
-
-
 def stream_sensor_flags(spark: SparkSession, data_dir: str, out: str | None = None,
                         source: str | None = None, max_files: int | None = None,
                         trigger: dict = AVAILABLE_NOW, limits: sensors.Limits = sensors.Limits(),
@@ -115,13 +104,11 @@ def stream_sensor_flags(spark: SparkSession, data_dir: str, out: str | None = No
     out = out or scratch_path(spark, "sensor_flags")
     if feed is None:
         feed = read_feed_stream(spark, source or table_path(data_dir, "sensor_feed"), max_files)
-    flagged = flows.flagged_stream(feed, limits)
-    landed = write_table_stream(with_event_date(flagged.select(*JOB_COLUMNS)), f"{out}/flagged_readings",
-                                f"{out}/_checkpoints/flagged_readings", trigger)
-    topic = _publish(encode.encode_flagged(flagged).select("key", "value"), "flagged_sensor_topic", out,
-                     trigger, kafka)
-    await_all([landed, topic])
-    return spark.read.parquet(f"{out}/flagged_readings").select(*JOB_COLUMNS)
+    fan_out(flows.flagged_stream(feed, limits), {
+        "flagged_readings": lambda batch: with_event_date(batch.select(*JOB_COLUMNS)),
+        "flagged_sensor_topic": lambda batch: encode.encode_flagged(batch).select("key", "value"),
+    }, out, "flagged", trigger, kafka)
+    return read_landed(spark, f"{out}/flagged_readings", FLAGGED_SCHEMA)
 
 
 # ------------------------------------------------------------------ order job
@@ -143,105 +130,142 @@ def stream_order_confirmation(spark: SparkSession, data_dir: str, out: str | Non
     if feed is None:
         feed = read_feed_stream(spark, source or table_path(data_dir, "order_feed"), max_files)
     confirmed = flows.confirmed_stream(feed, routes, scaler, model)
-    movements = confirmed.select(F.col("vaccine_id").alias("warehouse_id"), "vaccine_id",
-                                 F.lit(1).alias("kind"), F.lit(1).alias("slot"),
-                                 (-F.col("quantity").cast("bigint")).alias("delta"), "ts", "msg_partition",
-                                 "msg_offset", "timestamp")
-    fan_out({
-        "confirmed_orders": lambda ck: write_table_stream(
-            with_event_date(confirmed.select(*CONFIRMED_COLUMNS)), f"{out}/confirmed_orders", ck, trigger),
-        "confirmed_orders_topic": lambda ck: _publish(
-            encode.encode_rows(confirmed, CONFIRMED_COLUMNS), "confirmed_orders_topic", out, trigger, kafka),
-        "order_movements": lambda ck: write_table_stream(
-            with_event_date(movements), f"{out}/order_movements", ck, trigger),
-    }, f"{out}/_checkpoints")
-    return spark.read.parquet(f"{out}/confirmed_orders").select(*CONFIRMED_COLUMNS)
+    fan_out(confirmed, {
+        "confirmed_orders": lambda batch: with_event_date(batch.select(*CONFIRMED_COLUMNS)),
+        "confirmed_orders_topic": lambda batch: encode.encode_rows(batch, CONFIRMED_COLUMNS),
+        "order_movements": lambda batch: with_event_date(stock.order_movements(batch)),
+    }, out, "confirmed", trigger, kafka)
+    return read_landed(spark, f"{out}/confirmed_orders", CONFIRMED_SCHEMA)
 
 
 # ------------------------------------------------------------------ stock ledger
 
-def _latest_version(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """The newest version of a keyed table; empty (with ``schema``) before any batch wrote one."""
-    versions = _read_landed(spark, table)
-    if versions is None:
-        return spark.createDataFrame([], schema)
-    top = versions.agg(F.max("v")).first()[0]
-    return versions.filter(F.col("v") == top).drop("v")
+def _feeds(spark: SparkSession, data_dir: str, feeds: tuple | None, factory_source: str | None, order_source: str | None,
+           max_files: int | None, receipts_only: bool = False) -> list[DataFrame]:
+    """The factory and order feeds as streams: the caller's own, or the landed files."""
+    if feeds is not None:
+        return list(feeds)
+    found = [read_feed_stream(spark, factory_source or table_path(data_dir, "factory_feed"), max_files)]
+    if not receipts_only:
+        found.append(read_feed_stream(spark, order_source or table_path(data_dir, "order_feed"), max_files))
+    return found
 
 
-def run_ledger(spark: SparkSession, data_dir: str, out: str, order: list[str] = ARRIVAL_ORDER,
-               factory_source: str | None = None, order_source: str | None = None, max_files: int | None = None,
-               trigger: dict = AVAILABLE_NOW, feeds: tuple | None = None, kafka: dict | None = None,
-               receipts_only: bool = False, topic_name: str = "inventory_updates_topic",
-               encode_changes=encode.encode_inventory_updates) -> LedgerTable:
-    """Keep the ledger table under ``out`` up to date from both feeds and publish each balance change.
+def run_ledger(spark: SparkSession, data_dir: str, out: str, factory_source: str | None = None, order_source: str | None = None,
+               max_files: int | None = None, trigger: dict = AVAILABLE_NOW, feeds: tuple | None = None,
+               kafka: dict | None = None) -> LedgerTable:
+    """Keep the event-order ledger table under ``out`` up to date from both feeds and publish each balance change.
 
     A late movement corrects the rows after it, and each corrected balance is
     published again. ``feeds`` may give live (factory, order) streams; ``kafka``
-    that names a topic for ``topic_name`` publishes to Kafka (at least once, as
-    Kafka writes are). ``encode_changes`` turns changed rows into messages.
+    that names a topic for ``inventory_updates_topic`` publishes to Kafka (at least once).
     """
-    if feeds is None:
-        feeds = [read_feed_stream(spark, factory_source or table_path(data_dir, "factory_feed"), max_files)]
-        if not receipts_only:
-            feeds.append(read_feed_stream(spark, order_source or table_path(data_dir, "order_feed"), max_files))
-    table = LedgerTable(spark, f"{out}/stock", order)
-    topic = (kafka or {}).get("topics", {}).get(topic_name)
+    found = _feeds(spark, data_dir, feeds, factory_source, order_source, max_files)
+    table = LedgerTable(spark, f"{out}/stock", LEDGER_ORDER)
+    topic = (kafka or {}).get("topics", {}).get("inventory_updates_topic")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = table.update(batch, batch_id)
         if changed is None:
             return
-        messages = encode_changes(changed).select("key", "value")
+        messages = encode.encode_inventory_updates(changed).select("key", "value")
         if topic:
             messages.write.format("kafka").options(**kafka["options"]).option("topic", topic).save()
         else:
-            messages.write.mode("overwrite").parquet(f"{out}/{topic_name}/batch_id={batch_id}")
+            messages.write.mode("overwrite").parquet(f"{out}/inventory_updates_topic/batch_id={batch_id}")
 
-    await_all([flows.movement_stream(*feeds).writeStream.foreachBatch(sink)
+    await_all([flows.movement_stream(*found).writeStream.foreachBatch(sink)
                .option("checkpointLocation", f"{out}/_checkpoints/ledger").trigger(**trigger).start()])
     return table
 
 
+def _last_changes(changes: DataFrame) -> DataFrame:
+    """One row per warehouse: its balance, the number of its movements and the times of the last one."""
+    last = F.max_by(F.struct(F.col("quantity").alias("balance"), "movements", F.col("msg_time").alias("last_msg_time"),
+                             F.col("ts").alias("last_ts")), "movements").alias("last")
+    return changes.groupBy("warehouse_id").agg(last).select("warehouse_id", "last.*")
+
+
+def run_balances(spark: SparkSession, data_dir: str, out: str, factory_source: str | None = None, order_source: str | None = None,
+                 max_files: int | None = None, trigger: dict = AVAILABLE_NOW, feeds: tuple | None = None, kafka: dict | None = None,
+                 receipts_only: bool = False, lateness: str = "10 minutes", period: int = 3600,
+                 topic_name: str = "inventory_updates_topic", encode_changes=encode.encode_inventory_updates) -> DataFrame:
+    """Keep warehouse balances in the stream's state, in order of arrival; return the changes still to come.
+
+    A movement is applied once both feeds have passed its slot of ``period`` seconds by
+    ``lateness``; then its balance is landed, published and put into the table of current
+    stock. Give a live stream a short period. Returned are the movements that still wait,
+    with the balances they will get if nothing comes between.
+    """
+    found = [feed.withWatermark("msg_time", lateness) for feed in
+             _feeds(spark, data_dir, feeds, factory_source, order_source, max_files, receipts_only)]
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # keyed state with timers needs it; a running stream keeps its own copy
+    try:
+        fan_out(balance_changes(flows.movement_stream(*found), period), {
+            "balances": lambda batch: batch,
+            topic_name: lambda batch: encode_changes(batch).select("key", "value"),
+        }, out, "balances", trigger, kafka, keyed={"current_stock": ("warehouse_id", _last_changes)})
+        return materialize(open_changes(spark, f"{out}/_checkpoints/balances"))
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
+def _every_change(spark: SparkSession, data_dir: str, out: str, **options) -> DataFrame:
+    waiting = run_balances(spark, data_dir, out, **options)
+    return _batches(spark, f"{out}/balances", CHANGE_SCHEMA).drop("batch_id").unionByName(waiting)
+
+
 def stream_stock_ledger(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
     """Warehouse balances kept continuously from both feeds, in arrival order, across restarts.
 
-    ``options`` are those of :func:`run_ledger`.
+    ``options`` are those of :func:`run_balances`.
     """
-    table = run_ledger(spark, data_dir, out or scratch_path(spark, "stock_ledger_stream"), **options)
-    return table.rows().select("warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "msg_time",
-                               "ts", "delta", "quantity", "skipped")
+    changes = _every_change(spark, data_dir, out or scratch_path(spark, "stock_ledger_stream"), **options)
+    return changes.select("warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "msg_time",
+                          "ts", "delta", "quantity", "skipped")
 
 
 def stream_running_receipts(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
     """Running units received per warehouse from the factory stream, kept across restarts.
 
-    Receipts never meet the zero-stock rule, so this is the ledger of receipts alone.
+    Receipts never meet the zero-stock rule, so these are the balances of receipts alone.
     """
-    table = run_ledger(spark, data_dir, out or scratch_path(spark, "running_receipts_stream"), receipts_only=True, **options)
-    return table.rows().select("warehouse_id", "vaccine_id", "slot", "msg_partition", "msg_offset", "msg_time", "ts",
-                               "delta", "quantity")
+    changes = _every_change(spark, data_dir, out or scratch_path(spark, "running_receipts_stream"), receipts_only=True, **options)
+    return changes.select("warehouse_id", "vaccine_id", "slot", "msg_partition", "msg_offset", "msg_time", "ts",
+                          "delta", "quantity")
 
 
 def stream_inventory_predictions(spark: SparkSession, data_dir: str, out: str | None = None, history: DataFrame | None = None,
                                  **options) -> DataFrame:
     """Score every stock change for anomaly and next-day demand as it arrives.
 
-    The models are fitted beforehand on ``history``, a ledger (by default that
-    of the landed feeds), and each changed balance is published with its scores.
+    The models are fitted beforehand on ``history``, a ledger (by default that of the
+    landed feeds), and never again. The days that a forecast looks back on come from the
+    stream's own state, so forecasts go on however long ago the models were fitted.
     """
     fitted = fit_inventory_models(history if history is not None else inputs.ledger_rows(spark, data_dir))
-    table = run_ledger(spark, data_dir, out or scratch_path(spark, "inventory_predictions_stream"),
-                       topic_name="inventory_predictions_topic",
-                       encode_changes=lambda rows: encode.encode_predictions(predict_inventory(rows, fitted)), **options)
-    return predict_inventory(table.rows(), fitted).select(
+    changes = _every_change(spark, data_dir, out or scratch_path(spark, "inventory_predictions_stream"),
+                            topic_name="inventory_predictions_topic",
+                            encode_changes=lambda rows: encode.encode_predictions(predict_changes(rows, fitted)), **options)
+    return predict_changes(changes, fitted).select(
         "warehouse_id", "vaccine_id", "kind", "slot", "msg_partition", "msg_offset", "msg_time", "ts", "quantity",
         "anomaly_score", "predicted_demand")
 
 
 def current_stock_upsert(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
-    """The keyed current-stock table (one row per warehouse) after the stream."""
-    return run_ledger(spark, data_dir, out or scratch_path(spark, "current_stock"), **options).current()
+    """The keyed current-stock table (one row per warehouse) after the stream.
+
+    Each batch replaces the rows of the warehouses it changed, so a repeated batch changes nothing.
+    """
+    out = out or scratch_path(spark, "current_stock")
+    waiting = _last_changes(run_balances(spark, data_dir, out, **options))
+    table = read_landed(spark, f"{out}/current_stock", STOCK_SCHEMA).select(*waiting.columns)
+    row = F.max_by(F.struct(*waiting.columns), "movements").alias("row")
+    return table.unionByName(waiting).groupBy(F.col("warehouse_id").alias("w")).agg(row).select("row.*")
 
 
 # ------------------------------------------------------------------ vehicle status
@@ -249,32 +273,26 @@ def current_stock_upsert(spark: SparkSession, data_dir: str, out: str | None = N
 def vehicle_status_upsert(spark: SparkSession, data_dir: str, out: str | None = None,
                           source: str | None = None, max_files: int | None = None,
                           trigger: dict = AVAILABLE_NOW) -> DataFrame:
-    """Keyed table of each vehicle's latest reading; late readings never overwrite newer ones."""
+    """Keyed table of each vehicle's latest reading; late readings never overwrite newer ones.
+
+    The stream's state holds the latest reading of each vehicle, and every batch writes the
+    table anew: it has one row per vehicle, whatever the readings. Replays change no maximum.
+    """
     out = out or scratch_path(spark, "vehicle_status")
-    table = f"{out}/vehicle_status"
-    cols = ["ts", "temperature", "humidity", "radiation", "speed", "latitude", "longitude", "violation_flag"]
-    rank = F.struct("ts", "msg_time", "msg_partition", "msg_offset")
+    schema = ("vehicle_id string, ts timestamp, temperature double, humidity double, radiation double, speed double, "
+              "latitude double, longitude double, violation_flag boolean")
+    columns = [field.split()[0] for field in schema.split(", ")[1:]]
     feed = read_feed_stream(spark, source or table_path(data_dir, "sensor_feed"), max_files)
-    flagged = flows.flagged_stream(feed).filter(F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull())
+    flagged = sensors.flag_violations(decode_sensor(feed)).filter(F.col("vehicle_id").isNotNull() & F.col("ts").isNotNull())
+    latest = flagged.groupBy("vehicle_id").agg(F.max_by(
+        F.struct(*columns), F.struct("ts", "msg_time", "msg_partition", "msg_offset")).alias("last")).select("vehicle_id", "last.*")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("vehicle_id", rank.alias("_rank"), F.struct(*cols).alias("_row"))
-        if _path_exists(spark, table):
-            versions = spark.read.parquet(table).filter(F.col("v") < batch_id)
-            top = versions.agg(F.max("v")).first()[0]
-            if top is not None:
-                fresh = fresh.unionByName(versions.filter(F.col("v") == top).drop("v"))
-        merged = fresh.groupBy("vehicle_id").agg(F.max_by("_row", "_rank").alias("_row"),
-                                                 F.max("_rank").alias("_rank"))
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    q = (flagged.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoints/status")
-         .trigger(**trigger).start())
-    await_all([q])
-    empty = ("vehicle_id string, _row struct<ts: timestamp, temperature: double, humidity: double, "
-             "radiation: double, speed: double, latitude: double, longitude: double, violation_flag: boolean>, "
-             "_rank struct<ts: timestamp, msg_time: timestamp, msg_partition: int, msg_offset: bigint>")
-    return _latest_version(spark, table, empty).select("vehicle_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+        batch.write.mode("overwrite").parquet(f"{out}/vehicle_status")
+
+    await_all([latest.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoints/status")
+               .outputMode("complete").trigger(**trigger).start()])
+    return read_landed(spark, f"{out}/vehicle_status", schema)
 
 
 # ------------------------------------------------------------------ windows and retries
@@ -362,13 +380,7 @@ def feed_landing(spark: SparkSession, data_dir: str, out: str | None = None, sou
                        .option("checkpointLocation", f"{out}/_checkpoints/{feed_name}")
                        .trigger(**trigger).start())
     await_all(started)
-    counts = None
-    for feed_name in specs:
-        for status, folder in (("landed", f"landed_{feed_name}"), ("quarantined", f"quarantine_{feed_name}")):
-            landed = _read_landed(spark, f"{out}/{folder}")
-            if landed is None:
-                continue
-            c = (landed.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(feed_name).alias("feed"), "event_date", F.lit(status).alias("status"), "rows"))
-            counts = c if counts is None else counts.unionByName(c)
-    return counts
+    counts = [_batches(spark, f"{out}/{folder}_{feed_name}", "msg_offset bigint, event_date date").groupBy("event_date").agg(
+        F.count("*").alias("rows")).select(F.lit(feed_name).alias("feed"), "event_date", F.lit(status).alias("status"), "rows")
+        for feed_name in specs for status, folder in (("landed", "landed"), ("quarantined", "quarantine"))]
+    return reduce(DataFrame.unionByName, counts)

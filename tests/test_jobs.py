@@ -1,4 +1,4 @@
-"""Jobs that keep tables across runs: more input, repeated runs and failures before a commit."""
+"""Jobs that keep tables across runs: more input, repeated runs, failures in mid-write and empty feeds."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from frostline.operators import models
 from frostline.plans import jobs, queries
-from frostline.sources.versions import DayVersions
+from frostline.sources.tables import replace_days
+from frostline.streaming import ledger_table
 from tests.compare import rows_of
 
 
@@ -27,18 +28,19 @@ def land(data: str, folder: str, share: float) -> None:
         pq.write_table(table.slice(landed, upto - landed), f"{folder}/{name}.parquet/{upto}.parquet")
 
 
-def test_ledger_and_predictions_take_in_new_files_and_survive_a_failed_commit(spark, data_root, scratch, monkeypatch):
+def test_ledger_and_predictions_take_in_new_files_and_survive_a_failure_in_mid_write(spark, data_root, scratch, monkeypatch):
     data, feeds, out = f"{data_root}/sf0.001", f"{scratch}/feeds", f"{scratch}/out"
     land(data, feeds, 0.5)
     first = jobs.stock_ledger_job(spark, feeds, out)
     assert rows_of(first, queries.LEDGER_COLUMNS) == rows_of(queries.stock_ledger(spark, feeds), queries.LEDGER_COLUMNS)
     land(data, feeds, 1)
 
-    def fail(*_):
-        raise OSError("the commit fails in this test")
+    def fail(rows, path):
+        replace_days(rows.filter("dayofmonth(event_date) % 2 = 0"), path)
+        raise OSError("the write fails half-way in this test")
 
     with monkeypatch.context() as broken:
-        broken.setattr(DayVersions, "commit", fail)
+        broken.setattr(ledger_table, "replace_days", fail)
         with pytest.raises(Exception):
             jobs.stock_ledger_job(spark, feeds, out)
     got = jobs.inventory_prediction_job(spark, feeds, out)
@@ -77,3 +79,24 @@ def test_top_anomalies_are_the_highest_scores_in_order(spark, data_root):
     top = queries.top_delivery_anomalies(spark, data, k=10).orderBy("rank").collect()
     assert [r["rank"] for r in top] == list(range(1, 11))
     assert [round(r.delivery_anomaly, 9) for r in top] == [round(r.delivery_anomaly, 9) for r in best]
+
+
+EMPTY_RESULTS = {
+    "sensor_violation_job": queries.JOB_COLUMNS, "order_confirmation_job": queries.CONFIRMED_COLUMNS,
+    "stock_ledger_job": queries.LEDGER_COLUMNS, "dashboard_tables_job": ["table_name", "event_date", "rows"],
+    "feed_landing_job": ["feed", "event_date", "status", "rows"],
+}
+
+
+@pytest.mark.parametrize("name", EMPTY_RESULTS)
+def test_empty_feeds_give_empty_tables(spark, data_root, scratch, name):
+    land(f"{data_root}/sf0.001", scratch, 0)
+    result = getattr(jobs, name)(spark, scratch)
+    assert result.columns == EMPTY_RESULTS[name] and result.count() == 0
+
+
+def test_panels_over_empty_feeds_count_nothing(spark, data_root, scratch):
+    land(f"{data_root}/sf0.001", scratch, 0)
+    panels = jobs.dashboard_refresh_job(spark, scratch).collect()
+    assert {r.panel: r.value for r in panels} == dict.fromkeys(
+        ("total_orders", "delayed_orders", "ongoing_orders", "inventory_anomalies"), 0)

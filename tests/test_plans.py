@@ -9,6 +9,9 @@ import io
 
 from pyspark.sql import functions as F
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from frostline.operators import stock
 from frostline.plans import inputs, queries
 from frostline.sources.tables import read_table, with_event_date, write_table
@@ -83,3 +86,18 @@ def test_replay_dedupe_keeps_only_used_fields(spark, data_root):
     for b in blocks:
         inputs_line = next(line for line in b.splitlines() if line.startswith("Input"))
         assert "speed" not in inputs_line and "latitude" not in inputs_line and "_raw" not in inputs_line
+
+
+def test_file_of_one_row_group_is_decoded_by_every_task(spark, scratch):
+    from frostline.sources.feeds import spread
+    path = f"{scratch}/feed.parquet"
+    pq.write_table(pa.table({"value": [str(i) * 50 for i in range(200_000)]}), path, compression="none", row_group_size=200_000)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    try:
+        df = spark.read.parquet(path)
+        busy = lambda rows: rows.select(F.spark_partition_id()).distinct().count()
+        assert df.rdd.getNumPartitions() > 2 and busy(df) == 1  # several splits, one of them with rows
+        assert busy(spread(df)) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)

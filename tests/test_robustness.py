@@ -63,7 +63,8 @@ def test_a_first_arrival_months_behind_the_newest_is_kept(spark, scratch):
         records = feed_of(spark, [value] * 2, times).withColumn("msg_partition", F.lit(abs(days)))
         records.coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
         stream = flows.drop_replays(spark.readStream.schema(records.schema).parquet(f"{scratch}/feed"))
-        runs.await_all([runs._start(stream, f"{scratch}/out", f"{scratch}/checkpoint", runs.AVAILABLE_NOW)])
+        runs.await_all([stream.writeStream.format("parquet").option("path", f"{scratch}/out").option(
+            "checkpointLocation", f"{scratch}/checkpoint").trigger(**runs.AVAILABLE_NOW).start()])
     assert spark.read.parquet(f"{scratch}/out").count() == 4
 
 
