@@ -8,6 +8,7 @@ opened only when no open one has room.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,78 +20,59 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from frostline.llm.text import load
 
-KNOWN_WORDS = 200_000  # kept between batches: about 80 MB
-BATCH_CHARS = 2_000_000  # tokenized at a time, or one text if that is longer
+TEXTS = 1_000  # tokenized at a time
 
+# How byte-level BPE cuts a text before merging: English contractions, then letters, digits and other signs,
+# each with the space before them, then white space.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
-class WordEncoder:
-    """Token ids of whole texts, tokenizing each distinct word once.
 
-    A single space between two visible characters always starts a new token, so
-    the words after such spaces can be looked up. Texts with other white space
-    next to a space are tokenized as they are.
+class TextEncoder:
+    """Token ids of whole texts by a tokenizers JSON file.
+
+    The merges of a plain byte-level BPE run in tiktoken, which gives the same ids in a
+    fraction of the time; other tokenizers run as they are.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-
-    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        split, model = spec["pre_tokenizer"] or {}, spec["model"]
+        plain = (model["type"] == "BPE" and BYTE_LEVEL.items() <= split.items()
+                 and not (spec["normalizer"] or model.get("ignore_merges") or model.get("dropout")))
+        self.merges = self._merges(model) if plain else None
+
+    def _merges(self, model: dict):
+        """The model's merges by rank, and the token id of each rank."""
+        import tiktoken
+        # Tokens are spelled with a letter for each byte: printable ones stand for themselves, the others follow from 256 on.
+        hidden = [b for b in range(256) if b < 33 or 126 < b < 161 or b == 173]
+        byte = {chr(b): b for b in range(256) if b not in hidden} | {chr(256 + n): b for n, b in enumerate(hidden)}
+        tokens = [letter for letter in model["vocab"] if letter in byte]
+        tokens += ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        self.ids = np.array([model["vocab"][t] for t in tokens], "<u4")
+        ranks = {bytes(byte[letter] for letter in t): rank for rank, t in enumerate(tokens)}
+        return tiktoken.Encoding("merges", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_as_is(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Token ids of each word after a space. The words have no white space at their ends.
-
-        They are tokenized as one text with vertical tabs between them: such a tab before a
-        space is a token of its own.
-        """
-        ids = np.frombuffer(self.encode_whole(["\v".join(" " + w for w in words)])[0], "<u4")
-        ends = np.flatnonzero(ids == np.frombuffer(self.encode_whole(["\v"])[0], "<u4"))
-        if len(ends) != len(words) - 1:  # a word has a vertical tab itself
-            return self.encode_whole([" " + w for w in words])
-        data, ends = ids.tobytes(), ends.tolist()
-        return [data[4 * a:4 * b] for a, b in zip([0, *(end + 1 for end in ends)], [*ends, len(ids)])]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        split = [text.split(" ") for text in texts]
-        words = set().union(*split)
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {w: self.known[w] for w in words & self.known.keys()}  # the ones that come back
-        new = words - self.known.keys()
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            self.known.update(zip(some, self.encode_words(some)))
-        firsts = self.encode_whole([words[0] for words in split])
-        out = []
-        for text, words, first in zip(texts, split, firsts):
-            ids = list(map(self.known.__getitem__, words[1:]))
-            if ids and (None in ids or not words[0] or words[0][-1].isspace()):
-                out += self.encode_whole([text])
-            else:
-                out.append(first + b"".join(ids))
-        return out
-
-
-def by_size(texts: list[str]) -> Iterator[slice]:
-    """Cut a list of texts into slices of about BATCH_CHARS characters."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size > BATCH_CHARS or i + 1 == len(texts):
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
+        if not self.merges:
+            return self.encode_as_is(texts)
+        return [self.ids[self.merges.encode_to_numpy(text, disallowed_special=())].tobytes() for text in texts]
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per worker process, so that tasks share the words already known."""
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder per worker process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
-    return WordEncoder(path)
+    return TextEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 2,
@@ -105,16 +87,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 2
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = word_encoder(tokenizer), np.uint32(end_id).tobytes()
-        for batch, part in ((b, part) for b in batches for part in by_size(b["text"].fillna("").tolist())):
+        encoder, end = text_encoder(tokenizer), np.uint32(end_id).tobytes()
+        for batch in (b.iloc[i:i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].iloc[part], encoder.encode(batch["text"].iloc[part].fillna("").tolist())):
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):
                 ids += end
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 rows += [(doc_id, n, a, b - a, ids[4 * a:4 * b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-        encoder.known = {}  # the worker lives on and packs
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInPandas(

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from frostline.llm import (
@@ -243,15 +244,16 @@ def test_vocabulary_holds_the_most_frequent_words_that_fit(spark):
     assert len(maxent_lm.most_frequent(counts.limit(0), 5)) == 0
 
 
-def test_word_cache_keeps_to_its_limit(monkeypatch):
-    monkeypatch.setattr(packing, "KNOWN_WORDS", 500)
-    encoder = packing.WordEncoder(packing.default_tokenizer())
-    texts = [f"the old port of x{i} and\v y{i * 7}\nz " + " ".join(f"w{j}" for j in range(i, i + 50)) for i in range(600)]
-    for i in range(0, len(texts), 20):
-        part = texts[i:i + 20]
-        assert encoder.encode(part) == encoder.encode_whole(part)
-        assert len(encoder.known) <= 500 + len({w for text in part for w in text.split(" ")})
-    assert "the" in encoder.known
+def test_fast_merges_give_the_ids_of_the_tokenizer(data_root):
+    encoder = packing.TextEncoder(packing.default_tokenizer())
+    texts = pq.read_table(f"{data_root}/sf0.01/documents.parquet", columns=["text"])["text"].to_pylist()
+    draw = random.Random(2)
+    odd = ("a B 1 ' s é 漢 字 ß ½ ٣ \u0300 \U0001f600 . - <|endoftext|> 's 'LL "
+           "\x00 \x7f \xad \u200b \ufeff").split(" ") + list(" \t\n\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2003\u2028\u202f\u3000")
+    texts += ["".join(draw.choices(odd, k=draw.randrange(30))) for _ in range(5000)]
+    texts += ["x" * 100_000, " " * 100_000, "\n" * 100_000 + "a", "ab1." * 50_000]
+    wanted, found = encoder.encode_as_is(texts), encoder.encode(texts)
+    assert encoder.merges and [t[:80] for t, a, b in zip(texts, wanted, found) if a != b] == []
 
 
 def test_different_words_are_no_repeats_in_a_very_long_text(spark):
