@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.operators import encode, models, orders, quarantine, sensors, stock
+from frostline.operators import encode, models, orders, panels, quarantine, sensors, stock
 from frostline.operators.decode import FACTORY_COLUMNS, ORDER_COLUMNS, SENSOR_COLUMNS, decode_factory, \
     decode_orders, decode_sensor
 from frostline.operators.ledger import LEDGER_ORDER
@@ -138,6 +138,22 @@ def stream_order_confirmation(spark: SparkSession, data_dir: str, out: str | Non
     return read_landed(spark, f"{out}/confirmed_orders", CONFIRMED_SCHEMA)
 
 
+def live_order_panels(spark: SparkSession, data_dir: str, out: str | None = None, source: str | None = None,
+                      max_files: int | None = None, trigger: dict = AVAILABLE_NOW, feed: DataFrame | None = None,
+                      until: int | None = None) -> DataFrame:
+    """Keep the order panels current while orders arrive, and tell what each showed when.
+
+    Each batch lands its changes per second; ``panels.panels_at`` gives the values of any
+    moment from them. ``until`` is that of :func:`frostline.operators.panels.panel_history`.
+    """
+    out = out or scratch_path(spark, "live_order_panels")
+    if feed is None:
+        feed = read_feed_stream(spark, source or table_path(data_dir, "order_feed"), max_files)
+    routed = orders.attach_routes(decode_orders(flows.drop_replays(feed)), read_routes(spark, table_path(data_dir, "routes")))
+    fan_out(orders.estimate_delivery(routed), {"order_panel_changes": panels.order_panel_changes}, out, "order_panels", trigger)
+    return panels.panel_history(_batches(spark, f"{out}/order_panel_changes", panels.CHANGE_SCHEMA).drop("batch_id"), until)
+
+
 # ------------------------------------------------------------------ stock ledger
 
 def _feeds(spark: SparkSession, data_dir: str, feeds: tuple | None, factory_source: str | None, order_source: str | None,
