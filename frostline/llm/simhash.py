@@ -1,18 +1,21 @@
 """SimHash near-duplicate groups by multi-index hashing.
 
-Every text gets a 64-bit fingerprint of its word shingles. To find fingerprints
-that differ in at most two bits, each one enumerates the small Hamming ball
-inside each half of its word (one flipped bit at a time) and is entered in a
-table under every key so reached. Two fingerprints within two bits meet under
-the key halfway between them. A key holds at most 65 distinct fingerprints, so
-groups of any size stay linear: 65 short rows per distinct fingerprint, no
-bucket to cap and no pairs to expand.
+Every text gets a 64-bit fingerprint of its word shingles. Two fingerprints that
+differ in at most three bits have a half in which they differ in at most one. So
+there is a table for each half, keyed by its 32 bits: each fingerprint enumerates
+the small Hamming ball around each of its halves, fetches the table's entries
+under those keys, and keeps those whose complete distance is small enough.
+
+Many different fingerprints may share a half, as those of a large group of edited
+copies do. Entries under so crowded a key are not paired with one another: their
+fingerprints are linked through the values halfway between them, which takes a
+fixed number of rows for each, whatever the size of the group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -23,7 +26,8 @@ from frostline.llm.components import components
 from frostline.llm.text import load
 from frostline.session import materialize
 
-SEGMENTS = ((0, 32), (32, 64))
+HALF = 32
+CROWD = 64
 
 
 def text_fingerprint(text: str | None, shingle: int) -> int:
@@ -47,23 +51,43 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     return of_batch(text)
 
 
-def link(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Edges (a, b) that join all distinct ``print`` values within ``max_bits`` bits (0 or 2).
+def _masks(bits: int, flips: int) -> Column:
+    """All numbers of ``bits`` bits with at most ``flips`` of them set, as one array of signed longs."""
+    found = [sum(1 << bit for bit in chosen) for n in range(flips + 1) for chosen in combinations(range(bits), n)]
+    return F.array(*[F.lit(x - (1 << 64) if x >> 63 else x).cast("long") for x in found])
 
-    Each value is linked to the smallest one under every shared key, after a
-    check of their complete distance; values within reach of one another are
-    always connected, directly or through that smallest one.
+
+def _link_by_midpoints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Edges that connect all fingerprints within ``max_bits`` bits, without pairing them.
+
+    Each is entered under every value up to half the distance away, rounded up. Under each
+    value all are linked to the smallest of those at most half the distance, rounded down, from it.
+    """
+    near = max_bits // 2
+    table = prints.select("print", F.explode(_masks(64, max_bits - near)).alias("flip")).select(
+        "print", F.col("print").bitwiseXOR(F.col("flip")).alias("middle"), (F.bit_count("flip") <= near).alias("is_near"))
+    centre = F.min(F.when(F.col("is_near"), F.col("print"))).over(Window.partitionBy("middle"))
+    return table.select(F.col("print").alias("a"), centre.alias("b")).filter("a <> b")
+
+
+def link(prints: DataFrame, max_bits: int = 2, crowd: int = CROWD) -> DataFrame:
+    """Edges (a, b) that connect all distinct ``print`` values within ``max_bits`` bits (0 to 3).
+
+    No edge joins values further apart. Keys with more than ``crowd`` entries are
+    resolved through midpoints; the connected groups are the same either way.
     """
-    if max_bits not in (0, 2):
-        raise ValueError("max_bits must be 0 or 2")
-    if max_bits == 0:
-        return prints.select(F.col("print").alias("a"), F.col("print").alias("b")).limit(0)
-    flips = [F.lit(0)] + [F.lit(1 << bit if bit < 63 else -(1 << 63)) for low, high in SEGMENTS for bit in range(low, high)]
-    table = prints.select("print", F.explode(F.array(*[f.cast("long") for f in flips])).alias("flip"))
-    table = table.select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("key"))
-    nearest = F.min("print").over(Window.partitionBy("key"))
-    return (table.select(F.col("print").alias("a"), nearest.alias("b"))
-            .filter("a <> b").filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    if not 0 <= max_bits <= 3:
+        raise ValueError("max_bits must be from 0 to 3")
+    halves = F.array(F.col("print").bitwiseAND(F.lit((1 << HALF) - 1)), F.shiftrightunsigned("print", HALF))
+    table = prints.select("print", F.posexplode(halves).alias("half", "bits"))
+    crowded = table.groupBy("half", "bits").count().filter(F.col("count") > crowd).select("half", "bits")
+    probes = table.select("print", "half", "bits", F.explode(_masks(HALF, max_bits // 2)).alias("flip")).select(
+        F.col("print").alias("a"), "half", F.col("bits").bitwiseXOR(F.col("flip")).alias("bits"))
+    entries = table.join(crowded, ["half", "bits"], "left_anti").withColumnRenamed("print", "b")
+    pairs = probes.join(entries, ["half", "bits"]).select("a", "b").filter("a > b").filter(
+        F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    among_crowds = probes.join(crowded, ["half", "bits"], "left_semi").select(F.col("a").alias("print")).distinct()
+    return pairs.unionByName(_link_by_midpoints(among_crowds, max_bits))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
