@@ -205,12 +205,14 @@ def _last_changes(changes: DataFrame) -> DataFrame:
 def run_balances(spark: SparkSession, data_dir: str, out: str, factory_source: str | None = None, order_source: str | None = None,
                  max_files: int | None = None, trigger: dict = AVAILABLE_NOW, feeds: tuple | None = None, kafka: dict | None = None,
                  receipts_only: bool = False, lateness: str = "10 minutes", period: int = 3600,
-                 topic_name: str = "inventory_updates_topic", encode_changes=encode.encode_inventory_updates) -> DataFrame:
+                 topic_name: str = "inventory_updates_topic", encode_changes=encode.encode_inventory_updates,
+                 more: dict | None = None) -> DataFrame:
     """Keep warehouse balances in the stream's state, in order of arrival; return the changes still to come.
 
     A movement is applied once both feeds have passed its slot of ``period`` seconds by
     ``lateness``; then its balance is landed, published and put into the table of current
-    stock. Give a live stream a short period. Returned are the movements that still wait,
+    stock. Give a live stream a short period. ``more`` adds outputs, as the branches of
+    :func:`fan_out`. Returned are the movements that still wait,
     with the balances they will get if nothing comes between.
     """
     found = [feed.withWatermark("msg_time", lateness) for feed in
@@ -221,6 +223,7 @@ def run_balances(spark: SparkSession, data_dir: str, out: str, factory_source: s
         fan_out(balance_changes(flows.movement_stream(*found), period), {
             "balances": lambda batch: batch,
             topic_name: lambda batch: encode_changes(batch).select("key", "value"),
+            **(more or {}),
         }, out, "balances", trigger, kafka, keyed={"current_stock": ("warehouse_id", _last_changes)})
         return materialize(open_changes(spark, f"{out}/_checkpoints/balances"))
     finally:
@@ -272,6 +275,22 @@ def stream_inventory_predictions(spark: SparkSession, data_dir: str, out: str |
         "anomaly_score", "predicted_demand")
 
 
+def live_stock_panels(spark: SparkSession, data_dir: str, out: str | None = None, history: DataFrame | None = None,
+                      until: int | None = None, **options) -> DataFrame:
+    """Keep the inventory level and predicted demand panels current, and tell what each showed when.
+
+    Each batch lands its highest values; ``panels.peaks_at`` gives the panels of any moment from
+    them. ``history`` is that of :func:`stream_inventory_predictions`, ``until`` that of
+    :func:`frostline.operators.panels.peak_history`.
+    """
+    out = out or scratch_path(spark, "live_stock_panels")
+    fitted = fit_inventory_models(history if history is not None else inputs.ledger_rows(spark, data_dir))
+    peaks = lambda changes: panels.stock_panel_peaks(predict_changes(changes, fitted))
+    waiting = run_balances(spark, data_dir, out, more={"stock_panel_peaks": peaks}, **options)
+    landed = _batches(spark, f"{out}/stock_panel_peaks", panels.PEAK_SCHEMA).drop("batch_id")
+    return panels.peak_history(landed.unionByName(peaks(waiting)), until)
+
+
 def current_stock_upsert(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
     """The keyed current-stock table (one row per warehouse) after the stream.
 
