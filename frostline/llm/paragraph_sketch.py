@@ -32,6 +32,13 @@ class Digests(NamedTuple):
     counts: np.ndarray
 
 
+class Differing(NamedTuple):
+    """Digests that one text of a pair lacks: the pair, the digest, and whether the first text has it."""
+    owners: np.ndarray
+    digests: np.ndarray
+    in_first: np.ndarray
+
+
 def paragraph_digests(texts: Sequence[str | None]) -> Digests:
     """One 64-bit digest per paragraph, with the number of the text it is from.
 
@@ -70,10 +77,10 @@ def _add(table: np.ndarray, digests: np.ndarray, owners: np.ndarray, starts: np.
         np.bitwise_xor.at(table[2], at, checks)
 
 
-def _peel(a: Digests, b: Digests, active: np.ndarray, thirds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _peel(a: Digests, b: Digests, active: np.ndarray, thirds: np.ndarray) -> tuple[Differing, np.ndarray]:
     """Subtract the tables of ``active`` pairs of texts and take the differing digests out.
 
-    Returns how many digests each active pair differs in, and whether its table emptied.
+    Returns these digests, by their place in ``active``, and whether each pair's table emptied.
     """
     starts = 3 * np.concatenate([[0], np.cumsum(thirds)[:-1]])
     cell_owner = np.repeat(np.arange(len(active)), 3 * thirds)
@@ -83,7 +90,7 @@ def _peel(a: Digests, b: Digests, active: np.ndarray, thirds: np.ndarray) -> tup
     for side, by in ((a, 1), (b, -1)):
         mine = place[side.owners] >= 0
         _add(left, side.digests[mine], place[side.owners[mine]], starts, thirds, by)
-    apart = np.zeros(len(active), np.int64)
+    found = [Differing(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))]
     while True:
         one = np.flatnonzero((left[0] == 1) | (left[0] == np.uint64(2**64 - 1)))
         one = one[_mixed(left[1, one], 3) == left[2, one]]
@@ -93,35 +100,48 @@ def _peel(a: Digests, b: Digests, active: np.ndarray, thirds: np.ndarray) -> tup
         if not len(one):
             break
         digests, owners, plus = left[1, one].copy(), cell_owner[one], left[0, one] == 1
-        apart += np.bincount(owners, minlength=len(active))
+        found.append(Differing(owners, digests, plus))
         _add(left, digests[plus], owners[plus], starts, thirds, -1)
         _add(left, digests[~plus], owners[~plus], starts, thirds, 1)
     stuck = np.bincount(cell_owner[left.any(axis=0)], minlength=len(active)) > 0
-    return apart, ~stuck
+    return Differing(*map(np.concatenate, zip(*found))), ~stuck
 
 
-def differences(a: Digests, b: Digests) -> np.ndarray:
-    """How many digests each pair of texts does not share.
+def differing(a: Digests, b: Digests) -> Differing:
+    """The digests that only one text of each pair has.
 
     A pair's first table has cells for a difference of about half its digests;
     pairs whose table does not empty are compared again with twice the cells.
     """
     total = a.counts + b.counts
-    apart, active, share = np.zeros(len(total), np.int64), np.arange(len(total)), 0.75
-    while len(active):
+    active, share, found = np.arange(len(total)), 0.75, []
+    while len(active) or not found:
         thirds = np.maximum(CELLS // 3, np.ceil(total[active] * share / 3).astype(np.int64))
-        found, done = _peel(a, b, active, thirds)
-        apart[active[done]] = found[done]
+        left, done = _peel(a, b, active, thirds)
+        kept = done[left.owners]
+        found.append(Differing(active[left.owners[kept]], left.digests[kept], left.in_first[kept]))
         active, share = active[~done], share * 2
-    return apart
+    return Differing(*map(np.concatenate, zip(*found)))
 
 
-def likeness(a: Digests, b: Digests) -> np.ndarray:
-    """Shared digests over all digests of both texts; 1 for two empty texts."""
-    total, apart = a.counts + b.counts, differences(a, b)
+def differences(a: Digests, b: Digests) -> np.ndarray:
+    """How many digests each pair of texts does not share."""
+    return np.bincount(differing(a, b).owners, minlength=len(a.counts))
+
+
+def likeness(a: Digests, b: Digests, apart: np.ndarray) -> np.ndarray:
+    """Shared digests over all digests of both texts, given how many they do not share; 1 for two empty texts."""
+    total = a.counts + b.counts
     return np.where(total > 0, (total - apart) / np.maximum(total + apart, 1), 1.0)
 
 
+def _by_text(found: Differing, chosen: np.ndarray, texts: int) -> list[list[int]]:
+    """The chosen digests of each text, in order, as signed numbers."""
+    owners, digests = found.owners[chosen], found.digests[chosen].view(np.int64)
+    digests = digests[np.lexsort((digests, owners))]
+    return [x.tolist() for x in np.split(digests, np.cumsum(np.bincount(owners, minlength=texts))[:-1])]
+
+
 def serialized(a: Digests) -> list[str]:
     """The smallest table of each text as hex: per cell 16 digits of digests, then 4 of count."""
     n = len(a.counts)
@@ -132,18 +152,26 @@ def serialized(a: Digests) -> list[str]:
 
 
 def fingerprint_versions(text: Column, *versions: Column) -> Column:
-    """A struct for each row: ``fingerprints`` of the text and its versions, and
-    ``likeness`` of the text to each version, 0 to 1.
+    """A struct for each row: ``fingerprints`` of the text and its versions, and for each
+    version its ``likeness`` to the text, 0 to 1, and the digests of the paragraphs that
+    it has ``removed`` from the text and ``added`` to it.
 
-    Nulls count as empty texts. Equal texts have equal fingerprints.
+    Nulls count as empty texts. Equal texts have equal fingerprints. A paragraph that
+    repeats has a digest for each turn, so one turn less is one digest removed.
     """
 
-    @F.pandas_udf("fingerprints array<string>, likeness array<double>")
+    @F.pandas_udf("fingerprints array<string>, likeness array<double>, removed array<array<long>>, added array<array<long>>")
     def of_batch(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for columns in batches:
             first, *others = [paragraph_digests(texts) for texts in columns]
-            prints = zip(*[serialized(d) for d in (first, *others)])
-            alike = zip(*[likeness(first, d).tolist() for d in others]) if others else ([] for _ in first.counts)
-            yield pd.DataFrame({"fingerprints": [list(x) for x in prints], "likeness": [list(x) for x in alike]})
+            n, alike, removed, added = len(first.counts), [], [], []
+            for other in others if n else []:
+                found = differing(first, other)
+                alike.append(likeness(first, other, np.bincount(found.owners, minlength=n)).tolist())
+                removed.append(_by_text(found, found.in_first, n))
+                added.append(_by_text(found, ~found.in_first, n))
+            by_row = lambda columns: [list(x) for x in zip(*columns)] if columns else [[] for _ in range(n)]
+            yield pd.DataFrame({"fingerprints": by_row([serialized(d) for d in (first, *others)]), "likeness": by_row(alike),
+                                "removed": by_row(removed), "added": by_row(added)})
 
     return of_batch(text, *versions)
