@@ -22,6 +22,7 @@ from pyspark.sql import Column, functions as F
 # length where it has none, so that a local edit stays local.
 PARAGRAPH = re.compile(r"[^\n.!?]{1,200}[\n.!?]*|[\n.!?]+")
 CELLS = 12
+ROWS = 256
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -162,10 +163,11 @@ def fingerprint_versions(text: Column, *versions: Column) -> Column:
 
     @F.pandas_udf("fingerprints array<string>, likeness array<double>, removed array<array<long>>, added array<array<long>>")
     def of_batch(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for columns in batches:
+        # A few texts at a time: tables and digests of a whole batch take too much memory.
+        for columns in (tuple(c.iloc[at:at + ROWS] for c in batch) for batch in batches for at in range(0, len(batch[0]), ROWS)):
             first, *others = [paragraph_digests(texts) for texts in columns]
             n, alike, removed, added = len(first.counts), [], [], []
-            for other in others if n else []:
+            for other in others:
                 found = differing(first, other)
                 alike.append(likeness(first, other, np.bincount(found.owners, minlength=n)).tolist())
                 removed.append(_by_text(found, found.in_first, n))

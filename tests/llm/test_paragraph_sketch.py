@@ -15,9 +15,9 @@ def digests(text):
 
 def test_versions_name_the_paragraphs_they_remove_and_add(spark):
     draw, rows = random.Random(5), [(0, None, "Only here."), (1, "Gone.", None), (2, None, ""), (3, "Same.\nSame.\nSame.", "Same.\nSame.")]
-    for i in range(4, 60):
-        lines = [f"Line {draw.randrange(400)}." for _ in range(draw.choice([1, 5, 300]))]
-        edited = [x for x in lines if draw.random() > 0.1] + [f"New {j}." for j in range(draw.choice([0, 1, 200]))]
+    for i in range(4, 1500):
+        lines = [f"Line {draw.randrange(400)}." for _ in range(draw.choice([1, 5, 90]))]
+        edited = [x for x in lines if draw.random() > 0.1] + [f"New {j}." for j in range(draw.choice([0, 1, 60]))]
         rows.append((i, "\n".join(lines), "\n".join(edited)))
     frame = spark.createDataFrame(rows, "id int, old string, new string")
     found = frame.select("id", paragraph_sketch.fingerprint_versions(F.col("old"), F.col("new"), F.col("old")).alias("f"))
