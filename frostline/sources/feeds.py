@@ -77,9 +77,11 @@ def distinct_records(df: DataFrame) -> DataFrame:
     Copies are identical, so any one serves. De-duplicating on the record
     key (not on whole rows) lets Catalyst prune every column a query does
     not use before the shuffle; the shuffle key includes the offset, so it
-    spreads evenly whatever the skew of vehicles or hospitals.
+    spreads evenly whatever the skew of vehicles or hospitals. Rows are moved
+    first and sorted once, in parts whose size Spark bounds: copies are rare,
+    so looking for them in each split beforehand would sort whole splits in vain.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    return df.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
 def kafka_options(bootstrap_servers: str, security: dict | None = None) -> dict:

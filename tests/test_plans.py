@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from frostline.functions.schemas import FEED_SCHEMA
 from frostline.operators import stock
 from frostline.plans import inputs, queries
+from frostline.sources.feeds import distinct_records
 from frostline.sources.tables import read_table, with_event_date, write_table
 
 
@@ -100,3 +102,23 @@ def test_file_of_one_row_group_is_decoded_by_every_task(spark, scratch):
         assert busy(spread(df)) == spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def nodes(df) -> list[str]:
+    """The physical plan's nodes, from the result down to the scan."""
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def landed(spark, scratch):
+    """A landed feed of one made-up record, read from its file."""
+    path = f"{scratch}/feed"
+    spark.createDataFrame([(1, 0, b"7", b"{}", dt.datetime(2026, 3, 2))], FEED_SCHEMA).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_copies_are_removed_without_sorting_input_splits(spark, scratch):
+    feed = landed(spark, scratch)
+    for once in (distinct_records(feed),):
+        plan = nodes(once)
+        moved = next(i for i, node in enumerate(plan) if "Exchange hashpartitioning" in node)
+        assert any("Sort" in node for node in plan[:moved]) and not any("Sort" in node for node in plan[moved:])
