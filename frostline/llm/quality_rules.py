@@ -11,7 +11,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from frostline.llm.text import computed_once, load, words
+from frostline.functions.frames import computed_once
+from frostline.llm.text import load, words
 
 # Frequent function words of English, French, Spanish and German.
 STOP_WORDS = (

@@ -22,16 +22,5 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def computed_once(frame: DataFrame) -> DataFrame:
-    """The same rows, out of reach of filters that are added later.
-
-    Spark moves a filter towards the scan by copying the expressions it needs
-    into it. Where these loop over an array, the array would be built again for
-    every element. No filter moves past this one-row explode.
-    """
-    row = F.struct(*[F.col(f"`{c}`") for c in frame.columns])
-    return frame.select(F.explode_outer(F.array(row)).alias("_row")).select("_row.*")
-
-
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.events import is_json_object
+from frostline.functions.frames import computed_once
 
 QUARANTINE_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "reason", "value"]
 
@@ -71,8 +72,12 @@ def with_reason(decoded: DataFrame, checks: list[tuple[str, Column]]) -> DataFra
 
 
 def quarantined(decoded: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
-    """Records failing a check, as quarantine rows with their raw value."""
-    return _split(decoded, checks).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    """Records failing a check, as quarantine rows with their raw value.
+
+    The reason is worked out before the filter: inside it, Spark would parse the message
+    again for every field that a check looks at.
+    """
+    return computed_once(_split(decoded, checks).select(*QUARANTINE_COLUMNS)).filter(F.col("reason").isNotNull())
 
 
 def sensor_quarantine(decoded: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from frostline.functions.schemas import FEED_SCHEMA
-from frostline.operators import stock
+from frostline.operators import decode, quarantine, stock
 from frostline.plans import inputs, queries
 from frostline.sources.feeds import distinct_records
 from frostline.sources.tables import read_table, with_event_date, write_table
@@ -122,3 +122,10 @@ def test_copies_are_removed_without_sorting_input_splits(spark, scratch):
         plan = nodes(once)
         moved = next(i for i, node in enumerate(plan) if "Exchange hashpartitioning" in node)
         assert any("Sort" in node for node in plan[:moved]) and not any("Sort" in node for node in plan[moved:])
+
+
+def test_filters_do_not_parse_messages_again(spark, scratch):
+    feed = landed(spark, scratch)
+    for rows in (quarantine.sensor_quarantine(decode.decode_sensor(feed, keep_value=True)),):
+        filters = [node for node in nodes(rows) if "Filter" in node]
+        assert filters and not any("from_json" in node for node in filters)
