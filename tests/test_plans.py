@@ -16,6 +16,7 @@ from frostline.operators import decode, quarantine, stock
 from frostline.plans import inputs, queries
 from frostline.sources.feeds import distinct_records
 from frostline.sources.tables import read_table, with_event_date, write_table
+from frostline.streaming import flows
 
 
 def plan_text(df) -> str:
@@ -118,7 +119,7 @@ def landed(spark, scratch):
 
 def test_copies_are_removed_without_sorting_input_splits(spark, scratch):
     feed = landed(spark, scratch)
-    for once in (distinct_records(feed),):
+    for once in (distinct_records(feed), flows.first_message_changes(feed)):
         plan = nodes(once)
         moved = next(i for i, node in enumerate(plan) if "Exchange hashpartitioning" in node)
         assert any("Sort" in node for node in plan[:moved]) and not any("Sort" in node for node in plan[moved:])
