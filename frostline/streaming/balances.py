@@ -13,6 +13,8 @@ there as well (:func:`open_changes`), so a report never ends before the last rec
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor
@@ -32,6 +34,7 @@ WINDOW_DAYS = 7
 DAYS_KEPT = 30  # of totals per warehouse; a movement later than that gets no history
 DAY = 86_400_000_000
 NEW_ACCOUNT = (0, 0, None, [])
+HELD_ROWS = 100_000  # movements in memory before they go into the state
 
 
 def _history(day: int, first_day: int | None, days: dict[int, tuple[int, int]]) -> list[int] | None:
@@ -83,16 +86,26 @@ class Balances(StatefulProcessor):
         self.parts = handle.getMapState("parts", "slot bigint", "parts int")
 
     def handleInputRows(self, key, rows, timerValues):
+        held, count = defaultdict(list), 0
         for chunk in rows:
-            for slot, some in chunk.groupby(chunk["arrived"] // (1000 * self.period)):
-                slot = int(slot)
-                part = self.parts.getValue((slot,))[0] if self.parts.containsKey((slot,)) else 0
-                self.waiting.updateValue((slot, part), (list(some[list(MOVEMENT)].itertuples(index=False, name=None)),))
-                self.parts.updateValue((slot,), (part + 1,))
-                if not part:
-                    self.handle.registerTimer((slot + 1) * self.period)
+            for row in chunk[list(MOVEMENT)].itertuples(index=False, name=None):
+                held[row[5] // (1000 * self.period)].append(row)
+            count += len(chunk)
+            if count >= HELD_ROWS:
+                self._keep(held)
+                held, count = defaultdict(list), 0
+        self._keep(held)
         return iter(())
 
+    def _keep(self, held: dict[int, list[tuple]]) -> None:
+        """Add movements to the state by slot. Each slot costs a few calls, so they come many at a time."""
+        for slot, rows in held.items():
+            part = self.parts.getValue((slot,))[0] if self.parts.containsKey((slot,)) else 0
+            self.waiting.updateValue((slot, part), (rows,))
+            self.parts.updateValue((slot,), (part + 1,))
+            if not part:
+                self.handle.registerTimer((slot + 1) * self.period)
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         slot = expiredTimerInfo.getExpiryTimeInMs() // self.period - 1
         rows = []

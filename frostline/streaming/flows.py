@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.frames import computed_once
 from frostline.operators import decode, models, orders, sensors, stock
 
 
@@ -33,10 +34,10 @@ def confirmed_stream(feed: DataFrame, routes: DataFrame, scaler: models.MinMaxSt
 
 def movement_stream(factory_feed: DataFrame, order_feed: DataFrame | None = None) -> DataFrame:
     """The feeds to stock movements, as they arrive; replayed records are still among them."""
-    receipts = stock.factory_movements(decode.decode_factory(factory_feed))
+    receipts = computed_once(stock.factory_movements(decode.decode_factory(factory_feed)))
     if order_feed is None:
         return stock.usable(receipts)
-    return stock.stock_movements(receipts, stock.order_movements(decode.decode_orders(order_feed)))
+    return stock.stock_movements(receipts, computed_once(stock.order_movements(decode.decode_orders(order_feed))))
 
 
 def windowed_violation_counts(readings: DataFrame, lateness: str = "10 minutes", width: str = "1 minute",

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from frostline.operators import models, stock
@@ -64,3 +66,19 @@ def test_no_cut_into_slots_changes_a_balance(spark, data_root, scratch):
     first, *others = [sorted(map(tuple, runs.stream_stock_ledger(spark, data, f"{scratch}/{period}", period=period).select(*key).collect()))
                       for period in (7_200, 86_400, 10_000_000)]
     assert first and all(first == other for other in others)
+
+
+class MapInMemory(dict):
+    """A map state that keeps its values in a dictionary."""
+    containsKey, getValue, updateValue = dict.__contains__, dict.__getitem__, dict.__setitem__
+
+
+def test_movements_of_a_slot_enter_the_state_together():
+    rows, timers = made_up_movements(), []
+    keeper = balances.Balances(86_400)
+    keeper.handle, keeper.waiting, keeper.parts = SimpleNamespace(registerTimer=timers.append), MapInMemory(), MapInMemory()
+    frames = (pd.DataFrame(rows[at:at + 20], columns=list(balances.MOVEMENT)) for at in range(0, len(rows), 20))
+    assert list(keeper.handleInputRows((1,), frames, None)) == []
+    slots = {r[5] // balances.DAY for r in rows}
+    assert set(keeper.waiting) == {(slot, 0) for slot in slots} and len(timers) == len(slots)
+    assert sorted(r for (held,) in keeper.waiting.values() for r in held) == sorted(rows)

@@ -127,6 +127,6 @@ def test_copies_are_removed_without_sorting_input_splits(spark, scratch):
 
 def test_filters_do_not_parse_messages_again(spark, scratch):
     feed = landed(spark, scratch)
-    for rows in (quarantine.sensor_quarantine(decode.decode_sensor(feed, keep_value=True)),):
+    for rows in (quarantine.sensor_quarantine(decode.decode_sensor(feed, keep_value=True)), flows.movement_stream(feed, feed)):
         filters = [node for node in nodes(rows) if "Filter" in node]
         assert filters and not any("from_json" in node for node in filters)
