@@ -1,92 +1,156 @@
 """Mine the phrases whose words keep each other's company: two to four words per language.
 
-Every word opens one window with the three words that follow it in its piece of text,
-padded where the piece ends. Only these longest windows are counted over the texts.
-Each shorter phrase is a prefix of windows, so a ROLLUP over the counted windows sums
-up all of them; no phrase length has a pass of its own.
-
-Most windows are unique and would only fill the shuffle. A phrase cannot be more
-frequent than the pairs of neighbours in it, so windows end before a pair that is too
-rare. Pairs are counted by hash beforehand; a collision only keeps a longer window.
+A phrase cannot be more frequent than its words. Words are counted first, and those
+that are frequent enough are numbered. Phrases are then counted as rows of these numbers:
+each task counts its own texts' phrases, packs them by hash into buckets, and Spark brings
+each bucket's counts together. A word takes four bytes there, however long it is, so that
+what is moved stays in proportion to the texts, also where most phrases are rare.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from frostline.llm.text import load
+from frostline.llm.word_keys import MIX, Splitter, Words
 from frostline.session import materialize
 
 LONGEST = 4
-WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
-PAD = ""  # no word is empty
 SCALE = 2_000_000
-PAIR_HASHES = 1 << 28  # tells rare pairs from frequent ones up to some billion words
-
-# One pass over the characters lower-cases A-Z, ends a piece at punctuation and at line
-# breaks, and makes every separator inside a piece a space.
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-ENDS = ".,;:!?\n\x0b\x0c\r"
-
-
-def pieces(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
-    """The words of each piece of text, with pads behind them: ``lang`` (``und`` if null) and ``words``.
-
-    The outer forms of explode and inline keep Spark from testing beforehand whether they
-    give rows, which would build every array a second time.
-    """
-    plain = F.translate(F.col(text), CAPITALS + ENDS + "\t", CAPITALS.lower() + "\n" * len(ENDS) + " ")
-    split = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
-                        F.explode_outer(F.split(plain, "\n")).alias("piece"))
-    return split.select("lang", F.concat(F.filter(F.split("piece", " "), lambda w: w != PAD),
-                                         F.array_repeat(F.lit(PAD), LONGEST - 1)).alias("words"))
-
-
-def _at_each_word(make) -> Column:
-    """``make`` applied to the position of every word before the pads."""
-    return F.transform(F.when(F.size("words") >= LONGEST, F.sequence(F.lit(0), F.size("words") - LONGEST)), make)
-
-
-def _pair(first: Column, second: Column) -> Column:
-    return F.pmod(F.xxhash64("lang", first, second), F.lit(PAIR_HASHES))
-
-
-def frequent_pairs(words: DataFrame, least: int) -> DataFrame:
-    """Hashes of neighbouring words that occur ``least`` times or more, as bits: ``block`` and 64 ``bits``."""
-    hashes = words.select(F.explode_outer(_at_each_word(
-        lambda i: _pair(F.get("words", i), F.get("words", i + 1)))).alias("hash"))
-    often = hashes.groupBy("hash").count().filter((F.col("count") >= least) & F.col("hash").isNotNull())
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("hash") % 64).cast("int"))
-    return often.groupBy(F.shiftright("hash", 6).alias("block")).agg(F.bit_or(bit).alias("bits"))
-
-
-def windows(words: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per word: ``lang``, the word and its followers up to the first pair that is not in ``links``.
-
-    ``links`` has at most PAIR_HASHES / 64 rows of two numbers, whatever the texts.
-    """
-    opened = words.select("lang", F.inline_outer(_at_each_word(lambda i: F.struct(
-        *[F.get("words", i + k).alias(w) for k, w in enumerate(WORDS)])))).filter("w1 is not null")
-    for first, second in zip(WORDS, WORDS[1:]):
-        opened = opened.withColumn("hash", _pair(F.col(first), F.col(second))).withColumn("block", F.shiftright("hash", 6))
-        linked = (F.col(first) != PAD) & (F.getbit("bits", (F.col("hash") % 64).cast("int")) == 1)
-        opened = opened.join(F.broadcast(links), "block", "left").select(
-            "lang", *[F.when(linked, F.col(w)).otherwise(PAD).alias(w) if w == second else w for w in WORDS])
-    return opened
-
-
-def phrase_counts(opened: DataFrame, least: int) -> DataFrame:
+BUCKET = 1_000_000  # words of text for each bucket of phrases
+HELD = 1_500_000  # words whose phrases a task counts at a time
+SPLITTER = Splitter(spaces=b" \t", ends=b".,;:!?\n\x0b\x0c\r")
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words, np.ndarray]]:
+    """Languages of some texts, their words, and keys that tell apart equal words of different languages."""
+    for batch in batches:
+        for begin, end, words in SPLITTER.split(batch["text"]):
+            langs = batch["lang"].slice(begin, end - begin)
+            coded = langs.dictionary_encode()
+            salts = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest()) for x in coded.dictionary.to_pylist()], np.uint64)
+            yield langs, words, (words.key + salts[coded.indices.to_numpy()][words.owner]) * MIX
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in each language: ``lang``, ``word``, its ``key`` and ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, words, keys in _split(batches):
+            found, at, n = np.unique(keys, return_index=True, return_counts=True)
+            text, start = words.text.tobytes(), words.start[at]
+            yield pa.record_batch({
+                "lang": langs.take(pa.array(words.owner[at])),
+                "word": pa.array([text[a:b] for a, b in zip(start.tolist(), (start + words.length[at]).tolist())], pa.binary()),
+                "key": found.view(np.int64), "n": n.astype(np.int64)})
+
+    counts = docs.mapInArrow(count, "lang string, word binary, key long, n long")
+    return counts.groupBy("lang", "word", "key").agg(F.sum("n").alias("n")).withColumn("word", F.col("word").cast("string"))
+
+
+def _merge(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct columns of ``phrases`` in the order of their hashes, with their summed counts and hashes."""
+    hashes = phrases[0].astype(np.uint64)
+    for row in phrases[1:]:
+        hashes = (hashes ^ (hashes >> np.uint64(31))) * MIX + row
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * MIX
+    order = np.argsort(hashes)
+    for again in (False, True):
+        placed, ranked = phrases[:, order], hashes[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (placed[:, 1:] != placed[:, :-1]).any(axis=0)
+        if again or not (new[1:] & (ranked[1:] == ranked[:-1])).any():
+            break
+        order = np.lexsort([*phrases, hashes])  # different phrases share a hash
+    first = np.flatnonzero(new)
+    sums = np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    return placed[:, first], sums, ranked[first]
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then the next ones: most high bytes are zero and compress well."""
+    return np.ascontiguousarray(numbers.astype("<u4").reshape(-1).view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+
+
+def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """How often each phrase of up to four words occurs, if ``least`` times or more.
 
-    Columns: ``lang``, ``size``, ``phrase`` (an array) and ``count``; the row of size 0
-    counts all words of the language and is always there.
+    ``docs`` has the columns ``lang`` and ``text``, without nulls. Columns: ``lang``,
+    ``size``, ``phrase`` (an array) and ``count``; the row of size 0 counts all words
+    of the language. The words that occur ``least`` times are sent to every task.
     """
-    longest = opened.groupBy("lang", *WORDS).agg(F.count("*").alias("count"))
-    every = longest.rollup("lang", *WORDS).agg(F.sum("count").alias("count")).filter("lang is not null")
-    whole = F.coalesce(*reversed(WORDS), F.lit("-")) != PAD
-    return every.filter(whole & ((F.col("count") >= least) | F.col("w1").isNull())).select(
-        "lang", F.array_compact(F.array(*WORDS)).alias("phrase"), "count").select(
-        "lang", F.size("phrase").alias("size"), "phrase", "count")
+    words = materialize(word_counts(docs))
+    totals = words.groupBy("lang").agg(F.sum("n").alias("count"))
+    frequent = words.filter(F.col("n") >= least)
+    table = frequent.toArrow().combine_chunks().sort_by([("n", "descending"), ("key", "ascending")])
+    keys = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    spark = docs.sparkSession
+    numbered = spark.sparkContext.broadcast((keys[order], order.astype(np.uint32)))
+    named = spark.sparkContext.broadcast(table.select(["lang", "word"]))
+    bits = max(0, int((totals.agg(F.sum("count")).first()[0] or 0) // BUCKET).bit_length())
+
+    def pack(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """Counted phrases of the ``held`` words: numbers, and whether a word follows on the one before."""
+        numbers, follows = map(np.concatenate, zip(*held))
+        whole = np.ones(len(numbers), bool)
+        for size in range(2, LONGEST + 1):
+            whole = whole[:-1] & follows[size - 1:]
+            at = np.flatnonzero(whole)
+            phrases, counts, hashes = _merge(np.stack([numbers[at + i] for i in range(size)]), np.ones(len(at), np.int64))
+            buckets = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+            cuts = [*np.flatnonzero(np.diff(buckets, prepend=-1)).tolist(), len(buckets)]
+            spans = list(zip(cuts, cuts[1:]))
+            yield pa.record_batch({
+                "bucket": pa.array(buckets[cuts[:-1]], pa.int32()), "size": pa.array([size] * len(spans), pa.int32()),
+                "phrases": pa.array([_planes(phrases[:, a:b]) for a, b in spans], pa.binary()),
+                "counts": pa.array([_planes(counts[a:b]) for a, b in spans], pa.binary())})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, order = numbered.value
+        held, size = [], 0
+        for _, words, found in _split(batches) if len(keys) else ():
+            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            known = keys[at] == found
+            follows = np.diff(words.piece, prepend=-1) == 0
+            follows[1:] &= known[:-1]
+            held.append((order[at], follows & known))
+            size += len(found)
+            if size >= HELD:
+                yield from pack(held)
+                held, size = [], 0
+        if size:
+            yield from pack(held)
+
+    def add(group: pa.Table) -> pa.Table:
+        langs, names = (named.value[c].combine_chunks() for c in ("lang", "word"))
+        found = []
+        for size in range(2, LONGEST + 1):
+            rows = [(p, c) for s, p, c in zip(*(group[c].to_pylist() for c in ("size", "phrases", "counts"))) if s == size]
+            if rows:
+                phrases, counts, _ = _merge(np.concatenate([_numbers(p).reshape(size, -1) for p, _ in rows], axis=1),
+                                            np.concatenate([_numbers(c) for _, c in rows]).astype(np.int64))
+                phrases, counts = phrases[:, counts >= least], counts[counts >= least]
+                ends = pa.array(np.arange(len(counts) + 1) * size, pa.int32())
+                found.append(pa.table({
+                    "lang": langs.take(pa.array(phrases[0])), "size": pa.array([size] * len(counts), pa.int32()),
+                    "phrase": pa.ListArray.from_arrays(ends, names.take(pa.array(phrases.T.reshape(-1)))), "count": counts}))
+        return pa.concat_tables(found)
+
+    packed = docs.mapInArrow(count, "bucket int, size int, phrases binary, counts binary").repartition(1 << bits, "bucket")
+    longer = packed.groupBy("bucket").applyInArrow(add, "lang string, size int, phrase array<string>, count long")
+    single = frequent.select("lang", F.lit(1).alias("size"), F.array("word").alias("phrase"), F.col("n").alias("count"))
+    every = totals.select("lang", F.lit(0).alias("size"), F.array().cast("array<string>").alias("phrase"), "count")
+    return longer.unionByName(single).unionByName(every)
 
 
 def _exact(count: Column) -> Column:
@@ -128,9 +192,9 @@ def mine(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = 3
     Null and blank texts hold no phrases, a null language is ``und``, repeated rows count
     as often as they occur, and equal scores are ordered by count, then by the phrase.
     """
-    words = pieces(docs, lang, text)
-    links = materialize(frequent_pairs(words, least))
-    counts = materialize(phrase_counts(windows(words, links), least))
+    texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
+                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    counts = materialize(phrase_counts(texts, least))
     totals = counts.filter("size = 0").select("lang", F.col("count").alias("n"))
     own = F.col("longer").isNull() | (100 * _exact(F.col("longer")) < contained_percent * _exact(F.col("a")))
     kept = (_weakest_cut(counts).join(_largest_container(counts), ["lang", "phrase"], "left").filter(own)
