@@ -22,15 +22,18 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from frostline.llm.text import load
+from frostline.llm.text import SPACES, load
+from frostline.llm.word_keys import Splitter
 from frostline.session import materialize
 
 CLASSES, SINGLES, ROWS, BLOCKS = 64, 24, 8192, 16
 END = b" "  # no word holds a space
-CHUNK = 40_000  # tokens in one numpy batch
+CHUNK = 1 << 18  # bytes of text in one numpy batch
 PART = 8_000  # tokens whose class probabilities are computed at a time, so that they stay in the processor's cache
+SPLITTER = Splitter(spaces=SPACES.encode(), ends=b"")
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -77,13 +80,17 @@ class Vocabulary:
     def class_by_ending(self, word: bytes) -> int:
         return SINGLES + bisect_right(self.endings, word[::-1])
 
-    def index(self) -> dict[bytes, int]:
-        return {word: i for i, word in enumerate(self.words)}
+    def index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the words in ascending order, with their numbers and CRC-32; the last row stands for no word."""
+        split = [(words.key, words.owner + begin) for begin, _, words in SPLITTER.split(pa.array(self.words, pa.binary()))]
+        keys, ids = map(np.concatenate, zip(*split, (np.array([2**64 - 1], np.uint64), np.array([-1]))))
+        order = np.argsort(keys, kind="stable")
+        hashes = np.array([*map(zlib.crc32, self.words), 0], np.int64)
+        return keys[order], ids[order], hashes[ids[order]]
 
-    def ids(self, found: list[bytes], index: dict[bytes, int]) -> np.ndarray:
-        """Word numbers; a word outside the vocabulary gets the vocabulary's size plus its class."""
-        size = len(self.words)
-        return np.array([i if (i := index.get(w)) is not None else size + self.class_by_ending(w) for w in found], np.int64)
+    def end(self) -> int:
+        """Number of the token that ends each text."""
+        return self.words.index(END) if END in self.words else len(self.words) + self.class_by_ending(END)
 
 
 @dataclass(frozen=True)
@@ -96,14 +103,13 @@ class Model:
     train_words: int
 
 
-def features(words: list[bytes], classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def features(hashes: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Feature rows of each token: bias, class of the last word, and hashed last word and skip.
 
     The class tells something about last words too rare to have been learnt.
-    ``starts`` marks first tokens.
+    ``hashes`` are the words' CRC-32, ``starts`` marks first tokens.
     """
     none = 1 << 32  # above every CRC-32
-    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
     last = np.concatenate([[none], hashes[:-1]])
     last[starts] = none
     skip = np.concatenate([[none], last[:-1]])
@@ -113,7 +119,7 @@ def features(words: list[bytes], classes: np.ndarray, starts: np.ndarray) -> np.
     before = np.concatenate([[CLASSES], classes[:-1]])
     before[starts] = CLASSES
     own = CLASSES + 2  # rows of the bias, the classes and the start
-    return np.stack([np.zeros(len(words), np.int64), 1 + before,
+    return np.stack([np.zeros(len(hashes), np.int64), 1 + before,
                      *[own + ((x >> np.uint64(33)) % np.uint64(ROWS - own)).astype(np.int64) for x in mixed]])
 
 
@@ -128,32 +134,66 @@ def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return powers
 
 
-def _chunks(texts, vocabulary: Vocabulary, index: dict) -> Iterator[tuple]:
-    """(first text, words of each text, ids, classes, feature rows, starts, text numbers) for about CHUNK tokens at a time.
+def _chunks(texts: pd.Series, vocabulary: Vocabulary, index: tuple) -> Iterator[tuple]:
+    """(first text, number of texts, ids, classes, feature rows, text numbers, rare words) for about CHUNK bytes at a time.
 
-    A text longer than that is still one chunk, so that its history is whole.
+    A text longer than that is still one chunk, so that its history is whole. A word outside
+    the vocabulary has the vocabulary's size plus its class as id, and is listed with its text.
     """
     classes = np.concatenate([vocabulary.classes, np.arange(CLASSES)])
-    held, size, begin = [], 0, 0
-    texts = list(texts)
-    for at, text in enumerate(texts):
-        held.append([*tokens(text), END])
-        size += len(held[-1])
-        if size >= CHUNK or at == len(texts) - 1:
-            lengths = np.array([len(x) for x in held])
-            words = [w for x in held for w in x]
-            ids = vocabulary.ids(words, index)
-            starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-            yield begin, held, ids, classes[ids], features(words, classes[ids], starts), starts, np.repeat(np.arange(len(held)), lengths)
-            held, size, begin = [], 0, at + 1
+    size, end, (keys, numbers, crcs) = len(vocabulary.words), vocabulary.end(), index
+    for begin, stop, words in SPLITTER.split(pa.array(texts, pa.large_string(), from_pandas=True), CHUNK):
+        at = np.searchsorted(keys, words.key)
+        found, hashed = np.where(keys[at] == words.key, numbers[at], -1), crcs[at]
+        missing, text = np.flatnonzero(found < 0), words.text.tobytes()
+        first = words.start[missing]
+        rare = [text[a:b] for a, b in zip(first.tolist(), (first + words.length[missing]).tolist())]
+        found[missing] = [size + vocabulary.class_by_ending(w) for w in rare]
+        hashed[missing] = list(map(zlib.crc32, rare))
+        listed = [*zip(words.owner[missing].tolist(), rare), *((i, END) for i in range(stop - begin) if end >= size)]
+
+        lengths = np.bincount(words.owner, minlength=stop - begin) + 1
+        ids, hashes = np.full(lengths.sum(), end), np.full(lengths.sum(), zlib.crc32(END))
+        place = np.arange(len(found)) + words.owner  # each text before has one end
+        ids[place], hashes[place] = found, hashed
+        yield (begin, stop - begin, ids, classes[ids], features(hashes, classes[ids], np.cumsum(lengths) - lengths),
+               np.repeat(np.arange(stop - begin), lengths), listed)
 
 
 def _parts(rows: np.ndarray) -> Iterator[slice]:
     return (slice(i, i + PART) for i in range(0, rows.shape[1], PART))
 
 
+def sums_by_row(rows: np.ndarray, chances: np.ndarray, together: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct feature rows and the sums of ``chances`` over the tokens of each.
+
+    The first tokens of all rows are added up in one step, then the second ones, and
+    so on; what frequent rows have beyond ``together`` tokens is summed row by row.
+    """
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # short numbers sort fastest
+    placed = rows[order]
+    first = np.flatnonzero(np.diff(placed, prepend=-1))
+    length = np.diff(first, append=len(placed))
+    longest = np.argsort(-length, kind="stable")
+    first, length = first[longest], length[longest]
+    sums = np.take(chances, order[first], axis=0)
+    for turn in range(1, together):
+        more = first[:np.searchsorted(-length, -turn)]  # rows with more than ``turn`` tokens
+        sums[:len(more)] += np.take(chances, order[more + turn], axis=0)
+    ones = np.ones(len(rows), chances.dtype)
+    for i in range(np.searchsorted(-length, -together)):
+        rest = order[first[i] + together:first[i] + length[i]]
+        sums[i] += ones[:len(rest)] @ np.take(chances, rest, axis=0)
+    return placed[first], sums
+
+
 def gradient(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Observed and expected class counts of each feature row over ``docs``, summed in Spark."""
+    """Observed and expected class counts of each feature row over ``docs``, summed in Spark.
+
+    While only the bias has weights, all tokens have the same chances, and what is
+    expected follows from how often each row was observed.
+    """
+    trained = bool(weights[1:].any())
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,14 +203,12 @@ def gradient(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> tu
             for _, _, _, classes, every, _, _ in _chunks(batch["text"], vocabulary, index):
                 for row in every:
                     np.add.at(total[0].reshape(-1), row * CLASSES + classes, np.float32(1))
-                for part in _parts(every):
+                for part in _parts(every) if trained else ():
                     rows, chances = every[:, part], class_probabilities(weights, every[:, part])
                     total[1, 0] += chances.sum(axis=0)
                     for row in rows[1:]:
-                        order = np.argsort(row.astype(np.uint16), kind="stable")  # short numbers sort fastest
-                        placed = row[order]
-                        first = np.flatnonzero(np.diff(placed, prepend=-1))
-                        total[1, placed[first]] += np.add.reduceat(chances[order], first, axis=0)
+                        found, sums = sums_by_row(row, chances)
+                        total[1, found] += sums
         if total.any():
             blocks = total.reshape(2, BLOCKS, -1).transpose(1, 0, 2)
             yield pd.DataFrame({"block": range(BLOCKS), "sums": [b.tobytes() for b in blocks]})
@@ -189,6 +227,9 @@ def gradient(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> tu
         total[row["block"]] = np.frombuffer(row["sums"]).reshape(2, -1)
     shared.unpersist()
     observed, expected = total.transpose(1, 0, 2).reshape(2, ROWS, CLASSES)
+    if not trained:
+        alike = np.exp(weights[0].astype(np.float64))
+        expected = observed.sum(axis=1, keepdims=True) * (alike / alike.sum())
     return observed, expected
 
 
@@ -257,19 +298,18 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
         in_class = np.log10(model.class_tokens + model.class_words + 1)
         base = np.log10(model.train_tokens + model.train_words + 1)
         for batch in batches:
-            for begin, held, ids, classes, every, starts, owner in _chunks(batch["text"], vocabulary, index):
+            for begin, texts, ids, classes, every, owner, listed in _chunks(batch["text"], vocabulary, index):
                 chance = np.empty(len(ids))
                 for part in _parts(every):
                     found = class_probabilities(model.weights, every[:, part])
                     chance[part] = np.log10(np.maximum(found[np.arange(len(found)), classes[part]], 1e-30))
-                total = lambda x: np.bincount(owner, x, len(held))
+                total = lambda x: np.bincount(owner, x, texts)
                 known, count = total(ids < size), total(np.ones(len(ids)))
                 counted = total(seen[ids])
-                rare: list[Counter] = [Counter() for _ in held]
-                flat = np.flatnonzero(ids >= size)
-                for at, text in zip(flat - starts[owner[flat]], owner[flat]):
-                    rare[text][held[text][at]] += 1
-                part = batch.iloc[begin:begin + len(held)]
+                rare: list[Counter] = [Counter() for _ in range(texts)]
+                for text, word in listed:
+                    rare[text][word] += 1
+                part = batch.iloc[begin:begin + texts]
                 yield pd.DataFrame({
                     "row": part["row"].to_numpy(), "key": part["key"].to_numpy(), "n_tokens": count.astype(np.int64),
                     "n_known": known.astype(np.int64), "base_score": counted - count * base,

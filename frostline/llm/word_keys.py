@@ -62,12 +62,12 @@ class Splitter:
         piece = np.searchsorted(np.flatnonzero(np.take(self.ends, raw)), start) + owner
         return start, np.add.reduceat(inside, start, dtype=np.int64), key ^ (key >> np.uint64(32)), piece, owner
 
-    def split(self, texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
-        """(first text, end, their words) for about SLICE bytes of ``texts`` at a time; a text is never cut."""
+    def split(self, texts: pa.Array, size: int | None = None) -> Iterator[tuple[int, int, Words]]:
+        """(first text, end, their words) for at most ``size`` bytes of ``texts`` at a time; a longer text is not cut."""
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-        for begin, end in _runs(offsets, SLICE):
+        for begin, end in _runs(offsets, size or SLICE):
             parts, pieces = [], 0
             for a, b in _runs(offsets[begin:end + 1], PART):
                 a, b = a + begin, b + begin

@@ -199,6 +199,17 @@ def test_words_outside_the_vocabulary_are_context(spark):
     assert all(scores[k] > scores[k + 100] + 0.1 for k in range(40))
 
 
+def test_chances_are_summed_for_each_feature_row():
+    pick = np.random.default_rng(2)
+    for rows in (np.minimum(pick.zipf(1.3, 900), 8191), np.zeros(40, np.int64), np.arange(8), np.repeat([5, 3], 8)):
+        chances = pick.random((len(rows), 4), np.float32)
+        expected = np.zeros((8192, 4))
+        np.add.at(expected, rows, chances)
+        found, sums = maxent_lm.sums_by_row(rows, chances)
+        assert sorted(found) == sorted(set(rows))
+        np.testing.assert_allclose(sums, expected[found], rtol=1e-5)
+
+
 def test_license_found_at_any_position(spark):
     texts = [" ".join(["filler"] * n) + f" {notice} " + " ".join(["after"] * 9) for n in range(9) for _, notice in license_scan.TEMPLATES]
     found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
